@@ -8,10 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO local date-time: a date, optionally followed by a space or T and HH:MM, HH:MM:SS or
-# HH:MM:SS with 1 to 6 fractional digits. Calendar validity is checked by the cast.
+# HH:MM:SS with 1 to 6 fractional digits; hours 00-23, minutes and seconds 00-59. Calendar
+# validity (month lengths, leap years) is checked by the cast.
 ISO_LOCAL_TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?$"
+    r"([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,6})?)?)?$"
 )
 
 
