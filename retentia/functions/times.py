@@ -110,3 +110,11 @@ def trailing_window_time_bounds(start, end, window_days: int, step_days: int) ->
     lo = first - dt.timedelta(days=window_days)
     hi = first + dt.timedelta(days=k_max * step_days)
     return midnight(lo), midnight(hi)
+
+
+def weekly_grid_days(start, end, step_days: int) -> list[str]:
+    """The grid dates ``start + step*k`` not after ``end``, as ISO day strings."""
+    first = as_date(start)
+    return [
+        (first + dt.timedelta(days=step_days * k)).isoformat() for k in range(grid_size(start, end, step_days))
+    ]
