@@ -139,3 +139,50 @@ def churn_prep_end_to_end(spark: SparkSession, tables_dir: str, start=START, end
     result = jobs.customer_dataset(spark, out, store.metrics(), store.metric_names(), store.events(),
                                    lookback_days=lookback_days)
     return result.stats
+
+
+# Streams -----------------------------------------------------------------------------
+
+STREAM_TYPES = ("login", "view_item", "search")
+
+
+def stream_events_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream ``raw_actions`` into daily distinct-event counts; returns the final counts."""
+    from ..streaming.changelog import read_changelog
+    from ..streaming.counts import daily_counts_stream, start_to_changelog
+    from ..streaming.sources import delivery_stream
+
+    root = fresh_folder(spark, "stream-daily")
+    stream = delivery_stream(spark, tables_dir, "raw_actions.parquet")
+    query = start_to_changelog(daily_counts_stream(stream), f"{root}/counts", f"{root}/checkpoint")
+    query.awaitTermination()
+    return read_changelog(spark, f"{root}/counts", ["event_type_name", "event_date"])
+
+
+def stream_weekly_count_metrics(spark: SparkSession, tables_dir: str, event_types=STREAM_TYPES,
+                                start=START, end=END) -> DataFrame:
+    """Stream ``raw_actions`` into weekly 28-day counts of fixed types; returns the final metrics."""
+    from ..streaming.changelog import read_changelog
+    from ..streaming.counts import start_to_changelog, weekly_counts_stream
+    from ..streaming.sources import delivery_stream
+
+    root = fresh_folder(spark, "stream-weekly")
+    stream = delivery_stream(spark, tables_dir, "raw_actions.parquet")
+    query = start_to_changelog(weekly_counts_stream(stream, list(event_types), start, end),
+                               f"{root}/metrics", f"{root}/checkpoint")
+    query.awaitTermination()
+    return read_changelog(spark, f"{root}/metrics", ["account_id", "metric_time", "metric_name"]).select(
+        "account_id", "metric_time", "metric_name", "metric_value"
+    )
+
+
+def stream_ingest_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream ``raw_actions`` into a store holding the stored tables; returns its events."""
+    from ..streaming.ingest import start_stream_ingest
+    from ..streaming.sources import delivery_stream
+
+    store, _ = open_store(spark, tables_dir, "stream-ingest")
+    stream = delivery_stream(spark, tables_dir, "raw_actions.parquet")
+    query = start_stream_ingest(stream, store, f"{store.root}/_checkpoint")
+    query.awaitTermination()
+    return store.named_events()
