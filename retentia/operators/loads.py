@@ -33,9 +33,14 @@ def restrict_to_time_range(stored: DataFrame, batch: DataFrame, time_col: str =
     return stored.where((t >= F.lit(lo).cast("timestamp_ntz")) & (t <= F.lit(hi).cast("timestamp_ntz")))
 
 
-def added_events(winners: DataFrame, stored_named: DataFrame) -> DataFrame:
-    """First arrivals whose key (account, time, type name) is not stored yet."""
-    stored_keys = restrict_to_time_range(stored_named.select(*EVENT_KEY), winners)
+def added_events(winners: DataFrame, stored_named: DataFrame, restrict: bool = True) -> DataFrame:
+    """First arrivals whose key (account, time, type name) is not stored yet.
+
+    With ``restrict`` the stored side is first limited to the time range of the winners.
+    """
+    stored_keys = stored_named.select(*EVENT_KEY)
+    if restrict:
+        stored_keys = restrict_to_time_range(stored_keys, winners)
     return winners.join(stored_keys, list(EVENT_KEY), "left_anti")
 
 

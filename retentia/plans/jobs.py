@@ -72,7 +72,12 @@ def ingest_events(store: ChurnStore, raw: DataFrame) -> LoadReport:
     new_types = register_event_types(store, raw)
     typed = normalize_actions(raw)
     winners = dedupe_actions(typed)
-    added = added_events(winners, store.named_events(keep_unknown=False))
+    bounds = typed.agg(F.min("event_time").cast("string"), F.max("event_time").cast("string")).first()
+    if bounds is None or bounds[0] is None:
+        stored = store.named_events(keep_unknown=False).where(F.lit(False))
+    else:
+        stored = store.events_between(bounds[0], bounds[1]).join(small_side(store.event_types()), "event_type_id")
+    added = added_events(winners, stored, restrict=False)
     with_ids = added.join(small_side(store.event_types()), "event_type_name").select(
         "account_id", "event_time", "event_type_id", "product_id", "additional_data"
     )
@@ -207,8 +212,11 @@ def register_metric_names(store: ChurnStore, common: DataFrame) -> DataFrame:
 
 
 def _run_metrics(store: ChurnStore, common: DataFrame, start, end, window_days, step_days) -> DataFrame:
-    types = small_side(store.event_types().join(common.select("event_type_name"), "event_type_name", "left_semi"))
-    named = metrics.count_metrics_for_types(store.events(), types, start, end, window_days, step_days)
+    names = [r[0] for r in common.select("event_type_name").collect()]
+    types = store.event_types().where(F.col("event_type_name").isin(names))
+    ids = [r[0] for r in types.select("event_type_id").collect()]
+    events = store.events().where(F.col("event_type_id").isin(ids))
+    named = metrics.count_metrics_for_types(events, small_side(types), start, end, window_days, step_days)
     return named.join(small_side(store.metric_names()), "metric_name").select(
         "account_id", "metric_time", "metric_name_id", "metric_value"
     )

@@ -134,17 +134,23 @@ def count_metric(spark, tables_dir, event_type=DAILY_TYPE, metric_name=TREND_MET
     return metrics.count_metric(t.action_log, ids, metric_name, start, end, window_days, step_days)
 
 
-def common_types_frame(t: TableFolder, start, end, threshold) -> DataFrame:
-    """Dictionary rows of the common types (a dictionary subset, size-checked for broadcast)."""
+def common_type_ids(t: TableFolder, start, end, threshold) -> list[int]:
+    """Dictionary ids of the common types, read on the driver (a dictionary-sized list).
+
+    As literals they filter the event scan directly, and the rate report is computed once.
+    """
     common = rates.common_event_types(rates.events_per_account(t.action_log, t.action_types, start, end), threshold)
-    return small_side(t.action_types.join(common.select("event_type_name"), "event_type_name", "left_semi"))
+    rows = t.action_types.join(common.select("event_type_name"), "event_type_name", "left_semi").collect()
+    return sorted(r.event_type_id for r in rows)
 
 
 def common_count_metrics(spark, tables_dir, start=START, end=END, threshold=defaults.COMMON_EVENT_THRESHOLD,
                          window_days=defaults.METRIC_WINDOW_DAYS, step_days=defaults.METRIC_STEP_DAYS):
     t = TableFolder(spark, tables_dir)
-    types = common_types_frame(t, start, end, threshold)
-    return metrics.count_metrics_for_types(t.action_log, types, start, end, window_days, step_days)
+    ids = common_type_ids(t, start, end, threshold)
+    types = t.action_types.where(F.col("event_type_id").isin(ids))
+    events = t.action_log.where(F.col("event_type_id").isin(ids))
+    return metrics.count_metrics_for_types(events, types, start, end, window_days, step_days)
 
 
 def count_metrics_all_types(spark, tables_dir, start=START, end=END,

@@ -2,7 +2,9 @@
 
 ``event_type`` and ``metric_name`` are the dictionaries, ``event`` the event log (partitioned
 by month of the event) and ``metric`` the weekly metrics (partitioned by measurement day).
-``loads`` records each committed delivery file. Rows are only ever appended after an anti
+``loads`` records each committed delivery file. Rows are written by the tasks that hold them,
+without a shuffle on the partition column, so a busy month or day is spread over many files
+instead of landing in one task. Rows are only ever appended after an anti
 join on their key, so repeating a load or a metric run adds nothing; the one exception is
 the metric refresh, which overwrites the day partitions it covers. Every write is a single
 Spark job whose output is committed at once, and new rows are staged first, so a run stopped
@@ -97,6 +99,16 @@ class ChurnStore:
         wanted = [F.lit(d).cast("date") for d in days]
         return self._read("metric", METRIC_SCHEMA).where(F.col("metric_date").isin(wanted)).drop("metric_date")
 
+    def events_between(self, lo: str, hi: str) -> DataFrame:
+        """Events with ``lo <= event_time <= hi`` (text times); the months outside are pruned."""
+        t = F.col("event_time")
+        months = F.col("event_month").between(F.lit(lo[:7]), F.lit(hi[:7]))
+        return (
+            self._read("event", EVENT_SCHEMA)
+            .where(months & (t >= F.lit(lo).cast("timestamp_ntz")) & (t <= F.lit(hi).cast("timestamp_ntz")))
+            .drop("event_month")
+        )
+
     def named_events(self, keep_unknown: bool = True) -> DataFrame:
         how = "left" if keep_unknown else "inner"
         return self.events().join(small_side(self.event_types()), "event_type_id", how).select(
@@ -125,7 +137,6 @@ class ChurnStore:
                 "additional_data",
                 _event_month(F.col("event_time")).alias("event_month"),
             )
-            .repartition("event_month")
             .write.mode(mode)
             .partitionBy("event_month")
             .parquet(self.path("event"))
@@ -140,7 +151,6 @@ class ChurnStore:
                 F.col("metric_value").cast("double"),
                 F.to_date("metric_time").alias("metric_date"),
             )
-            .repartition("metric_date")
             .write.mode(mode)
             .partitionBy("metric_date")
         )
