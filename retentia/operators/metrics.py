@@ -36,10 +36,12 @@ def window_counts(
     end,
     window_days: int = defaults.METRIC_WINDOW_DAYS,
     step_days: int = defaults.METRIC_STEP_DAYS,
+    key: str = "metric_name",
 ) -> DataFrame:
-    """Per account, metric name and grid date ``m``: events with ``m - window <= time < m``.
+    """Per account, metric and grid date ``m``: events with ``m - window <= time < m``.
 
-    ``events`` has ``account_id``, ``event_time`` and ``metric_name``. Grid dates are the
+    ``events`` has ``account_id``, ``event_time`` and the metric column ``key`` (by default
+    ``metric_name``; a numeric id groups faster and is named afterwards). Grid dates are the
     midnights ``start + step*k`` not after ``end``. Instead of a range join against the grid,
     each event computes the few grid indexes whose window holds it and is exploded to them;
     one partial aggregation per (account, metric, index) then runs before the only shuffle.
@@ -51,17 +53,17 @@ def window_counts(
     lo, hi = trailing_window_grid_range(t, start, end, window_days, step_days)
     assigned = (
         events.where((t >= lo_t) & (t < hi_t))
-        .select("account_id", "metric_name", lo.alias("_lo"), hi.alias("_hi"))
+        .select("account_id", key, lo.alias("_lo"), hi.alias("_hi"))
         .where(F.col("_lo") <= F.col("_hi"))
-        .select("account_id", "metric_name", F.explode(F.sequence("_lo", "_hi")).alias("_k"))
+        .select("account_id", key, F.explode(F.sequence("_lo", "_hi")).alias("_k"))
     )
     return (
-        assigned.groupBy("account_id", "metric_name", "_k")
+        assigned.groupBy("account_id", key, "_k")
         .agg(F.count(F.lit(1)).alias("_n"))
         .select(
             "account_id",
             grid_time(start, F.col("_k"), step_days).alias("metric_time"),
-            "metric_name",
+            key,
             F.col("_n").cast("double").alias("metric_value"),
         )
     )
@@ -94,15 +96,17 @@ def count_metrics_for_types(
     """Count metrics named ``count_<type>`` for every type in ``types`` in one pass.
 
     ``types`` has ``event_type_id`` and ``event_type_name`` and is small (a dictionary or a
-    subset of it).
+    subset of it). Events are counted under a canonical id per name (the smallest id of that
+    name), a number that hashes faster than text, and named after the aggregation.
     """
-    events = action_log.select("account_id", "event_time", "event_type_id").join(
-        types.select("event_type_id", "event_type_name"), "event_type_id"
+    canonical = types.groupBy("event_type_name").agg(F.min("event_type_id").alias("_type"))
+    id_map = types.select("event_type_id", "event_type_name").join(canonical, "event_type_name").select(
+        "event_type_id", "_type"
     )
-    named = events.select(
-        "account_id", "event_time", count_metric_name(F.col("event_type_name")).alias("metric_name")
-    )
-    return window_counts(named, start, end, window_days, step_days)
+    events = action_log.select("account_id", "event_time", "event_type_id").join(id_map, "event_type_id")
+    counts = window_counts(events, start, end, window_days, step_days, key="_type")
+    names = canonical.select("_type", count_metric_name(F.col("event_type_name")).alias("metric_name"))
+    return counts.join(names, "_type").select(*METRIC_COLUMNS)
 
 
 def metric_row_counts(metric_values: DataFrame, metric_names: DataFrame) -> DataFrame:

@@ -16,7 +16,14 @@ from .. import defaults
 from ..functions.text import count_metric_name, safe_file_part
 from ..functions.times import check_period, is_grid_time, weekly_grid_days
 from ..operators import daily, dataset, metrics, rates
-from ..operators.ingest import dedupe_actions, new_names, normalize_actions, require_columns, with_validity
+from ..operators.ingest import (
+    dedupe_actions,
+    new_names,
+    normalize_actions,
+    quarantine_invalid_actions,
+    require_columns,
+    with_validity,
+)
 from ..operators.joins import ids_for_name, small_side
 from ..operators.loads import added_events
 from ..sources.csv import read_dataset_csv, write_csv
@@ -70,6 +77,10 @@ def ingest_events(store: ChurnStore, raw: DataFrame) -> LoadReport:
     """
     require_columns(raw)
     new_types = register_event_types(store, raw)
+    quarantined = quarantine_invalid_actions(raw).join(
+        store.quarantine().select("source_file", "line_no").distinct(), ["source_file", "line_no"], "left_anti"
+    )
+    store.append_quarantine(store.stage(quarantined))
     typed = normalize_actions(raw)
     winners = dedupe_actions(typed)
     bounds = typed.agg(F.min("event_time").cast("string"), F.max("event_time").cast("string")).first()

@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import defaults
-from ..operators import rates
-from ..operators.ingest import register_action_types
 from ..sources.csv import read_dataset_csv, write_csv
 from ..sources.tables import TableFolder
 from . import jobs
@@ -21,16 +19,56 @@ from .store import ChurnStore
 from .workspace import fresh_folder
 
 
-def open_store(spark: SparkSession, tables_dir: str, label: str) -> tuple[ChurnStore, str]:
-    """A new store holding the folder's stored tables, and a report folder beside it."""
+def open_store(spark: SparkSession, tables_dir: str, label: str, events: bool = True,
+               metrics: bool = True) -> tuple[ChurnStore, str]:
+    """A new store holding the folder's stored tables, and a report folder beside it.
+
+    ``events`` and ``metrics`` choose whether the event log and the metric values are copied;
+    the dictionaries always are.
+    """
     t = TableFolder(spark, tables_dir)
     root = fresh_folder(spark, label)
     store = ChurnStore.create(
-        spark, f"{root}/store", t.read("action_types"), t.action_log, t.read("metric_names"), t.metric_values
+        spark,
+        f"{root}/store",
+        t.read("action_types"),
+        t.action_log if events else None,
+        t.read("metric_names"),
+        t.metric_values if metrics else None,
     )
     return store, f"{root}/reports"
 
 
+def register_action_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the delivery's new type names in a store; returns the stored dictionary."""
+    store, _ = open_store(spark, tables_dir, "action-types", events=False, metrics=False)
+    new = jobs.register_event_types(store, TableFolder(spark, tables_dir).raw_actions)
+    return store.event_types().select(
+        "event_type_id", "event_type_name", F.col("event_type_name").isin(new).alias("is_new")
+    )
+
+
+def quarantine_invalid_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the delivery's rows that cannot be loaded to a quarantine table; returns it."""
+    from ..operators.ingest import quarantine_invalid_actions as quarantined
+
+    path = f"{fresh_folder(spark, 'quarantine')}/quarantine"
+    quarantined(TableFolder(spark, tables_dir).raw_actions).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def dataset_stats(spark: SparkSession, tables_dir: str, name: str = "churn_snapshot") -> DataFrame:
+    """Profile the saved dataset and write the statistics as headed CSV named after it."""
+    from ..operators.dataset import dataset_stats as profile
+    from ..sources.csv import read_report_csv
+
+    path = f"{fresh_folder(spark, 'profile')}/{name}_summarystats"
+    write_csv(profile(TableFolder(spark, tables_dir).churn_snapshot), path, single_file=True)
+    types = {c: "double" for c in ("nonzero", "mean", "std", "skew", "min", "1pct", "25pct", "50pct", "75pct", "99pct", "max")}
+    types["count"] = "bigint"
+    return read_report_csv(spark, path, types)
+
+
 def ingest_action_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load ``raw_actions`` into the event store; returns the stored events after the load."""
     store, _ = open_store(spark, tables_dir, "ingest")

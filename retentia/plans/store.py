@@ -2,9 +2,9 @@
 
 ``event_type`` and ``metric_name`` are the dictionaries, ``event`` the event log (partitioned
 by month of the event) and ``metric`` the weekly metrics (partitioned by measurement day).
-``loads`` records each committed delivery file. Rows are written by the tasks that hold them,
-without a shuffle on the partition column, so a busy month or day is spread over many files
-instead of landing in one task. Rows are only ever appended after an anti
+``loads`` records each committed delivery file. Rows are range-partitioned on the partition
+column followed by the key before writing: each task covers a contiguous range and writes few
+files, and a busy month, day or account is split over several tasks instead of one. Rows are only ever appended after an anti
 join on their key, so repeating a load or a metric run adds nothing; the one exception is
 the metric refresh, which overwrites the day partitions it covers. Every write is a single
 Spark job whose output is committed at once, and new rows are staged first, so a run stopped
@@ -57,7 +57,7 @@ class ChurnStore:
         spark: SparkSession,
         root: str,
         action_types: DataFrame,
-        action_log: DataFrame,
+        action_log: DataFrame | None = None,
         metric_names: DataFrame | None = None,
         metric_values: DataFrame | None = None,
     ) -> "ChurnStore":
@@ -67,6 +67,7 @@ class ChurnStore:
         def empty(schema):
             return spark.createDataFrame([], schema)
 
+        action_log = action_log if action_log is not None else empty(schemas.ACTION_LOG)
         metric_names = metric_names if metric_names is not None else empty(schemas.METRIC_NAMES)
         metric_values = metric_values if metric_values is not None else empty(schemas.METRIC_VALUES)
         action_types.select(
@@ -78,6 +79,9 @@ class ChurnStore:
         store._write_events(action_log, "errorifexists")
         store._write_metrics(metric_values, "errorifexists")
         empty(LOADS_SCHEMA).write.mode("errorifexists").parquet(store.path("loads"))
+        from ..operators.ingest import QUARANTINE_SCHEMA
+
+        empty(QUARANTINE_SCHEMA).write.mode("errorifexists").parquet(store.path("quarantine"))
         return store
 
     # Reads -------------------------------------------------------------------------
@@ -137,6 +141,7 @@ class ChurnStore:
                 "additional_data",
                 _event_month(F.col("event_time")).alias("event_month"),
             )
+            .repartitionByRange("event_month", "account_id", "event_time")
             .write.mode(mode)
             .partitionBy("event_month")
             .parquet(self.path("event"))
@@ -151,6 +156,7 @@ class ChurnStore:
                 F.col("metric_value").cast("double"),
                 F.to_date("metric_time").alias("metric_date"),
             )
+            .repartitionByRange("metric_date", "metric_name_id", "account_id")
             .write.mode(mode)
             .partitionBy("metric_date")
         )
@@ -189,6 +195,15 @@ class ChurnStore:
         empty = self.spark.createDataFrame([], schemas.METRIC_VALUES)
         empty.write.mode("overwrite").parquet(f"{self.path('metric')}/metric_date={day}")
 
+    def append_quarantine(self, rows: DataFrame) -> None:
+        """Keep rows that cannot be loaded, with their reason, apart from the event log."""
+        rows.write.mode("append").parquet(self.path("quarantine"))
+
+    def quarantine(self) -> DataFrame:
+        from ..operators.ingest import QUARANTINE_SCHEMA
+
+        return self._read("quarantine", QUARANTINE_SCHEMA)
+
     def commit_file(self, source_file: str, n_rows: int, n_invalid: int, n_added: int) -> None:
         self.spark.createDataFrame(
             [(source_file, int(n_rows), int(n_invalid), int(n_added))], LOADS_SCHEMA
