@@ -77,17 +77,21 @@ def ingest_events(store: ChurnStore, raw: DataFrame) -> LoadReport:
     """
     require_columns(raw)
     new_types = register_event_types(store, raw)
+    # Rows already quarantined by an earlier run of the same delivery are not added again; the
+    # folder is listed when the plan is made, so appending to it in the same job is safe.
     quarantined = quarantine_invalid_actions(raw).join(
         store.quarantine().select("source_file", "line_no").distinct(), ["source_file", "line_no"], "left_anti"
     )
-    store.append_quarantine(store.stage(quarantined))
+    store.append_quarantine(quarantined)
     typed = normalize_actions(raw)
+    shape = typed.agg(
+        F.count(F.lit(1)).alias("n"), F.min("event_time").cast("string"), F.max("event_time").cast("string")
+    ).first()
     winners = dedupe_actions(typed)
-    bounds = typed.agg(F.min("event_time").cast("string"), F.max("event_time").cast("string")).first()
-    if bounds is None or bounds[0] is None:
+    if shape[1] is None:
         stored = store.named_events(keep_unknown=False).where(F.lit(False))
     else:
-        stored = store.events_between(bounds[0], bounds[1]).join(small_side(store.event_types()), "event_type_id")
+        stored = store.events_between(shape[1], shape[2]).join(small_side(store.event_types()), "event_type_id")
     added = added_events(winners, stored, restrict=False)
     with_ids = added.join(small_side(store.event_types()), "event_type_name").select(
         "account_id", "event_time", "event_type_id", "product_id", "additional_data"
@@ -97,7 +101,7 @@ def ingest_events(store: ChurnStore, raw: DataFrame) -> LoadReport:
     if n_added:
         store.append_events(staged)
     return LoadReport(
-        n_submitted=typed.count(),
+        n_submitted=int(shape[0]),
         n_added=n_added,
         n_stored=store.events().count(),
         n_types=store.event_types().count(),

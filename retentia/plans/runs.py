@@ -71,7 +71,7 @@ def dataset_stats(spark: SparkSession, tables_dir: str, name: str = "churn_snaps
 
 def ingest_action_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load ``raw_actions`` into the event store; returns the stored events after the load."""
-    store, _ = open_store(spark, tables_dir, "ingest")
+    store, _ = open_store(spark, tables_dir, "ingest", metrics=False)
     report = jobs.ingest_events(store, TableFolder(spark, tables_dir).raw_actions)
     print(f"load: {report}")
     return store.named_events()
@@ -79,7 +79,7 @@ def ingest_action_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_ingest_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load ``raw_actions`` one delivery file at a time; returns the stored events afterwards."""
-    store, _ = open_store(spark, tables_dir, "ingest-by-file")
+    store, _ = open_store(spark, tables_dir, "ingest-by-file", metrics=False)
     jobs.ingest_by_file(store, TableFolder(spark, tables_dir).raw_actions)
     return store.named_events()
 
@@ -87,7 +87,7 @@ def incremental_ingest_by_file(spark: SparkSession, tables_dir: str) -> DataFram
 def register_metric_names(spark: SparkSession, tables_dir: str, start=START, end=END,
                           threshold=defaults.COMMON_EVENT_THRESHOLD) -> DataFrame:
     """Register the count metric names of the common types; returns the stored dictionary."""
-    store, _ = open_store(spark, tables_dir, "metric-names")
+    store, _ = open_store(spark, tables_dir, "metric-names", metrics=False)
     common = store.stage(jobs.common_types_by_rate(store.events(), store.event_types(), start, end, threshold))
     registered = jobs.register_metric_names(store, common)
     return store.stage(registered)
@@ -219,7 +219,7 @@ def stream_ingest_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..streaming.ingest import start_stream_ingest
     from ..streaming.sources import delivery_stream
 
-    store, _ = open_store(spark, tables_dir, "stream-ingest")
+    store, _ = open_store(spark, tables_dir, "stream-ingest", metrics=False)
     stream = delivery_stream(spark, tables_dir, "raw_actions.parquet")
     query = start_stream_ingest(stream, store, f"{store.root}/_checkpoint")
     query.awaitTermination()
