@@ -33,26 +33,31 @@ def restrict_to_time_range(stored: DataFrame, batch: DataFrame, time_col: str =
     return stored.where((t >= F.lit(lo).cast("timestamp_ntz")) & (t <= F.lit(hi).cast("timestamp_ntz")))
 
 
-def added_events(winners: DataFrame, stored_named: DataFrame, restrict: bool = True) -> DataFrame:
+def added_events(
+    winners: DataFrame, stored_named: DataFrame, restrict: bool = True, bounds_from: DataFrame | None = None
+) -> DataFrame:
     """First arrivals whose key (account, time, type name) is not stored yet.
 
-    With ``restrict`` the stored side is first limited to the time range of the winners.
+    With ``restrict`` the stored side is first limited to the time range of ``bounds_from``
+    (by default the winners; the typed rows before deduplication give the same range without
+    the deduplication shuffle).
     """
     stored_keys = stored_named.select(*EVENT_KEY)
     if restrict:
-        stored_keys = restrict_to_time_range(stored_keys, winners)
+        stored_keys = restrict_to_time_range(stored_keys, bounds_from if bounds_from is not None else winners)
     return winners.join(stored_keys, list(EVENT_KEY), "left_anti")
 
 
 def events_added_by_delivery(raw: DataFrame, stored_named: DataFrame) -> DataFrame:
     """Events a delivery adds: valid, first arrival per key, key not yet stored."""
-    return added_events(dedupe_actions(normalize_actions(raw)), stored_named)
+    typed = normalize_actions(raw)
+    return added_events(dedupe_actions(typed), stored_named, bounds_from=typed)
 
 
 def load_summary(raw: DataFrame, action_types: DataFrame, action_log: DataFrame, stored_named: DataFrame) -> DataFrame:
     """Valid rows submitted, events added, events stored afterwards and types after registration."""
     valid = normalize_actions(raw)
-    added = added_events(dedupe_actions(valid), stored_named)
+    added = added_events(dedupe_actions(valid), stored_named, bounds_from=valid)
     fresh_types = new_names(raw, "event_type", action_types, "event_type_name")
     n_added = added.agg(F.count(F.lit(1)))
     return one_row(
@@ -81,7 +86,7 @@ def load_summary_by_file(raw: DataFrame, stored_named: DataFrame) -> DataFrame:
         F.count_if(F.col("reason").isNotNull()).alias("n_invalid"),
     )
     added = (
-        added_events(dedupe_actions(normalize_actions(raw)), stored_named)
+        events_added_by_delivery(raw, stored_named)
         .groupBy("source_file")
         .agg(F.count(F.lit(1)).alias("n_added"))
     )
