@@ -16,7 +16,7 @@ from .. import defaults
 from ..operators import daily, dataset, integrity, loads, metrics, rates, staleness
 from ..operators import ingest as ing
 from ..functions.times import ntz_lit
-from ..operators.joins import ids_for_name, small_side
+from ..operators.joins import ids_for_name
 from ..sources.tables import TableFolder, name_events, name_metrics
 
 START = "2020-01-01"

@@ -95,3 +95,21 @@ def test_refresh_reflects_a_late_event(spark, tmp_path):
     assert {k for k in now if k[2] == "count_login"} == {
         ("a", dt.datetime(2024, 1, d), "count_login") for d in (8, 15, 22, 29)
     }
+
+
+def test_slice_replacement_as_a_frame_matches_the_refresh(spark, tables):
+    from retentia.operators.rates import common_event_types, events_per_account
+    from retentia.operators.staleness import replace_covered
+    from retentia.plans import reference, reports
+    from retentia.sources.tables import name_metrics
+
+    from .helpers import assert_same, duck
+
+    tables_dir = tables["sf0.01"]
+    t = TableFolder(spark, tables_dir)
+    stored = name_metrics(t.metric_values, t.metric_names, keep_unknown=True)
+    run = reports.common_count_metrics(spark, tables_dir)
+    common = common_event_types(events_per_account(t.action_log, t.action_types, "2020-01-01", "2023-12-31"))
+    names = ["count_" + r[0] for r in common.select("event_type_name").collect()]
+    refreshed = replace_covered(stored, run, names, "2020-01-01", "2023-12-31", 7)
+    assert_same(refreshed, duck(tables_dir), reference.load_all()["refresh_stale_metrics"])
