@@ -9,7 +9,8 @@
 
 ``--delivery`` is a folder of delivered event CSV files (or Parquet with ``--parquet``).
 ``init`` creates a store from a folder of Parquet tables (``action_types``, ``action_log`` and,
-when present, ``metric_names`` and ``metric_values``).
+when present, ``metric_names`` and ``metric_values``); with ``--in-place`` the store reads those
+tables where they are instead of copying them.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("init")
     p.add_argument("--store", required=True)
     p.add_argument("--tables", required=True)
+    p.add_argument("--in-place", action="store_true", help="read the tables in place instead of copying them")
 
     p = sub.add_parser("load")
     p.add_argument("--store", required=True)
@@ -67,6 +69,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = _session()
 
+    if args.command == "init" and args.in_place:
+        ChurnStore.on_base(spark, args.store, args.tables)
+        return
     if args.command == "init":
         def read(name: str):
             return spark.read.parquet(os.path.join(args.tables, f"{name}.parquet"))

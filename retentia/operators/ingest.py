@@ -13,8 +13,6 @@ from ..functions.text import blank_to_null, is_filled
 from ..functions.times import parse_iso_local
 from ..schemas import REQUIRED_ACTION_COLUMNS
 
-QUARANTINE_SCHEMA = "source_file string, line_no bigint, reason string, account_id string, event_time string, event_type string"
-
 TYPED_COLUMNS = (
     "source_file",
     "line_no",

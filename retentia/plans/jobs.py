@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from .. import defaults
 from ..functions.text import count_metric_name, safe_file_part
 from ..functions.times import check_period, is_grid_time, weekly_grid_days
+from ..operators.periods import weekly_sequence
 from ..operators import daily, dataset, metrics, rates
 from ..operators.ingest import (
     dedupe_actions,
@@ -203,15 +204,16 @@ def common_types_by_rate(store_events: DataFrame, store_types: DataFrame, start,
 def register_metric_names(store: ChurnStore, common: DataFrame) -> DataFrame:
     """Store ids for the ``count_<type>`` names of the common types not registered yet.
 
-    New ids follow the largest stored id in descending order of the type's rate, ties by
-    name. Returns the dictionary after registration with ``is_new``.
+    New ids follow the largest id in the dictionary and in the stored metrics, in descending
+    order of the type's rate, ties by name. Returns the dictionary after registration with
+    ``is_new``.
     """
     current = store.metric_names()
     wanted = common.select(
         count_metric_name(F.col("event_type_name")).alias("_name"), F.col("events_per_account_per_month").alias("_rate")
     )
     added = wanted.join(current.select(F.col("metric_name").alias("_name")), "_name", "left_anti")
-    floor = _max_id(current, "metric_name_id")
+    floor = max(_max_id(current, "metric_name_id"), _max_id(store.metrics(), "metric_name_id"))
     w = Window.orderBy(F.desc("_rate"), F.asc("_name"))
     numbered = added.select(
         (F.lit(floor) + F.row_number().over(w)).cast("bigint").alias("metric_name_id"),
@@ -277,8 +279,9 @@ def refresh_metrics(
     """Recompute the common count metrics and replace every (metric, grid date) slice they
     cover, so late events are reflected. Other metrics and times stay as stored.
 
-    Only the day partitions of grid dates are rewritten: their kept rows and the new rows
-    are staged together, then written with dynamic partition overwrite.
+    Only the store's own day partitions of grid dates are rewritten: their kept rows and the
+    new rows are staged together, then written with dynamic partition overwrite. Base rows of
+    the covered slices are hidden through the store's ``replaced`` table.
     """
     check_period(start, end)
     common = store.stage(common_types_by_rate(store.events(), store.event_types(), start, end, threshold))
@@ -286,10 +289,16 @@ def refresh_metrics(
     run = store.stage(_run_metrics(store, common, start, end, window_days, step_days))
     run_ids = ids_for_names(store, common)
     grid_days = weekly_grid_days(start, end, step_days)
-    stored = store.metrics_on_days(grid_days)
+    # Hide the covered slices of the base first: a run stopped after this point shows the
+    # store's own rows of those slices until it is run again, never two values of one key.
+    slices = store.metric_names().where(F.col("metric_name_id").isin(run_ids)).select(
+        "metric_name_id", F.explode(weekly_sequence(start, end, step_days)).alias("metric_time")
+    )
+    store.append_replaced(slices)
+    own = store.own_metrics_on_days(grid_days)
     covered = F.col("metric_name_id").isin(run_ids) & is_grid_time(F.col("metric_time"), start, end, step_days)
-    content = store.stage(stored.where(~covered).unionByName(run))
-    days_before = {str(r[0]) for r in stored.select(F.to_date("metric_time")).distinct().collect()}
+    content = store.stage(own.where(~covered).unionByName(run))
+    days_before = {str(r[0]) for r in own.select(F.to_date("metric_time")).distinct().collect()}
     days_after = {str(r[0]) for r in content.select(F.to_date("metric_time")).distinct().collect()}
     store.overwrite_metric_days(content)
     for day in sorted(days_before - days_after):

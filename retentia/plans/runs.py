@@ -1,8 +1,9 @@
 """Jobs run against a folder of stored tables, each a function of ``(spark, tables_dir)``.
 
-Each run copies the given tables into a fresh store under the session's shared work folder
-(``spark.checkpoint.dir``), runs the job there, writes its reports beside the store and
-returns what the job left behind, read back from storage. The given tables are never changed.
+Each run opens a fresh store on the given tables under the session's shared work folder
+(``spark.checkpoint.dir``): the tables are read in place and only what the job adds is
+written, beside its reports. It returns what the job left behind, read back from storage.
+The given tables are never changed.
 """
 
 from __future__ import annotations
@@ -19,29 +20,15 @@ from .store import ChurnStore
 from .workspace import fresh_folder
 
 
-def open_store(spark: SparkSession, tables_dir: str, label: str, events: bool = True,
-               metrics: bool = True) -> tuple[ChurnStore, str]:
-    """A new store holding the folder's stored tables, and a report folder beside it.
-
-    ``events`` and ``metrics`` choose whether the event log and the metric values are copied;
-    the dictionaries always are.
-    """
-    t = TableFolder(spark, tables_dir)
+def open_store(spark: SparkSession, tables_dir: str, label: str) -> tuple[ChurnStore, str]:
+    """A new store on the folder's tables (read in place, not copied), and a report folder."""
     root = fresh_folder(spark, label)
-    store = ChurnStore.create(
-        spark,
-        f"{root}/store",
-        t.read("action_types"),
-        t.action_log if events else None,
-        t.read("metric_names"),
-        t.metric_values if metrics else None,
-    )
-    return store, f"{root}/reports"
+    return ChurnStore.on_base(spark, f"{root}/store", tables_dir), f"{root}/reports"
 
 
 def register_action_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the delivery's new type names in a store; returns the stored dictionary."""
-    store, _ = open_store(spark, tables_dir, "action-types", events=False, metrics=False)
+    store, _ = open_store(spark, tables_dir, "action-types")
     new = jobs.register_event_types(store, TableFolder(spark, tables_dir).raw_actions)
     return store.event_types().select(
         "event_type_id", "event_type_name", F.col("event_type_name").isin(new).alias("is_new")
@@ -71,7 +58,7 @@ def dataset_stats(spark: SparkSession, tables_dir: str, name: str = "churn_snaps
 
 def ingest_action_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load ``raw_actions`` into the event store; returns the stored events after the load."""
-    store, _ = open_store(spark, tables_dir, "ingest", metrics=False)
+    store, _ = open_store(spark, tables_dir, "ingest")
     report = jobs.ingest_events(store, TableFolder(spark, tables_dir).raw_actions)
     print(f"load: {report}")
     return store.named_events()
@@ -79,7 +66,7 @@ def ingest_action_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_ingest_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load ``raw_actions`` one delivery file at a time; returns the stored events afterwards."""
-    store, _ = open_store(spark, tables_dir, "ingest-by-file", metrics=False)
+    store, _ = open_store(spark, tables_dir, "ingest-by-file")
     jobs.ingest_by_file(store, TableFolder(spark, tables_dir).raw_actions)
     return store.named_events()
 
@@ -87,7 +74,7 @@ def incremental_ingest_by_file(spark: SparkSession, tables_dir: str) -> DataFram
 def register_metric_names(spark: SparkSession, tables_dir: str, start=START, end=END,
                           threshold=defaults.COMMON_EVENT_THRESHOLD) -> DataFrame:
     """Register the count metric names of the common types; returns the stored dictionary."""
-    store, _ = open_store(spark, tables_dir, "metric-names", metrics=False)
+    store, _ = open_store(spark, tables_dir, "metric-names")
     common = store.stage(jobs.common_types_by_rate(store.events(), store.event_types(), start, end, threshold))
     registered = jobs.register_metric_names(store, common)
     return store.stage(registered)
@@ -219,7 +206,7 @@ def stream_ingest_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..streaming.ingest import start_stream_ingest
     from ..streaming.sources import delivery_stream
 
-    store, _ = open_store(spark, tables_dir, "stream-ingest", metrics=False)
+    store, _ = open_store(spark, tables_dir, "stream-ingest")
     stream = delivery_stream(spark, tables_dir, "raw_actions.parquet")
     query = start_stream_ingest(stream, store, f"{store.root}/_checkpoint")
     query.awaitTermination()

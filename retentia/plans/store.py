@@ -2,19 +2,29 @@
 
 ``event_type`` and ``metric_name`` are the dictionaries, ``event`` the event log (partitioned
 by month of the event) and ``metric`` the weekly metrics (partitioned by measurement day).
-``loads`` records each committed delivery file. Rows are range-partitioned on the partition
-column followed by the key before writing: each task covers a contiguous range and writes few
-files, and a busy month, day or account is split over several tasks instead of one. Rows are only ever appended after an anti
-join on their key, so repeating a load or a metric run adds nothing; the one exception is
-the metric refresh, which overwrites the day partitions it covers. Every write is a single
-Spark job whose output is committed at once, and new rows are staged first, so a run stopped
-midway can simply be run again.
+``loads`` records each committed delivery file and ``quarantine`` the delivered rows that could
+not be loaded.
+
+A store may sit on a *base*: a folder of existing Parquet tables (``action_types``,
+``action_log``, ``metric_names``, ``metric_values``) that it reads in place and never writes.
+The store's tables are then the base rows plus the rows in its own folders, so an existing
+event log of any size becomes a store without being copied. A metric refresh hides the base
+rows of the (metric, date) slices it replaces through the small ``replaced`` table.
+
+Rows are range-partitioned on the partition column followed by the key before writing: each
+task covers a contiguous range and writes few files, and a busy month, day or account is split
+over several tasks instead of one. Rows are only ever appended after an anti join on their key,
+so repeating a load or a metric run adds nothing; the one exception is the metric refresh,
+which overwrites the day partitions it covers. Every write is a single Spark job whose output
+is committed at once, and new rows are staged first, so a run stopped midway can simply be run
+again.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +42,19 @@ LOADS_SCHEMA = T.StructType(
         T.StructField("n_added", T.LongType()),
     ]
 )
+REPLACED_SCHEMA = T.StructType(
+    [T.StructField("metric_name_id", T.LongType()), T.StructField("metric_time", T.TimestampNTZType())]
+)
+QUARANTINE_SCHEMA = (
+    "source_file string, line_no bigint, reason string, account_id string, event_time string, event_type string"
+)
+# Base tables a store can sit on, and the schema each is read with.
+BASE_TABLES = {
+    "action_types": schemas.ACTION_TYPES,
+    "action_log": schemas.ACTION_LOG,
+    "metric_names": schemas.METRIC_NAMES,
+    "metric_values": schemas.METRIC_VALUES,
+}
 
 
 def _event_month(ts):
@@ -39,18 +62,53 @@ def _event_month(ts):
 
 
 class ChurnStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base.rstrip("/") if base else self._recorded_base()
 
     # Layout ------------------------------------------------------------------------
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _read(self, table: str, schema: T.StructType) -> DataFrame:
+    def _read(self, table: str, schema) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
 
+    def _recorded_base(self) -> str | None:
+        try:
+            rows = self.spark.read.text(self.path("_base")).collect()
+        except AnalysisException:
+            return None
+        return rows[0][0] if rows else None
+
+    def _base_table(self, name: str) -> DataFrame | None:
+        if self.base is None:
+            return None
+        schema = BASE_TABLES[name]
+        raw = self.spark.read.parquet(f"{self.base}/{name}.parquet")
+        return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    def _with_base(self, name: str, own: DataFrame) -> DataFrame:
+        base = self._base_table(name)
+        return own if base is None else base.unionByName(own)
+
+    def _write_empty_tables(self, skip: tuple[str, ...] = ()) -> None:
+        empty = {
+            "event_type": schemas.ACTION_TYPES,
+            "metric_name": schemas.METRIC_NAMES,
+            "loads": LOADS_SCHEMA,
+            "quarantine": QUARANTINE_SCHEMA,
+            "replaced": REPLACED_SCHEMA,
+        }
+        for table, schema in empty.items():
+            if table not in skip:
+                self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(self.path(table))
+        if "event" not in skip:
+            self._write_events(self.spark.createDataFrame([], schemas.ACTION_LOG), "errorifexists")
+        if "metric" not in skip:
+            self._write_metrics(self.spark.createDataFrame([], schemas.METRIC_VALUES), "errorifexists")
+
     @classmethod
     def create(
         cls,
@@ -61,57 +119,92 @@ class ChurnStore:
         metric_names: DataFrame | None = None,
         metric_values: DataFrame | None = None,
     ) -> "ChurnStore":
-        """A new store holding the given tables; fails if the folder already holds one."""
+        """A new store holding copies of the given tables; fails if the folder holds one."""
         store = cls(spark, root)
-
-        def empty(schema):
-            return spark.createDataFrame([], schema)
-
-        action_log = action_log if action_log is not None else empty(schemas.ACTION_LOG)
-        metric_names = metric_names if metric_names is not None else empty(schemas.METRIC_NAMES)
-        metric_values = metric_values if metric_values is not None else empty(schemas.METRIC_VALUES)
+        store.base = None
         action_types.select(
             F.col("event_type_id").cast("bigint"), F.col("event_type_name").cast("string")
         ).write.mode("errorifexists").parquet(store.path("event_type"))
+        if metric_names is None:
+            metric_names = spark.createDataFrame([], schemas.METRIC_NAMES)
         metric_names.select(
             F.col("metric_name_id").cast("bigint"), F.col("metric_name").cast("string")
         ).write.mode("errorifexists").parquet(store.path("metric_name"))
-        store._write_events(action_log, "errorifexists")
-        store._write_metrics(metric_values, "errorifexists")
-        empty(LOADS_SCHEMA).write.mode("errorifexists").parquet(store.path("loads"))
-        from ..operators.ingest import QUARANTINE_SCHEMA
+        store._write_events(
+            action_log if action_log is not None else spark.createDataFrame([], schemas.ACTION_LOG), "errorifexists"
+        )
+        store._write_metrics(
+            metric_values if metric_values is not None else spark.createDataFrame([], schemas.METRIC_VALUES),
+            "errorifexists",
+        )
+        store._write_empty_tables(skip=("event_type", "metric_name", "event", "metric"))
+        return store
 
-        empty(QUARANTINE_SCHEMA).write.mode("errorifexists").parquet(store.path("quarantine"))
+    @classmethod
+    def on_base(cls, spark: SparkSession, root: str, base: str) -> "ChurnStore":
+        """A new store whose tables start as the Parquet tables of ``base``, read in place.
+
+        Nothing is copied: the store's own folders start empty and hold only what later runs
+        add. The base tables must not change while the store is in use.
+        """
+        missing = []
+        for name in BASE_TABLES:
+            try:
+                spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+            except AnalysisException:
+                missing.append(name)
+        if missing:
+            raise ValueError(f"base folder {base} lacks tables: {', '.join(missing)}")
+        store = cls(spark, root, base=base)
+        store._write_empty_tables()
+        spark.createDataFrame([(store.base,)], "value string").coalesce(1).write.mode("errorifexists").text(
+            store.path("_base")
+        )
         return store
 
     # Reads -------------------------------------------------------------------------
 
     def event_types(self) -> DataFrame:
-        return self._read("event_type", schemas.ACTION_TYPES)
+        return self._with_base("action_types", self._read("event_type", schemas.ACTION_TYPES))
 
     def metric_names(self) -> DataFrame:
-        return self._read("metric_name", schemas.METRIC_NAMES)
+        return self._with_base("metric_names", self._read("metric_name", schemas.METRIC_NAMES))
 
     def events(self) -> DataFrame:
-        return self._read("event", EVENT_SCHEMA).drop("event_month")
+        return self._with_base("action_log", self._read("event", EVENT_SCHEMA).drop("event_month"))
 
-    def metrics(self) -> DataFrame:
+    def events_between(self, lo: str, hi: str) -> DataFrame:
+        """Events with ``lo <= event_time <= hi`` (text times); own months outside are pruned."""
+        t = F.col("event_time")
+        in_range = (t >= F.lit(lo).cast("timestamp_ntz")) & (t <= F.lit(hi).cast("timestamp_ntz"))
+        months = F.col("event_month").between(F.lit(lo[:7]), F.lit(hi[:7]))
+        own = self._read("event", EVENT_SCHEMA).where(months & in_range).drop("event_month")
+        base = self._base_table("action_log")
+        return own if base is None else base.where(in_range).unionByName(own)
+
+    def replaced_slices(self) -> DataFrame:
+        return self._read("replaced", REPLACED_SCHEMA).distinct()
+
+    def _visible_base_metrics(self, condition=None) -> DataFrame | None:
+        base = self._base_table("metric_values")
+        if base is None:
+            return None
+        if condition is not None:
+            base = base.where(condition)
+        return base.join(small_side(self.replaced_slices()), ["metric_name_id", "metric_time"], "left_anti")
+
+    def own_metrics(self) -> DataFrame:
         return self._read("metric", METRIC_SCHEMA).drop("metric_date")
 
-    def metrics_on_days(self, days: list[str]) -> DataFrame:
-        """Metric rows of the given day partitions only (the filter prunes partitions)."""
+    def own_metrics_on_days(self, days: list[str]) -> DataFrame:
+        """Own metric rows of the given day partitions only (the filter prunes partitions)."""
         wanted = [F.lit(d).cast("date") for d in days]
         return self._read("metric", METRIC_SCHEMA).where(F.col("metric_date").isin(wanted)).drop("metric_date")
 
-    def events_between(self, lo: str, hi: str) -> DataFrame:
-        """Events with ``lo <= event_time <= hi`` (text times); the months outside are pruned."""
-        t = F.col("event_time")
-        months = F.col("event_month").between(F.lit(lo[:7]), F.lit(hi[:7]))
-        return (
-            self._read("event", EVENT_SCHEMA)
-            .where(months & (t >= F.lit(lo).cast("timestamp_ntz")) & (t <= F.lit(hi).cast("timestamp_ntz")))
-            .drop("event_month")
-        )
+    def metrics(self) -> DataFrame:
+        base = self._visible_base_metrics()
+        own = self.own_metrics()
+        return own if base is None else base.unionByName(own)
 
     def named_events(self, keep_unknown: bool = True) -> DataFrame:
         how = "left" if keep_unknown else "inner"
@@ -126,9 +219,12 @@ class ChurnStore:
         )
 
     def committed_files(self) -> set[str]:
-        """Delivery files whose load is committed (a dictionary-sized list)."""
+        """Delivery files whose load is committed (a list of file names, not rows)."""
         return {r[0] for r in self._read("loads", LOADS_SCHEMA).select("source_file").distinct().collect()}
 
+    def quarantine(self) -> DataFrame:
+        return self._read("quarantine", QUARANTINE_SCHEMA)
+
     # Writes ------------------------------------------------------------------------
 
     def _write_events(self, rows: DataFrame, mode: str) -> None:
@@ -186,12 +282,18 @@ class ChurnStore:
     def append_metrics(self, rows: DataFrame) -> None:
         self._write_metrics(rows, "append")
 
+    def append_replaced(self, slices: DataFrame) -> None:
+        """Hide the base rows of these (metric id, time) slices from now on."""
+        slices.select(
+            F.col("metric_name_id").cast("bigint"), F.col("metric_time").cast("timestamp_ntz")
+        ).write.mode("append").parquet(self.path("replaced"))
+
     def overwrite_metric_days(self, rows: DataFrame) -> None:
-        """Replace the day partitions present in ``rows`` with ``rows``; others stay."""
+        """Replace the own day partitions present in ``rows`` with ``rows``; others stay."""
         self._write_metrics(rows, "overwrite", dynamic=True)
 
     def clear_metric_day(self, day: str) -> None:
-        """Empty one day partition (an overwrite of that partition with no rows)."""
+        """Empty one own day partition (an overwrite of that partition with no rows)."""
         empty = self.spark.createDataFrame([], schemas.METRIC_VALUES)
         empty.write.mode("overwrite").parquet(f"{self.path('metric')}/metric_date={day}")
 
@@ -199,11 +301,6 @@ class ChurnStore:
         """Keep rows that cannot be loaded, with their reason, apart from the event log."""
         rows.write.mode("append").parquet(self.path("quarantine"))
 
-    def quarantine(self) -> DataFrame:
-        from ..operators.ingest import QUARANTINE_SCHEMA
-
-        return self._read("quarantine", QUARANTINE_SCHEMA)
-
     def commit_file(self, source_file: str, n_rows: int, n_invalid: int, n_added: int) -> None:
         self.spark.createDataFrame(
             [(source_file, int(n_rows), int(n_invalid), int(n_added))], LOADS_SCHEMA

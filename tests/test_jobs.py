@@ -26,8 +26,10 @@ def snapshot(store: ChurnStore):
     )
 
 
-@pytest.fixture()
-def store(spark, tables, tmp_path):
+@pytest.fixture(params=["copied", "on_base"])
+def store(request, spark, tables, tmp_path):
+    if request.param == "on_base":
+        return ChurnStore.on_base(spark, str(tmp_path / "store"), tables["sf0.001"])
     t = TableFolder(spark, tables["sf0.001"])
     return ChurnStore.create(
         spark, str(tmp_path / "store"), t.read("action_types"), t.action_log, t.read("metric_names"), t.metric_values
@@ -71,19 +73,24 @@ def test_refresh_twice_gives_the_same_store(spark, store):
     assert snapshot(store) == first
 
 
-def test_refresh_reflects_a_late_event(spark, tmp_path):
-    # Made-up store: one stored count that a late event makes stale.
-    store = ChurnStore.create(
-        spark,
-        str(tmp_path / "store"),
-        spark.createDataFrame([(1, "login")], schemas.ACTION_TYPES),
-        spark.createDataFrame([("a", dt.datetime(2024, 1, 2, 9), 1, None, None)], schemas.ACTION_LOG),
-        spark.createDataFrame([(1, "count_login"), (2, "count_other")], schemas.METRIC_NAMES),
-        spark.createDataFrame(
+@pytest.mark.parametrize("kind", ["copied", "on_base"])
+def test_refresh_reflects_a_late_event(spark, tmp_path, kind):
+    # Made-up tables: one stored count that a late event makes stale.
+    tables = {
+        "action_types": spark.createDataFrame([(1, "login")], schemas.ACTION_TYPES),
+        "action_log": spark.createDataFrame([("a", dt.datetime(2024, 1, 2, 9), 1, None, None)], schemas.ACTION_LOG),
+        "metric_names": spark.createDataFrame([(1, "count_login"), (2, "count_other")], schemas.METRIC_NAMES),
+        "metric_values": spark.createDataFrame(
             [("a", dt.datetime(2024, 1, 8), 1, 5.0), ("b", dt.datetime(2024, 1, 8), 1, 2.0), ("a", dt.datetime(2024, 1, 8), 2, 7.0)],
             schemas.METRIC_VALUES,
         ),
-    )
+    }
+    if kind == "on_base":
+        for name, df in tables.items():
+            df.write.parquet(str(tmp_path / "base" / f"{name}.parquet"))
+        store = ChurnStore.on_base(spark, str(tmp_path / "store"), str(tmp_path / "base"))
+    else:
+        store = ChurnStore.create(spark, str(tmp_path / "store"), *tables.values())
     jobs.build_metrics(store, "2024-01-01", "2024-01-29")
     kept = {(r.account_id, r.metric_time, r.metric_name): r.metric_value for r in store.named_metrics().collect()}
     assert kept[("a", dt.datetime(2024, 1, 8), "count_login")] == 5.0
@@ -95,6 +102,9 @@ def test_refresh_reflects_a_late_event(spark, tmp_path):
     assert {k for k in now if k[2] == "count_login"} == {
         ("a", dt.datetime(2024, 1, d), "count_login") for d in (8, 15, 22, 29)
     }
+    jobs.refresh_metrics(store, "2024-01-01", "2024-01-29")
+    again = {(r.account_id, r.metric_time, r.metric_name): r.metric_value for r in store.named_metrics().collect()}
+    assert again == now and store.named_metrics().count() == len(now)
 
 
 def test_slice_replacement_as_a_frame_matches_the_refresh(spark, tables):
