@@ -100,7 +100,7 @@ def ingest_events(store: ChurnStore, raw: DataFrame) -> LoadReport:
     staged = store.stage(with_ids)
     n_added = staged.count()
     if n_added:
-        store.append_events(staged)
+        store.append_events(staged, n_rows=n_added)
     return LoadReport(
         n_submitted=int(shape[0]),
         n_added=n_added,
@@ -264,7 +264,7 @@ def build_metrics(
     staged = store.stage(fresh)
     n = staged.count()
     if n:
-        store.append_metrics(staged)
+        store.append_metrics(staged, n_rows=n)
     return n
 
 

@@ -48,6 +48,8 @@ REPLACED_SCHEMA = T.StructType(
 QUARANTINE_SCHEMA = (
     "source_file string, line_no bigint, reason string, account_id string, event_time string, event_type string"
 )
+# Rows per written file when the size of a batch is known.
+ROWS_PER_FILE = 2_000_000
 # Base tables a store can sit on, and the schema each is read with.
 BASE_TABLES = {
     "action_types": schemas.ACTION_TYPES,
@@ -72,14 +74,22 @@ class ChurnStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _exists(self, path: str) -> bool:
+        """Whether a folder exists, asked of the file system on the driver (no Spark job)."""
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
     def _read(self, table: str, schema) -> DataFrame:
+        """A table of the store; one that nothing has been written to yet reads as empty."""
+        if not self._exists(self.path(table)):
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(table))
 
     def _recorded_base(self) -> str | None:
-        try:
-            rows = self.spark.read.text(self.path("_base")).collect()
-        except AnalysisException:
+        if not self._exists(self.path("_base")):
             return None
+        rows = self.spark.read.text(self.path("_base")).collect()
         return rows[0][0] if rows else None
 
     def _base_table(self, name: str) -> DataFrame | None:
@@ -93,22 +103,6 @@ class ChurnStore:
         base = self._base_table(name)
         return own if base is None else base.unionByName(own)
 
-    def _write_empty_tables(self, skip: tuple[str, ...] = ()) -> None:
-        empty = {
-            "event_type": schemas.ACTION_TYPES,
-            "metric_name": schemas.METRIC_NAMES,
-            "loads": LOADS_SCHEMA,
-            "quarantine": QUARANTINE_SCHEMA,
-            "replaced": REPLACED_SCHEMA,
-        }
-        for table, schema in empty.items():
-            if table not in skip:
-                self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(self.path(table))
-        if "event" not in skip:
-            self._write_events(self.spark.createDataFrame([], schemas.ACTION_LOG), "errorifexists")
-        if "metric" not in skip:
-            self._write_metrics(self.spark.createDataFrame([], schemas.METRIC_VALUES), "errorifexists")
-
     @classmethod
     def create(
         cls,
@@ -137,7 +131,6 @@ class ChurnStore:
             metric_values if metric_values is not None else spark.createDataFrame([], schemas.METRIC_VALUES),
             "errorifexists",
         )
-        store._write_empty_tables(skip=("event_type", "metric_name", "event", "metric"))
         return store
 
     @classmethod
@@ -156,7 +149,8 @@ class ChurnStore:
         if missing:
             raise ValueError(f"base folder {base} lacks tables: {', '.join(missing)}")
         store = cls(spark, root, base=base)
-        store._write_empty_tables()
+        if store._exists(store.root):
+            raise ValueError(f"a store already exists at {store.root}")
         spark.createDataFrame([(store.base,)], "value string").coalesce(1).write.mode("errorifexists").text(
             store.path("_base")
         )
@@ -227,32 +221,40 @@ class ChurnStore:
 
     # Writes ------------------------------------------------------------------------
 
-    def _write_events(self, rows: DataFrame, mode: str) -> None:
+    @staticmethod
+    def _spread(rows: DataFrame, n_rows: int | None, *cols: str) -> DataFrame:
+        """Range-partition rows on ``cols`` before a write; a known small batch goes to one
+        task, skipping the sampling pass of range partitioning."""
+        if n_rows is not None and n_rows <= ROWS_PER_FILE:
+            return rows.coalesce(1)
+        if n_rows is not None:
+            return rows.repartitionByRange(-(-n_rows // ROWS_PER_FILE), *cols)
+        return rows.repartitionByRange(*cols)
+
+    def _write_events(self, rows: DataFrame, mode: str, n_rows: int | None = None) -> None:
         (
-            rows.select(
+            self._spread(rows.select(
                 "account_id",
                 "event_time",
                 F.col("event_type_id").cast("bigint"),
                 "product_id",
                 "additional_data",
                 _event_month(F.col("event_time")).alias("event_month"),
-            )
-            .repartitionByRange("event_month", "account_id", "event_time")
+            ), n_rows, "event_month", "account_id", "event_time")
             .write.mode(mode)
             .partitionBy("event_month")
             .parquet(self.path("event"))
         )
 
-    def _write_metrics(self, rows: DataFrame, mode: str, dynamic: bool = False) -> None:
+    def _write_metrics(self, rows: DataFrame, mode: str, dynamic: bool = False, n_rows: int | None = None) -> None:
         writer = (
-            rows.select(
+            self._spread(rows.select(
                 "account_id",
                 "metric_time",
                 F.col("metric_name_id").cast("bigint"),
                 F.col("metric_value").cast("double"),
                 F.to_date("metric_time").alias("metric_date"),
-            )
-            .repartitionByRange("metric_date", "metric_name_id", "account_id")
+            ), n_rows, "metric_date", "metric_name_id", "account_id")
             .write.mode(mode)
             .partitionBy("metric_date")
         )
@@ -276,11 +278,11 @@ class ChurnStore:
     def append_metric_names(self, rows: DataFrame) -> None:
         rows.select("metric_name_id", "metric_name").write.mode("append").parquet(self.path("metric_name"))
 
-    def append_events(self, rows: DataFrame) -> None:
-        self._write_events(rows, "append")
+    def append_events(self, rows: DataFrame, n_rows: int | None = None) -> None:
+        self._write_events(rows, "append", n_rows=n_rows)
 
-    def append_metrics(self, rows: DataFrame) -> None:
-        self._write_metrics(rows, "append")
+    def append_metrics(self, rows: DataFrame, n_rows: int | None = None) -> None:
+        self._write_metrics(rows, "append", n_rows=n_rows)
 
     def append_replaced(self, slices: DataFrame) -> None:
         """Hide the base rows of these (metric id, time) slices from now on."""
