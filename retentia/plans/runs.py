@@ -12,8 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import defaults
-from ..sources.csv import read_dataset_csv, write_csv
-from ..sources.tables import TableFolder
+from ..operators.dataset import dataset_stats as profile_dataset
+from ..operators.ingest import quarantine_invalid_actions as invalid_actions
+from ..sources.csv import read_dataset_csv, read_report_csv, write_csv
+from ..sources.tables import TableFolder, name_metrics
+from ..streaming.changelog import read_changelog
+from ..streaming.counts import daily_counts_stream, start_to_changelog, weekly_counts_stream
+from ..streaming.ingest import start_stream_ingest
+from ..streaming.sources import delivery_stream
 from . import jobs
 from .reports import END, START
 from .store import ChurnStore
@@ -37,20 +43,15 @@ def register_action_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_invalid_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the delivery's rows that cannot be loaded to a quarantine table; returns it."""
-    from ..operators.ingest import quarantine_invalid_actions as quarantined
-
     path = f"{fresh_folder(spark, 'quarantine')}/quarantine"
-    quarantined(TableFolder(spark, tables_dir).raw_actions).write.parquet(path)
+    invalid_actions(TableFolder(spark, tables_dir).raw_actions).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def dataset_stats(spark: SparkSession, tables_dir: str, name: str = "churn_snapshot") -> DataFrame:
     """Profile the saved dataset and write the statistics as headed CSV named after it."""
-    from ..operators.dataset import dataset_stats as profile
-    from ..sources.csv import read_report_csv
-
     path = f"{fresh_folder(spark, 'profile')}/{name}_summarystats"
-    write_csv(profile(TableFolder(spark, tables_dir).churn_snapshot), path, single_file=True)
+    write_csv(profile_dataset(TableFolder(spark, tables_dir).churn_snapshot), path, single_file=True)
     types = {c: "double" for c in ("nonzero", "mean", "std", "skew", "min", "1pct", "25pct", "50pct", "75pct", "99pct", "max")}
     types["count"] = "bigint"
     return read_report_csv(spark, path, types)
@@ -122,8 +123,6 @@ def metric_qa_job(spark: SparkSession, tables_dir: str, start=START, end=END, me
                   coverage_only=False) -> DataFrame:
     """Metric coverage and the weekly trend of one metric; returns the coverage report."""
     t = TableFolder(spark, tables_dir)
-    from ..sources.tables import name_metrics
-
     out = fresh_folder(spark, "metric-qa")
     result = jobs.metric_qa(spark, name_metrics(t.metric_values, t.metric_names), t.action_log, start, end, out,
                             metric_name=metric_name, coverage_only=coverage_only)
@@ -173,10 +172,6 @@ STREAM_TYPES = ("login", "view_item", "search")
 
 def stream_events_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``raw_actions`` into daily distinct-event counts; returns the final counts."""
-    from ..streaming.changelog import read_changelog
-    from ..streaming.counts import daily_counts_stream, start_to_changelog
-    from ..streaming.sources import delivery_stream
-
     root = fresh_folder(spark, "stream-daily")
     stream = delivery_stream(spark, tables_dir, "raw_actions.parquet")
     query = start_to_changelog(daily_counts_stream(stream), f"{root}/counts", f"{root}/checkpoint")
@@ -187,10 +182,6 @@ def stream_events_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_weekly_count_metrics(spark: SparkSession, tables_dir: str, event_types=STREAM_TYPES,
                                 start=START, end=END) -> DataFrame:
     """Stream ``raw_actions`` into weekly 28-day counts of fixed types; returns the final metrics."""
-    from ..streaming.changelog import read_changelog
-    from ..streaming.counts import start_to_changelog, weekly_counts_stream
-    from ..streaming.sources import delivery_stream
-
     root = fresh_folder(spark, "stream-weekly")
     stream = delivery_stream(spark, tables_dir, "raw_actions.parquet")
     query = start_to_changelog(weekly_counts_stream(stream, list(event_types), start, end),
@@ -203,9 +194,6 @@ def stream_weekly_count_metrics(spark: SparkSession, tables_dir: str, event_type
 
 def stream_ingest_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``raw_actions`` into a store holding the stored tables; returns its events."""
-    from ..streaming.ingest import start_stream_ingest
-    from ..streaming.sources import delivery_stream
-
     store, _ = open_store(spark, tables_dir, "stream-ingest")
     stream = delivery_stream(spark, tables_dir, "raw_actions.parquet")
     query = start_stream_ingest(stream, store, f"{store.root}/_checkpoint")
