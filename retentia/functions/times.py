@@ -16,13 +16,26 @@ ISO_LOCAL_TIME_PATTERN = (
 )
 
 
-def parse_iso_local(text: Column) -> Column:
+# An accepted extra format: US month/day/year with hours and minutes, rewritten to ISO.
+US_MONTH_DAY_YEAR = (r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})$", "$3-$1-$2 $4")
+
+
+def parse_iso_local(text: Column, extra_formats: tuple[tuple[str, str], ...] = ()) -> Column:
     """Parse text as an ISO local time; anything else, impossible dates included, gives null.
 
     ``try_cast`` alone is lenient (it accepts one-digit months, zone suffixes and
-    surrounding blanks), so the shape is checked first.
+    surrounding blanks), so the shape is checked first. ``extra_formats`` lists
+    ``(pattern, replacement)`` pairs that rewrite other layouts to ISO text first (for example
+    :data:`US_MONTH_DAY_YEAR`); the rewrite is plain text work, so no time zone is involved.
     """
-    return F.when(text.rlike(ISO_LOCAL_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+    parsed = F.when(text.rlike(ISO_LOCAL_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+    for pattern, replacement in extra_formats:
+        iso = F.regexp_replace(text, pattern, replacement)
+        parsed = F.coalesce(
+            parsed,
+            F.when(text.rlike(pattern) & iso.rlike(ISO_LOCAL_TIME_PATTERN), iso.try_cast("timestamp_ntz")),
+        )
+    return parsed
 
 
 def as_date(value: str | dt.date) -> dt.date:

@@ -35,10 +35,13 @@ def _optional(df: DataFrame, name: str):
     return F.col(name) if name in df.columns else F.lit(None).cast("string")
 
 
-def with_validity(raw: DataFrame) -> DataFrame:
-    """Raw rows with the parsed time and the reason a row cannot be loaded (null if valid)."""
+def with_validity(raw: DataFrame, extra_formats=()) -> DataFrame:
+    """Raw rows with the parsed time and the reason a row cannot be loaded (null if valid).
+
+    Times are ISO local times; ``extra_formats`` (see ``parse_iso_local``) accepts more.
+    """
     require_columns(raw)
-    parsed = parse_iso_local(F.col("event_time").cast("string"))
+    parsed = parse_iso_local(F.col("event_time").cast("string"), tuple(extra_formats))
     reason = (
         F.when(~is_filled(F.col("account_id")), F.lit("missing_account"))
         .when(~is_filled(F.col("event_type")), F.lit("missing_type"))
@@ -57,13 +60,13 @@ def with_validity(raw: DataFrame) -> DataFrame:
     )
 
 
-def normalize_actions(raw: DataFrame) -> DataFrame:
+def normalize_actions(raw: DataFrame, extra_formats=()) -> DataFrame:
     """Typed event rows of the valid delivered rows; repeats are kept.
 
     Ids and type names stay verbatim. ``product_id`` is null when empty or ``nan`` and
     ``additional_data`` when empty.
     """
-    v = with_validity(raw)
+    v = with_validity(raw, extra_formats)
     return v.where(F.col("reason").isNull()).select(
         "source_file",
         "line_no",
@@ -75,9 +78,9 @@ def normalize_actions(raw: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_invalid_actions(raw: DataFrame) -> DataFrame:
+def quarantine_invalid_actions(raw: DataFrame, extra_formats=()) -> DataFrame:
     """Delivered rows that cannot be loaded, with the first failed check as ``reason``."""
-    v = with_validity(raw)
+    v = with_validity(raw, extra_formats)
     return v.where(F.col("reason").isNotNull()).select(
         "source_file",
         "line_no",

@@ -160,3 +160,19 @@ def test_flags_and_nulls_in_a_saved_dataset(spark, tmp_path):
     shape = dataset.dataset_shape(ds).first()
     assert (shape.n_customers, shape.n_columns) == (3, 2)
     assert ds.where(F.col("is_churn").isNull()).count() == 1
+
+
+def test_extra_time_formats_are_opt_in(spark):
+    from retentia.functions.times import US_MONTH_DAY_YEAR
+
+    raw = raw_rows(spark, [
+        ("a", "01/02/2024 10:30", "login", None, None),
+        ("a", "02/30/2024 10:30", "login", None, None),
+        ("a", "2024-01-02 10:30", "login", None, None),
+    ])
+    assert [r.line_no for r in ingest.normalize_actions(raw).collect()] == [4]
+    typed = ingest.normalize_actions(raw, extra_formats=[US_MONTH_DAY_YEAR]).orderBy("line_no").collect()
+    assert [(r.line_no, r.event_time) for r in typed] == [
+        (2, dt.datetime(2024, 1, 2, 10, 30)),
+        (4, dt.datetime(2024, 1, 2, 10, 30)),
+    ]
