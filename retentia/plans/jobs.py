@@ -53,12 +53,13 @@ def _max_id(df: DataFrame, col: str) -> int:
 def register_event_types(store: ChurnStore, raw: DataFrame) -> list[str]:
     """Store every new non-empty type name of a delivery, invalid rows included.
 
-    New ids follow the largest id in the dictionary and in the event log (so an id already
-    used by an unregistered event is never reused), in binary name order.
+    New ids follow the largest id in the dictionary and the largest id the event log held when
+    the store was created (so an id already used by an unregistered event is never reused), in
+    binary name order.
     """
     current = store.event_types()
     added = new_names(raw, "event_type", current, "event_type_name")
-    floor = max(_max_id(current, "event_type_id"), _max_id(store.events(), "event_type_id"))
+    floor = max(_max_id(current, "event_type_id"), store.id_floor("event_type_id"))
     numbered = added.select(
         (F.lit(floor) + F.row_number().over(Window.orderBy("_name"))).cast("bigint").alias("event_type_id"),
         F.col("_name").alias("event_type_name"),
@@ -204,8 +205,8 @@ def common_types_by_rate(store_events: DataFrame, store_types: DataFrame, start,
 def register_metric_names(store: ChurnStore, common: DataFrame) -> DataFrame:
     """Store ids for the ``count_<type>`` names of the common types not registered yet.
 
-    New ids follow the largest id in the dictionary and in the stored metrics, in descending
-    order of the type's rate, ties by name. Returns the dictionary after registration with
+    New ids follow the largest id in the dictionary and in the metrics the store was created
+    with, in descending order of the type's rate, ties by name. Returns the dictionary after registration with
     ``is_new``.
     """
     current = store.metric_names()
@@ -213,7 +214,7 @@ def register_metric_names(store: ChurnStore, common: DataFrame) -> DataFrame:
         count_metric_name(F.col("event_type_name")).alias("_name"), F.col("events_per_account_per_month").alias("_rate")
     )
     added = wanted.join(current.select(F.col("metric_name").alias("_name")), "_name", "left_anti")
-    floor = max(_max_id(current, "metric_name_id"), _max_id(store.metrics(), "metric_name_id"))
+    floor = max(_max_id(current, "metric_name_id"), store.id_floor("metric_name_id"))
     w = Window.orderBy(F.desc("_rate"), F.asc("_name"))
     numbered = added.select(
         (F.lit(floor) + F.row_number().over(w)).cast("bigint").alias("metric_name_id"),

@@ -3,7 +3,9 @@
 ``event_type`` and ``metric_name`` are the dictionaries, ``event`` the event log (partitioned
 by month of the event) and ``metric`` the weekly metrics (partitioned by measurement day).
 ``loads`` records each committed delivery file and ``quarantine`` the delivered rows that could
-not be loaded.
+not be loaded. ``_floors`` records, once at creation, the largest type and metric ids used by
+the initial events and metrics, so that new ids never reuse an unregistered one without
+scanning the whole log on every load.
 
 A store may sit on a *base*: a folder of existing Parquet tables (``action_types``,
 ``action_log``, ``metric_names``, ``metric_values``) that it reads in place and never writes.
@@ -42,6 +44,7 @@ LOADS_SCHEMA = T.StructType(
         T.StructField("n_added", T.LongType()),
     ]
 )
+FLOORS_SCHEMA = "kind string, value bigint"
 REPLACED_SCHEMA = T.StructType(
     [T.StructField("metric_name_id", T.LongType()), T.StructField("metric_time", T.TimestampNTZType())]
 )
@@ -131,6 +134,7 @@ class ChurnStore:
             metric_values if metric_values is not None else spark.createDataFrame([], schemas.METRIC_VALUES),
             "errorifexists",
         )
+        store._record_floors(store.events(), store.metrics())
         return store
 
     @classmethod
@@ -154,8 +158,27 @@ class ChurnStore:
         spark.createDataFrame([(store.base,)], "value string").coalesce(1).write.mode("errorifexists").text(
             store.path("_base")
         )
+        store._record_floors(store._base_table("action_log"), store._base_table("metric_values"))
         return store
 
+    def _record_floors(self, events: DataFrame, metrics: DataFrame) -> None:
+        """Write the largest type id of ``events`` and metric id of ``metrics`` (one scan each)."""
+        e = events.agg(F.max("event_type_id")).first()[0]
+        m = metrics.agg(F.max("metric_name_id")).first()[0]
+        rows = [("event_type_id", int(e or 0)), ("metric_name_id", int(m or 0))]
+        self.spark.createDataFrame(rows, FLOORS_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+            self.path("_floors")
+        )
+
+    def id_floor(self, kind: str) -> int:
+        """The largest ``event_type_id`` or ``metric_name_id`` used by rows present at creation.
+
+        Rows added later always carry registered ids, so the dictionary's own largest id covers
+        them.
+        """
+        rows = self._read("_floors", FLOORS_SCHEMA).where(F.col("kind") == F.lit(kind)).collect()
+        return max([int(r.value) for r in rows] + [0])
+
     # Reads -------------------------------------------------------------------------
 
     def event_types(self) -> DataFrame:

@@ -123,3 +123,29 @@ def test_slice_replacement_as_a_frame_matches_the_refresh(spark, tables):
     names = ["count_" + r[0] for r in common.select("event_type_name").collect()]
     refreshed = replace_covered(stored, run, names, "2020-01-01", "2023-12-31", 7)
     assert_same(refreshed, duck(tables_dir), reference.load_all()["refresh_stale_metrics"])
+
+
+@pytest.mark.parametrize("kind", ["copied", "on_base"])
+def test_new_ids_skip_ids_used_by_unregistered_rows(spark, tmp_path, kind):
+    # Made-up tables: an event and a metric carry ids missing from their dictionaries.
+    tables = {
+        "action_types": spark.createDataFrame([(5, "login")], schemas.ACTION_TYPES),
+        "action_log": spark.createDataFrame([("a", dt.datetime(2024, 1, 2, 9), 7, None, None)], schemas.ACTION_LOG),
+        "metric_names": spark.createDataFrame([(1, "count_x")], schemas.METRIC_NAMES),
+        "metric_values": spark.createDataFrame([("a", dt.datetime(2024, 1, 8), 4, 1.0)], schemas.METRIC_VALUES),
+    }
+    if kind == "on_base":
+        for name, df in tables.items():
+            df.write.parquet(str(tmp_path / "base" / f"{name}.parquet"))
+        store = ChurnStore.on_base(spark, str(tmp_path / "store"), str(tmp_path / "base"))
+    else:
+        store = ChurnStore.create(spark, str(tmp_path / "store"), *tables.values())
+    raw = spark.createDataFrame([("f.csv", 2, "b", "2024-01-03 10:00:00", "view", None, None)], schemas.RAW_ACTIONS)
+    jobs.ingest_events(store, raw)
+    ids = {r.event_type_name: r.event_type_id for r in store.event_types().collect()}
+    assert ids == {"login": 5, "view": 8}
+    names = {r.event_type_name for r in store.named_events().collect()}
+    assert names == {None, "view"}
+    jobs.build_metrics(store, "2024-01-01", "2024-01-29", threshold=0.0)
+    metric_ids = {r.metric_name: r.metric_name_id for r in store.metric_names().collect()}
+    assert metric_ids["count_x"] == 1 and min(v for k, v in metric_ids.items() if k != "count_x") == 5
