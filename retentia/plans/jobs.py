@@ -86,14 +86,21 @@ def ingest_events(store: ChurnStore, raw: DataFrame) -> LoadReport:
     )
     store.append_quarantine(quarantined)
     typed = normalize_actions(raw)
+    # One pass gives the row count, the time range and the months the delivery touches (a
+    # calendar-sized list); only those months of the stored log are read for the anti join.
     shape = typed.agg(
-        F.count(F.lit(1)).alias("n"), F.min("event_time").cast("string"), F.max("event_time").cast("string")
+        F.count(F.lit(1)).alias("n"),
+        F.min("event_time").cast("string"),
+        F.max("event_time").cast("string"),
+        F.collect_set(F.date_format("event_time", "yyyy-MM")),
     ).first()
     winners = dedupe_actions(typed)
     if shape[1] is None:
         stored = store.named_events(keep_unknown=False).where(F.lit(False))
     else:
-        stored = store.events_between(shape[1], shape[2]).join(small_side(store.event_types()), "event_type_id")
+        stored = store.events_in_months(sorted(shape[3]), shape[1], shape[2]).join(
+            small_side(store.event_types()), "event_type_id"
+        )
     added = added_events(winners, stored, restrict=False)
     with_ids = added.join(small_side(store.event_types()), "event_type_name").select(
         "account_id", "event_time", "event_type_id", "product_id", "additional_data"

@@ -199,6 +199,17 @@ class ChurnStore:
         base = self._base_table("action_log")
         return own if base is None else base.where(in_range).unionByName(own)
 
+    def events_in_months(self, months: list[str], lo: str, hi: str) -> DataFrame:
+        """Events of the given ``yyyy-MM`` months within ``[lo, hi]``; other own months are pruned."""
+        t = F.col("event_time")
+        in_range = (t >= F.lit(lo).cast("timestamp_ntz")) & (t <= F.lit(hi).cast("timestamp_ntz"))
+        wanted = [F.lit(m) for m in months]
+        own = self._read("event", EVENT_SCHEMA).where(F.col("event_month").isin(wanted) & in_range).drop("event_month")
+        base = self._base_table("action_log")
+        if base is None:
+            return own
+        return base.where(in_range & _event_month(t).isin(wanted)).unionByName(own)
+
     def replaced_slices(self) -> DataFrame:
         return self._read("replaced", REPLACED_SCHEMA).distinct()
 
