@@ -190,15 +190,6 @@ class ChurnStore:
     def events(self) -> DataFrame:
         return self._with_base("action_log", self._read("event", EVENT_SCHEMA).drop("event_month"))
 
-    def events_between(self, lo: str, hi: str) -> DataFrame:
-        """Events with ``lo <= event_time <= hi`` (text times); own months outside are pruned."""
-        t = F.col("event_time")
-        in_range = (t >= F.lit(lo).cast("timestamp_ntz")) & (t <= F.lit(hi).cast("timestamp_ntz"))
-        months = F.col("event_month").between(F.lit(lo[:7]), F.lit(hi[:7]))
-        own = self._read("event", EVENT_SCHEMA).where(months & in_range).drop("event_month")
-        base = self._base_table("action_log")
-        return own if base is None else base.where(in_range).unionByName(own)
-
     def events_in_months(self, months: list[str], lo: str, hi: str) -> DataFrame:
         """Events of the given ``yyyy-MM`` months within ``[lo, hi]``; other own months are pruned."""
         t = F.col("event_time")
