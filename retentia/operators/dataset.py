@@ -73,13 +73,17 @@ def _check_dataset_names(names: list[str]) -> None:
             raise ValueError(f"metric names differ only in case: {other!r} and {n!r}")
 
 
-def current_dataset(latest_long: DataFrame, latest: str) -> DataFrame:
+def current_dataset(latest_long: DataFrame, latest: str, materialize: bool = True) -> DataFrame:
     """Pivot long metric rows to one row per account, one double column per metric name.
 
     Columns follow ascending binary name order; a missing cell is 0. The names (bounded by
     the metric dictionary) are collected first, so the pivot is a single aggregation keyed by
-    account with one conditional average per metric.
+    account with one conditional average per metric. With ``materialize`` (and a checkpoint
+    folder configured) the long rows are checkpointed first, so the metric scan and the
+    active-account join behind them run once for both steps.
     """
+    if materialize and latest_long.sparkSession.sparkContext.getCheckpointDir():
+        latest_long = latest_long.checkpoint(eager=True)
     names = sorted(
         r[0] for r in latest_long.select("metric_name").distinct().collect() if r[0] is not None
     )
