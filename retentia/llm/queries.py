@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentia.llm import jaccard, language, mixing, pieces, secrets, sharding
+from retentia.llm import dialogue, jaccard, language, mixing, neighbours, pieces, secrets, sharding
 
 
 def _read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -77,3 +77,13 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
     return jaccard.near_duplicates(_read(spark, tables_dir, "documents")).select(
         "doc_id", "n_shingles", "component_id", "class"
     )
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding, among all others."""
+    return neighbours.search(_read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def dialogue_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation from each speaker's point of view."""
+    return dialogue.rotate_perspectives(_read(spark, tables_dir, "conversations"))
