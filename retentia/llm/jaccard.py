@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from retentia.llm.components import components
 from retentia.llm.staging import stage
-from retentia.llm.words import mix, words_of_texts
+from retentia.llm.words import mix, slices, words_of_texts
 
 #: Words in an n-gram.
 WORDS = 5
@@ -65,7 +65,7 @@ def ngram_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     """The class of every document's n-gram set: ``doc_id``, ``n_shingles``, ``class`` (null if empty)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1):
             sets = ngram_sets(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [
@@ -136,7 +136,7 @@ def shared_ngrams(docs: DataFrame, n_ngrams: int, text: str = "text") -> DataFra
     parts = max(int(conf.get("spark.sql.shuffle.partitions")), -(-n_ngrams // TASK_NGRAMS))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 0):
             sets = {_class(s): s for s in ngram_sets(batch.column(0).to_pylist()) if len(s)}
             if sets:
                 sizes = np.array([len(s) for s in sets.values()])

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentia.llm import dialogue, jaccard, language, mixing, neighbours, pieces, secrets, sharding
+from retentia.llm import (
+    dialogue,
+    fingerprints,
+    jaccard,
+    katz,
+    language,
+    mixing,
+    neighbours,
+    pieces,
+    secrets,
+    sharding,
+)
 
 
 def _read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -87,3 +98,15 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dialogue_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation from each speaker's point of view."""
     return dialogue.rotate_perspectives(_read(spark, tables_dir, "conversations"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and of an edited version, with their likeness."""
+    return fingerprints.fingerprint_edits(_read(spark, tables_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of nine tenths of them."""
+    held_out = _fold(10) == 0
+    scores = katz.score_texts(_read(spark, tables_dir, "documents"), ~held_out)
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), *scores.columns[2:])

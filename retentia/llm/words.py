@@ -8,7 +8,11 @@ one with a chance of about 2**-64 a pair.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -78,3 +82,18 @@ def words_of_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     if group:
         flush()
     return np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), np.concatenate([[0], np.cumsum(counts)])
+
+
+def slices(batches: Iterator[pa.RecordBatch], text: int, most: int = 2 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most`` bytes of text, so that memory has a bound.
+
+    ``text`` is the number of the text column. One long text may exceed the bound alone.
+    """
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < batch.num_rows:
+            held = size[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(size, held + most, "right")))
+            yield batch.slice(start, end - start)
+            start = end
