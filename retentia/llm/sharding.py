@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentia.llm.staging import running_total, stage
@@ -55,9 +55,9 @@ def shard_records(records: DataFrame, key: str, text: str, weights: Sequence[flo
     )
     numbered = running_total(placed, ["shard", "_at", key, "text_crc32", "size"], "_one", "shard-slots")
     # One row for each shard.
-    first = placed.groupBy("shard").agg(F.count("*").alias("_n"))
-    starts = first.alias("a").join(F.broadcast(first.alias("b")), F.col("b.shard") < F.col("a.shard"), "left")
-    starts = starts.groupBy("a.shard").agg(F.coalesce(F.sum("b._n"), F.lit(0)).alias("_start"))
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy("shard").agg(F.count("*").alias("_n"))
+    starts = counts.select("shard", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
     return numbered.join(F.broadcast(starts), "shard").select(
         key, "size", "text_crc32", "shard", (F.col("before") - F.col("_start")).alias("slot"), "grown_shard"
     )
