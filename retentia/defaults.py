@@ -21,5 +21,3 @@ COUNT_METRIC_PREFIX = "count_"
 # Quantiles reported by the dataset profile, with their column names.
 PROFILE_QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 PROFILE_QUANTILE_COLUMNS = ("1pct", "25pct", "50pct", "75pct", "99pct")
-# Largest dictionary (event types, metric names) that is broadcast to every task.
-MAX_BROADCAST_ROWS = 1_000_000

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 # validity (month lengths, leap years) is checked by the cast.
 ISO_LOCAL_TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,6})?)?)?$"
+    r"([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,6})?)?)?\z"
 )
 
 
 # An accepted extra format: US month/day/year with hours and minutes, rewritten to ISO.
-US_MONTH_DAY_YEAR = (r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})$", "$3-$1-$2 $4")
+US_MONTH_DAY_YEAR = (r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})\z", "$3-$1-$2 $4")
 
 
 def parse_iso_local(text: Column, extra_formats: tuple[tuple[str, str], ...] = ()) -> Column:

@@ -22,8 +22,6 @@ PROFILE_COLUMNS = (
     *defaults.PROFILE_QUANTILE_COLUMNS,
     "max",
 )
-# Largest number of metric columns a dataset may get; each is one conditional aggregate.
-MAX_DATASET_COLUMNS = 10_000
 
 
 def latest_metric_time(metric_values: DataFrame) -> str:
@@ -61,8 +59,6 @@ def latest_metrics(metric_values: DataFrame, metric_names: DataFrame, active: Da
 def _check_dataset_names(names: list[str]) -> None:
     if not names:
         raise ValueError("no metric rows of active accounts at the latest metric time")
-    if len(names) > MAX_DATASET_COLUMNS:
-        raise ValueError(f"{len(names)} metric columns exceed the limit of {MAX_DATASET_COLUMNS}")
     clash = sorted(set(names) & set(DATASET_KEY_COLUMNS))
     if clash:
         raise ValueError(f"metric names clash with key columns: {clash}")

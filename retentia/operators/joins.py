@@ -1,44 +1,10 @@
-"""Join helpers: size-checked broadcast and dictionary lookups."""
+"""Dictionary lookups whose result becomes a filter of the fact table's scan."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .. import defaults
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's own size estimate of a frame's plan (no job is run); -1 when unavailable."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return -1
-
-
-def broadcast_threshold(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        return int(str(value).lower().rstrip("b"))
-    except ValueError:
-        return 10 * 1024 * 1024
-
-
-def small_side(df: DataFrame, max_rows: int = defaults.MAX_BROADCAST_ROWS) -> DataFrame:
-    """Let a frame be broadcast only behind a size check, with a shuffle join beyond it.
-
-    When Spark's plan estimate is within its broadcast threshold, Spark broadcasts the frame
-    on its own size check and the frame is returned as is. Otherwise at most
-    ``max_rows + 1`` rows are counted: a frame within ``max_rows`` is marked for broadcast, a
-    larger one is returned unmarked so Spark plans a shuffle join (adaptive execution may
-    still broadcast it at run time from the measured size).
-    """
-    est = estimated_bytes(df)
-    if 0 <= est <= broadcast_threshold(df):
-        return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def ids_for_name(dictionary: DataFrame, id_col: str, name_col: str, name: str) -> list[int]:
     """Ids registered under one exact name; an empty list when the name is unknown.

@@ -136,7 +136,7 @@ def metric_coverage(
     if approximate is None:
         covered = F.count_distinct("account_id")
     else:
-        covered = F.approx_count_distinct("account_id", max(approximate / 4.0, 0.005))
+        covered = F.approx_count_distinct("account_id", approximate / 4.0)
     agg = rows.groupBy("metric_name").agg(
         covered.cast("bigint").alias("count_with_metric"),
         F.avg("metric_value").alias("avg_value"),

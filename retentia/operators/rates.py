@@ -33,7 +33,7 @@ def approx_account_count(action_log: DataFrame, start, end, relative_error: floa
     estimate stays within ``relative_error`` of the exact count with high probability. Its
     memory is fixed, whatever the number of accounts.
     """
-    rsd = max(relative_error / 4.0, 0.005)
+    rsd = relative_error / 4.0
     return in_period(action_log, "event_time", start, end).agg(
         F.approx_count_distinct("account_id", rsd).cast("bigint").alias("n_account_approx")
     )

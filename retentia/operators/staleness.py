@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from .. import defaults
 from ..functions.text import count_metric_name
 from ..functions.times import grid_time, is_grid_time, trailing_window_grid_range
-from .joins import small_side
 from .metrics import window_counts
 
 
@@ -39,7 +38,7 @@ def stale_metric_audit(
     pairs by a join with that small set, and a full outer join on the metric key labels each
     row ``same``, ``changed``, ``missing`` or ``extra``.
     """
-    audited_metrics = small_side(count_metric_dictionary(metric_names, action_types))
+    audited_metrics = count_metric_dictionary(metric_names, action_types)
     stored = (
         metric_values.where(is_grid_time(F.col("metric_time"), start, end, step_days))
         .join(audited_metrics.select("metric_name_id", "metric_name"), "metric_name_id")
@@ -47,7 +46,7 @@ def stale_metric_audit(
             "account_id", "metric_time", "metric_name", F.col("metric_value").cast("double").alias("stored_value")
         )
     )
-    pairs = small_side(stored.select("metric_name", "metric_time").distinct())
+    pairs = stored.select("metric_name", "metric_time").distinct()
     events = action_log.select("account_id", "event_time", "event_type_id").join(
         audited_metrics.select("event_type_id", "metric_name"), "event_type_id"
     )

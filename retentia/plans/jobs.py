@@ -25,9 +25,9 @@ from ..operators.ingest import (
     require_columns,
     with_validity,
 )
-from ..operators.joins import ids_for_name, small_side
+from ..operators.joins import ids_for_name
 from ..operators.loads import added_events
-from ..sources.csv import read_dataset_csv, write_csv
+from ..sources.csv import read_dataset_csv, read_report_csv, write_csv
 from .store import ChurnStore
 
 
@@ -99,16 +99,16 @@ def ingest_events(store: ChurnStore, raw: DataFrame) -> LoadReport:
         stored = store.named_events(keep_unknown=False).where(F.lit(False))
     else:
         stored = store.events_in_months(sorted(shape[3]), shape[1], shape[2]).join(
-            small_side(store.event_types()), "event_type_id"
+            store.event_types(), "event_type_id"
         )
     added = added_events(winners, stored, restrict=False)
-    with_ids = added.join(small_side(store.event_types()), "event_type_name").select(
+    with_ids = added.join(store.event_types(), "event_type_name").select(
         "account_id", "event_time", "event_type_id", "product_id", "additional_data"
     )
     staged = store.stage(with_ids)
     n_added = staged.count()
     if n_added:
-        store.append_events(staged, n_rows=n_added)
+        store.append_events(staged)
     return LoadReport(
         n_submitted=int(shape[0]),
         n_added=n_added,
@@ -126,18 +126,22 @@ def ingest_by_file(store: ChurnStore, raw: DataFrame) -> list[tuple[str, LoadRep
     the delivery, not its rows.
     """
     require_columns(raw)
-    files = sorted(r[0] for r in raw.select("source_file").distinct().collect() if r[0] is not None)
+    if "source_file" not in raw.columns:
+        raw = raw.withColumn("source_file", F.lit(None).cast("string"))
+    # Rows that name no file are loaded last, as one file without a name.
+    files = sorted((r[0] for r in raw.select("source_file").distinct().collect()), key=lambda f: (f is None, f))
     done = store.committed_files()
     reports = []
     for name in files:
-        if name in done:
+        if name is not None and name in done:
             continue
-        part = raw.where(F.col("source_file") == F.lit(name))
+        part = raw.where(F.col("source_file").eqNullSafe(F.lit(name)))
         report = ingest_events(store, part)
         counts = with_validity(part).agg(
             F.count(F.lit(1)).alias("n"), F.count_if(F.col("reason").isNotNull()).alias("bad")
         ).first()
-        store.commit_file(name, counts["n"], counts["bad"], report.n_added)
+        if name is not None:
+            store.commit_file(name, counts["n"], counts["bad"], report.n_added)
         reports.append((name, report))
     return reports
 
@@ -241,8 +245,8 @@ def _run_metrics(store: ChurnStore, common: DataFrame, start, end, window_days,
     types = store.event_types().where(F.col("event_type_name").isin(names))
     ids = [r[0] for r in types.select("event_type_id").collect()]
     events = store.events().where(F.col("event_type_id").isin(ids))
-    named = metrics.count_metrics_for_types(events, small_side(types), start, end, window_days, step_days)
-    return named.join(small_side(store.metric_names()), "metric_name").select(
+    named = metrics.count_metrics_for_types(events, types, start, end, window_days, step_days)
+    return named.join(store.metric_names(), "metric_name").select(
         "account_id", "metric_time", "metric_name_id", "metric_value"
     )
 
@@ -272,7 +276,7 @@ def build_metrics(
     staged = store.stage(fresh)
     n = staged.count()
     if n:
-        store.append_metrics(staged, n_rows=n)
+        store.append_metrics(staged)
     return n
 
 
@@ -417,10 +421,7 @@ def customer_dataset(
     stats = dataset.dataset_stats(saved)
     stats_path = f"{dataset_path}_summarystats"
     write_csv(stats, stats_path, single_file=True)
-    stats_saved = spark.read.options(header="true").schema(
-        "metric_name string, count bigint, nonzero double, mean double, std double, skew double, min double, "
-        "`1pct` double, `25pct` double, `50pct` double, `75pct` double, `99pct` double, max double"
-    ).csv(stats_path)
+    stats_saved = read_report_csv(spark, stats_path, dict(stats.dtypes))
     engagement = [r.asDict() for r in dataset.engagement_summary(stats_saved).collect()]
     shape = dataset.dataset_shape(saved).first().asDict()
     print(f"dataset {dataset_path}: {shape['n_customers']} customers, {shape['n_columns']} metric columns")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import defaults
-from ..operators import daily, dataset, integrity, loads, metrics, rates, staleness
+from ..operators import churn, daily, dataset, integrity, loads, metrics, rates, staleness
 from ..operators import ingest as ing
 from ..functions.times import ntz_lit
 from ..operators.joins import ids_for_name
@@ -308,3 +308,28 @@ def stale_metric_keys_after_load(spark, tables_dir, start=START, end=END):
     t = TableFolder(spark, tables_dir)
     added = loads.events_added_by_delivery(t.raw_actions, _stored_named(t))
     return staleness.affected_metric_keys(added, start, end)
+
+
+# Churn signals -------------------------------------------------------------------------
+
+
+def churn_label(spark: SparkSession, tables_dir: str, start=START, end=END, days=90) -> DataFrame:
+    """Per account and weekly date: did the account leave, having no event in the days after?"""
+    return churn.churn_label(TableFolder(spark, tables_dir).action_log, start, end, days)
+
+
+def metric_gaps_per_account(spark: SparkSession, tables_dir: str, start=START, end=END, weeks=4) -> DataFrame:
+    """Accounts whose stored weekly metric stops for some weeks, for good or until they return."""
+    t = TableFolder(spark, tables_dir)
+    return churn.metric_gaps(t.metric_values, t.metric_names, start, end, weeks)
+
+
+def churn_rate_by_metric(spark: SparkSession, tables_dir: str, groups=10) -> DataFrame:
+    """Churn rate of customer groups from lowest to highest value of each saved metric."""
+    return churn.churn_rate_by_metric(TableFolder(spark, tables_dir).churn_snapshot, groups)
+
+
+def name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event type and metric names that are easily taken for each other."""
+    t = TableFolder(spark, tables_dir)
+    return churn.name_collisions(t.raw_actions, t.action_types, t.metric_names)

@@ -113,10 +113,7 @@ def event_qa_job(spark: SparkSession, tables_dir: str, start=START, end=END,
     t = TableFolder(spark, tables_dir)
     out = fresh_folder(spark, "event-qa")
     result = jobs.event_qa(spark, t.action_log, t.action_types, start, end, out, threshold, event_type)
-    return spark.read.options(header="true").schema(
-        "event_type_name string, n_event bigint, n_account bigint, events_per_account double, "
-        "n_months double, events_per_account_per_month double"
-    ).csv(result.reports["events_per_account_per_month"])
+    return read_report_csv(spark, result.reports["events_per_account_per_month"], dict(result.rates.dtypes))
 
 
 def metric_qa_job(spark: SparkSession, tables_dir: str, start=START, end=END, metric_name=None,
@@ -126,11 +123,7 @@ def metric_qa_job(spark: SparkSession, tables_dir: str, start=START, end=END, me
     out = fresh_folder(spark, "metric-qa")
     result = jobs.metric_qa(spark, name_metrics(t.metric_values, t.metric_names), t.action_log, start, end, out,
                             metric_name=metric_name, coverage_only=coverage_only)
-    return spark.read.options(header="true").schema(
-        "metric_name string, count_with_metric bigint, n_account bigint, pcnt_with_metric double, "
-        "avg_value double, min_value double, max_value double, earliest_metric timestamp_ntz, "
-        "last_metric timestamp_ntz"
-    ).csv(result.reports["metric_coverage"])
+    return read_report_csv(spark, result.reports["metric_coverage"], dict(result.coverage.dtypes))
 
 
 def customer_dataset_job(spark: SparkSession, tables_dir: str, dataset_path=None,
@@ -168,12 +161,14 @@ def churn_prep_end_to_end(spark: SparkSession, tables_dir: str, start=START, end
 # Streams -----------------------------------------------------------------------------
 
 STREAM_TYPES = ("login", "view_item", "search")
+# As a pattern, the path may name one file or a folder of part files; a stream takes both.
+RAW_ACTIONS = "raw_actions.parque[t]"
 
 
 def stream_events_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``raw_actions`` into daily distinct-event counts; returns the final counts."""
     root = fresh_folder(spark, "stream-daily")
-    stream = delivery_stream(spark, tables_dir, "raw_actions.parquet")
+    stream = delivery_stream(spark, f"{tables_dir}/{RAW_ACTIONS}")
     query = start_to_changelog(daily_counts_stream(stream), f"{root}/counts", f"{root}/checkpoint")
     query.awaitTermination()
     return read_changelog(spark, f"{root}/counts", ["event_type_name", "event_date"])
@@ -183,7 +178,7 @@ def stream_weekly_count_metrics(spark: SparkSession, tables_dir: str, event_type
                                 start=START, end=END) -> DataFrame:
     """Stream ``raw_actions`` into weekly 28-day counts of fixed types; returns the final metrics."""
     root = fresh_folder(spark, "stream-weekly")
-    stream = delivery_stream(spark, tables_dir, "raw_actions.parquet")
+    stream = delivery_stream(spark, f"{tables_dir}/{RAW_ACTIONS}")
     query = start_to_changelog(weekly_counts_stream(stream, list(event_types), start, end),
                                f"{root}/metrics", f"{root}/checkpoint")
     query.awaitTermination()
@@ -195,7 +190,7 @@ def stream_weekly_count_metrics(spark: SparkSession, tables_dir: str, event_type
 def stream_ingest_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``raw_actions`` into a store holding the stored tables; returns its events."""
     store, _ = open_store(spark, tables_dir, "stream-ingest")
-    stream = delivery_stream(spark, tables_dir, "raw_actions.parquet")
+    stream = delivery_stream(spark, f"{tables_dir}/{RAW_ACTIONS}")
     query = start_stream_ingest(stream, store, f"{store.root}/_checkpoint")
     query.awaitTermination()
     return store.named_events()

@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
-from ..operators.joins import small_side
 
 EVENT_SCHEMA = T.StructType(list(schemas.ACTION_LOG.fields) + [T.StructField("event_month", T.StringType())])
 METRIC_SCHEMA = T.StructType(list(schemas.METRIC_VALUES.fields) + [T.StructField("metric_date", T.DateType())])
@@ -51,8 +50,6 @@ REPLACED_SCHEMA = T.StructType(
 QUARANTINE_SCHEMA = (
     "source_file string, line_no bigint, reason string, account_id string, event_time string, event_type string"
 )
-# Rows per written file when the size of a batch is known.
-ROWS_PER_FILE = 2_000_000
 # Base tables a store can sit on, and the schema each is read with.
 BASE_TABLES = {
     "action_types": schemas.ACTION_TYPES,
@@ -210,7 +207,7 @@ class ChurnStore:
             return None
         if condition is not None:
             base = base.where(condition)
-        return base.join(small_side(self.replaced_slices()), ["metric_name_id", "metric_time"], "left_anti")
+        return base.join(self.replaced_slices(), ["metric_name_id", "metric_time"], "left_anti")
 
     def own_metrics(self) -> DataFrame:
         return self._read("metric", METRIC_SCHEMA).drop("metric_date")
@@ -227,13 +224,13 @@ class ChurnStore:
 
     def named_events(self, keep_unknown: bool = True) -> DataFrame:
         how = "left" if keep_unknown else "inner"
-        return self.events().join(small_side(self.event_types()), "event_type_id", how).select(
+        return self.events().join(self.event_types(), "event_type_id", how).select(
             *schemas.NAMED_EVENT_COLUMNS
         )
 
     def named_metrics(self, keep_unknown: bool = True) -> DataFrame:
         how = "left" if keep_unknown else "inner"
-        return self.metrics().join(small_side(self.metric_names()), "metric_name_id", how).select(
+        return self.metrics().join(self.metric_names(), "metric_name_id", how).select(
             *schemas.NAMED_METRIC_COLUMNS
         )
 
@@ -247,16 +244,11 @@ class ChurnStore:
     # Writes ------------------------------------------------------------------------
 
     @staticmethod
-    def _spread(rows: DataFrame, n_rows: int | None, *cols: str) -> DataFrame:
-        """Range-partition rows on ``cols`` before a write; a known small batch goes to one
-        task, skipping the sampling pass of range partitioning."""
-        if n_rows is not None and n_rows <= ROWS_PER_FILE:
-            return rows.coalesce(1)
-        if n_rows is not None:
-            return rows.repartitionByRange(-(-n_rows // ROWS_PER_FILE), *cols)
-        return rows.repartitionByRange(*cols)
-
-    def _write_events(self, rows: DataFrame, mode: str, n_rows: int | None = None) -> None:
+    def _spread(rows: DataFrame, partition: str) -> DataFrame:
+        """Bring the rows of each partition folder together; large partitions are split by size."""
+        return rows.hint("rebalance", partition)
+
+    def _write_events(self, rows: DataFrame, mode: str) -> None:
         (
             self._spread(rows.select(
                 "account_id",
@@ -265,13 +257,13 @@ class ChurnStore:
                 "product_id",
                 "additional_data",
                 _event_month(F.col("event_time")).alias("event_month"),
-            ), n_rows, "event_month", "account_id", "event_time")
+            ), "event_month")
             .write.mode(mode)
             .partitionBy("event_month")
             .parquet(self.path("event"))
         )
 
-    def _write_metrics(self, rows: DataFrame, mode: str, dynamic: bool = False, n_rows: int | None = None) -> None:
+    def _write_metrics(self, rows: DataFrame, mode: str, dynamic: bool = False) -> None:
         writer = (
             self._spread(rows.select(
                 "account_id",
@@ -279,7 +271,7 @@ class ChurnStore:
                 F.col("metric_name_id").cast("bigint"),
                 F.col("metric_value").cast("double"),
                 F.to_date("metric_time").alias("metric_date"),
-            ), n_rows, "metric_date", "metric_name_id", "account_id")
+            ), "metric_date")
             .write.mode(mode)
             .partitionBy("metric_date")
         )
@@ -303,11 +295,11 @@ class ChurnStore:
     def append_metric_names(self, rows: DataFrame) -> None:
         rows.select("metric_name_id", "metric_name").write.mode("append").parquet(self.path("metric_name"))
 
-    def append_events(self, rows: DataFrame, n_rows: int | None = None) -> None:
-        self._write_events(rows, "append", n_rows=n_rows)
+    def append_events(self, rows: DataFrame) -> None:
+        self._write_events(rows, "append")
 
-    def append_metrics(self, rows: DataFrame, n_rows: int | None = None) -> None:
-        self._write_metrics(rows, "append", n_rows=n_rows)
+    def append_metrics(self, rows: DataFrame) -> None:
+        self._write_metrics(rows, "append")
 
     def append_replaced(self, slices: DataFrame) -> None:
         """Hide the base rows of these (metric id, time) slices from now on."""

@@ -2,7 +2,8 @@
 
 Columns are bound by header name, never by position. Quoted fields may hold commas, doubled
 quotes and newlines, so files are read with ``multiLine`` (each file is then one split; a
-delivery of many files still reads in parallel).
+delivery of many files still reads in parallel). A large delivery without line breaks inside
+fields can be read with ``multi_line=False``, which splits its files.
 """
 
 from __future__ import annotations
@@ -35,27 +36,39 @@ _WRITE = {
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def read_action_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_action_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Delivered event rows as text, bound by header name; extra columns are ignored.
 
     Fails, naming them, when ``account_id``, ``event_time`` or ``event_type`` is missing.
     ``line_no`` is read as a whole number when present. Empty fields read as null.
+
+    Files that don't carry ``source_file`` and ``line_no`` get the file's own name and a number
+    that rises with the place of the row in its file, so the first of repeated rows is known.
     """
-    raw = spark.read.options(**_READ).csv(path)
+    raw = spark.read.options(**{**_READ, "multiLine": str(multi_line).lower()}).csv(path)
     require_columns(raw)
+    # Rows before this one in its task, plus the byte at which the task's part of the file begins:
+    # a part has fewer rows than bytes, so numbers rise from each part of a file to the next.
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    places = {"source_file": F.col("_metadata.file_name"), "line_no": F.col("_metadata.file_block_start") + row}
     cols = []
     for name in RAW_ACTION_COLUMNS:
         if name in raw.columns:
             c = F.col(quote_identifier(name))
             cols.append((c.cast("bigint") if name == "line_no" else c).alias(name))
         else:
-            cols.append(F.lit(None).cast("bigint" if name == "line_no" else "string").alias(name))
+            cols.append(places.get(name, F.lit(None).cast("string")).alias(name))
     return raw.select(*cols)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a headed CSV folder; reports go to one sorted file, large tables stay split."""
-    out = df.coalesce(1) if single_file else df
+    """Write a headed CSV folder; reports go to one sorted file, large tables stay split.
+
+    Flags are written as True and False.
+    """
+    flags = {n: F.initcap(F.col(quote_identifier(n)).cast("string")) for n, kind in df.dtypes if kind == "boolean"}
+    out = df.withColumns(flags) if flags else df
+    out = out.coalesce(1) if single_file else out
     (
         out.write.mode("overwrite")
         .options(**_WRITE)

@@ -11,7 +11,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import small_side
 
 
 class TableFolder:
@@ -44,11 +43,11 @@ class TableFolder:
 
     @cached_property
     def action_types(self) -> DataFrame:
-        return small_side(self.read("action_types"))
+        return self.read("action_types")
 
     @cached_property
     def metric_names(self) -> DataFrame:
-        return small_side(self.read("metric_names"))
+        return self.read("metric_names")
 
 
 def name_events(action_log: DataFrame, action_types: DataFrame, keep_unknown: bool = False) -> DataFrame:

@@ -1,26 +1,16 @@
-"""Broadcast only behind a size check, with a shuffle join beyond it."""
+"""Dictionaries are joined without forcing a broadcast: Spark decides by size."""
 
 from __future__ import annotations
 
-from retentia.operators.joins import estimated_bytes, small_side
+from retentia.sources.tables import TableFolder
 
 
-def hinted(df) -> bool:
-    return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
-
-
-def test_small_estimate_is_left_to_spark(spark):
-    df = spark.range(10)
-    assert 0 <= estimated_bytes(df) <= 10 * 1024 * 1024
-    assert not hinted(small_side(df))
-
-
-def test_counted_rows_decide_beyond_the_threshold(spark):
+def test_no_forced_broadcast(spark, tables):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
-        df = spark.range(10)
-        assert hinted(small_side(df, max_rows=10))
-        assert not hinted(small_side(df, max_rows=9))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        t = TableFolder(spark, tables["sf0.001"])
+        plan = t.action_log.join(t.action_types, "event_type_id")._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
