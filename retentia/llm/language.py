@@ -144,4 +144,5 @@ def identify(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
         for texts in batches:
             yield shared.value.score(texts)
 
-    return predict(text)
+    # Marked so that a filter on the result doesn't make the optimizer predict twice.
+    return predict.asNondeterministic()(text)

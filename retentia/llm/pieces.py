@@ -27,7 +27,7 @@ from sentencepiece import sentencepiece_model_pb2 as schema
 
 MARK = "▁"  # stands for a blank in normalised text
 #: Distinct words whose pieces a worker remembers.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 17
 #: Documents whose pieces are held at once.
 ROWS = 256
 
@@ -213,7 +213,7 @@ def decode(spark: SparkSession, ids: Column, model_path: str) -> Column:
         for rows in batches:
             yield pd.Series([None if r is None else codec.decode(list(map(int, r))) for r in rows], dtype=object)
 
-    return run(ids)
+    return run.asNondeterministic()(ids)
 
 
 def round_trip(spark: SparkSession, text: Column, model_path: str) -> Column:
@@ -238,4 +238,4 @@ def round_trip(spark: SparkSession, text: Column, model_path: str) -> Column:
                 rows.append((len(ids), sha(joined), sha(codec.decode(ids).encode()), sha(spans)))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", "spans_sha256"])
 
-    return run(text)
+    return run.asNondeterministic()(text)  # so that the optimizer keeps one call

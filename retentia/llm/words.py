@@ -22,7 +22,7 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _VALUE = np.arange(1, 257, dtype=np.uint64)
 _VALUE[ord("A") : ord("Z") + 1] += np.uint64(32)
 #: Bytes hashed at once; texts beyond it are cut at white space where there is any.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -42,9 +42,10 @@ _cache: dict[str, np.ndarray] = {}
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if not _cache or len(_cache["up"]) < n:
-        size = 1 << max(16, int(n).bit_length())
-        _cache["up"], _cache["down"] = _powers(_BASE, size), _powers(_INVERSE, size)
+    if n > BLOCK_BYTES + 2:  # one long text; its tables are not worth keeping
+        return _powers(_BASE, n), _powers(_INVERSE, n)
+    if not _cache:
+        _cache["up"], _cache["down"] = _powers(_BASE, BLOCK_BYTES + 2), _powers(_INVERSE, BLOCK_BYTES + 2)
     return _cache["up"], _cache["down"]
 
 
@@ -84,7 +85,7 @@ def words_of_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), np.concatenate([[0], np.cumsum(counts)])
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: int, most: int = 2 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: int, most: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most`` bytes of text, so that memory has a bound.
 
     ``text`` is the number of the text column. One long text may exceed the bound alone.
