@@ -126,7 +126,7 @@ def looks_random(string: Column) -> Column:
     """Whether a candidate string has a window as random as its class demands and is not allowed."""
     starts = F.sequence(F.lit(1), F.greatest(F.length(string), F.lit(1)), F.lit(PIECE))
     pieces = F.transform(starts, lambda s: F.substr(string, s, F.lit(PIECE + WINDOW - 1)))
-    bits = F.array_max(F.transform(pieces, highest_entropy))
+    bits = F.array_max(F.transform(pieces, lambda piece: highest_entropy(piece)))
     needed = F.coalesce(*[F.when(string.rlike(c.pattern), F.lit(c.bits)) for c in CLASSES])
     allowed = F.lit(False)
     for pattern in ALLOWED:
