@@ -1,9 +1,9 @@
 """Command line: run the pipeline's jobs against a store folder.
 
     python -m retentia init      --store S --tables T
-    python -m retentia load      --store S --delivery D [--by-file]
+    python -m retentia load      --store S --delivery D [--by-file] [--time-format us]
     python -m retentia event-qa  --store S --out O --start 2020-01-01 --end 2023-12-31 [--event-type login]
-    python -m retentia metrics   --store S --out O --start ... --end ... [--threshold 0.05] [--refresh]
+    python -m retentia metrics   --store S --out O --start ... --end ... [--threshold 0.05] [--refresh | --skip-calculation]
     python -m retentia metric-qa --store S --out O --start ... --end ... [--metric count_login] [--coverage-only]
     python -m retentia dataset   --store S --out O [--dataset saved.csv]
 
@@ -21,11 +21,15 @@ import os
 from pyspark.sql import SparkSession
 
 from . import defaults
+from .functions.times import US_MONTH_DAY_YEAR
 from .plans import jobs
 from .plans.store import ChurnStore
 from .sources.csv import read_action_csv
 
 
+TIME_FORMATS = {"us": US_MONTH_DAY_YEAR}
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName("retentia").getOrCreate()
 
@@ -44,6 +48,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--delivery", required=True)
     p.add_argument("--parquet", action="store_true")
     p.add_argument("--by-file", action="store_true")
+    p.add_argument("--time-format", action="append", default=[], choices=sorted(TIME_FORMATS),
+                   help="accept times of this form besides ISO times")
 
     for name in ("event-qa", "metrics", "metric-qa"):
         p = sub.add_parser(name)
@@ -56,7 +62,8 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--event-type")
         if name == "metrics":
             p.add_argument("--refresh", action="store_true")
-        if name == "metric-qa":
+            p.add_argument("--skip-calculation", action="store_true", help="only report on the stored metrics")
+        if name != "event-qa":
             p.add_argument("--metric")
             p.add_argument("--coverage-only", action="store_true")
 
@@ -89,11 +96,12 @@ def main(argv: list[str] | None = None) -> None:
     store = ChurnStore(spark, args.store)
     if args.command == "load":
         raw = spark.read.parquet(args.delivery) if args.parquet else read_action_csv(spark, args.delivery)
+        formats = [TIME_FORMATS[name] for name in args.time_format]
         if args.by_file:
-            for name, report in jobs.ingest_by_file(store, raw):
+            for name, report in jobs.ingest_by_file(store, raw, formats):
                 print(f"{name}: {report}")
         else:
-            print(jobs.ingest_events(store, raw))
+            print(jobs.ingest_events(store, raw, formats))
     elif args.command == "event-qa":
         result = jobs.event_qa(spark, store.events(), store.event_types(), args.start, args.end, args.out,
                                args.threshold, args.event_type)
@@ -102,8 +110,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "metrics":
         if args.refresh:
             print(f"rows recomputed: {jobs.refresh_metrics(store, args.start, args.end, args.threshold)}")
-        else:
+        elif not args.skip_calculation:
             print(f"rows added: {jobs.build_metrics(store, args.start, args.end, args.threshold)}")
+        result = jobs.metric_reports(store, args.start, args.end, args.out, args.metric, args.coverage_only)
+        for name, path in result.reports.items():
+            print(f"{name}: {path}")
     elif args.command == "metric-qa":
         result = jobs.metric_qa(spark, store.named_metrics(keep_unknown=False), store.events(), args.start, args.end,
                                 args.out, metric_name=args.metric, coverage_only=args.coverage_only)

@@ -66,8 +66,12 @@ def normalize_actions(raw: DataFrame, extra_formats=()) -> DataFrame:
     Ids and type names stay verbatim. ``product_id`` is null when empty or ``nan`` and
     ``additional_data`` when empty.
     """
-    v = with_validity(raw, extra_formats)
-    return v.where(F.col("reason").isNull()).select(
+    return valid_actions(with_validity(raw, extra_formats))
+
+
+def valid_actions(checked: DataFrame) -> DataFrame:
+    """Typed event rows among rows that ``with_validity`` has checked."""
+    return checked.where(F.col("reason").isNull()).select(
         "source_file",
         "line_no",
         "account_id",
@@ -80,8 +84,12 @@ def normalize_actions(raw: DataFrame, extra_formats=()) -> DataFrame:
 
 def quarantine_invalid_actions(raw: DataFrame, extra_formats=()) -> DataFrame:
     """Delivered rows that cannot be loaded, with the first failed check as ``reason``."""
-    v = with_validity(raw, extra_formats)
-    return v.where(F.col("reason").isNotNull()).select(
+    return invalid_actions(with_validity(raw, extra_formats))
+
+
+def invalid_actions(checked: DataFrame) -> DataFrame:
+    """Quarantine rows among rows that ``with_validity`` has checked."""
+    return checked.where(F.col("reason").isNotNull()).select(
         "source_file",
         "line_no",
         "reason",

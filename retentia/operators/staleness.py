@@ -47,7 +47,13 @@ def stale_metric_audit(
         )
     )
     pairs = stored.select("metric_name", "metric_time").distinct()
-    events = action_log.select("account_id", "event_time", "event_type_id").join(
+    # Only events that some audited window can hold are read.
+    first, last = pairs.agg(F.min("metric_time").cast("string"), F.max("metric_time").cast("string")).first()
+    time = F.col("event_time")
+    near = (time >= F.lit(first).cast("timestamp_ntz") - F.make_dt_interval(F.lit(window_days))) & (
+        time <= F.lit(last).cast("timestamp_ntz") + F.make_dt_interval(F.lit(1))
+    )
+    events = action_log.select("account_id", "event_time", "event_type_id").where(near).join(
         audited_metrics.select("event_type_id", "metric_name"), "event_type_id"
     )
     recomputed = (

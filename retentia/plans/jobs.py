@@ -19,10 +19,9 @@ from ..operators.periods import weekly_sequence
 from ..operators import daily, dataset, metrics, rates
 from ..operators.ingest import (
     dedupe_actions,
+    invalid_actions,
     new_names,
-    normalize_actions,
-    quarantine_invalid_actions,
-    require_columns,
+    valid_actions,
     with_validity,
 )
 from ..operators.joins import ids_for_name
@@ -71,21 +70,25 @@ def register_event_types(store: ChurnStore, raw: DataFrame) -> list[str]:
     return names
 
 
-def ingest_events(store: ChurnStore, raw: DataFrame) -> LoadReport:
+def ingest_events(store: ChurnStore, raw: DataFrame, time_formats=()) -> LoadReport:
     """Load delivered rows: check columns, register types, drop invalid rows, keep the first
     arrival per key and append only keys the store does not hold yet.
 
-    Idempotent: a second run, or a run restarted after a failure, adds nothing more.
+    Times are ISO local times; ``time_formats`` accepts more. The delivery is read and parsed
+    once. Idempotent: a second run, or a run restarted after a failure, adds nothing more.
     """
-    require_columns(raw)
-    new_types = register_event_types(store, raw)
+    return _load_checked(store, store.stage(with_validity(raw, time_formats)))
+
+
+def _load_checked(store: ChurnStore, checked: DataFrame) -> LoadReport:
+    new_types = register_event_types(store, checked)
     # Rows already quarantined by an earlier run of the same delivery are not added again; the
     # folder is listed when the plan is made, so appending to it in the same job is safe.
-    quarantined = quarantine_invalid_actions(raw).join(
+    quarantined = invalid_actions(checked).join(
         store.quarantine().select("source_file", "line_no").distinct(), ["source_file", "line_no"], "left_anti"
     )
     store.append_quarantine(quarantined)
-    typed = normalize_actions(raw)
+    typed = valid_actions(checked)
     # One pass gives the row count, the time range and the months the delivery touches (a
     # calendar-sized list); only those months of the stored log are read for the anti join.
     shape = typed.agg(
@@ -118,30 +121,28 @@ def ingest_events(store: ChurnStore, raw: DataFrame) -> LoadReport:
     )
 
 
-def ingest_by_file(store: ChurnStore, raw: DataFrame) -> list[tuple[str, LoadReport]]:
+def ingest_by_file(store: ChurnStore, raw: DataFrame, time_formats=()) -> list[tuple[str | None, LoadReport]]:
     """Load a delivery one file at a time in binary file-name order, committing each file.
 
     Files already committed are skipped, so a stopped run resumes at the first uncommitted
     file; re-running a committed file would add nothing anyway. The file list is metadata of
     the delivery, not its rows.
     """
-    require_columns(raw)
-    if "source_file" not in raw.columns:
-        raw = raw.withColumn("source_file", F.lit(None).cast("string"))
-    # Rows that name no file are loaded last, as one file without a name.
-    files = sorted((r[0] for r in raw.select("source_file").distinct().collect()), key=lambda f: (f is None, f))
+    # Deliveries keep the rows of a file together, so each step's filter skips the row groups of
+    # all other files.
+    checked = store.stage(with_validity(raw, time_formats))
+    files = checked.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("reason").isNotNull()).alias("bad")
+    ).collect()
     done = store.committed_files()
     reports = []
-    for name in files:
+    # Rows that name no file are loaded last, as one file without a name.
+    for name, n, bad in sorted(files, key=lambda f: (f.source_file is None, f.source_file)):
         if name is not None and name in done:
             continue
-        part = raw.where(F.col("source_file").eqNullSafe(F.lit(name)))
-        report = ingest_events(store, part)
-        counts = with_validity(part).agg(
-            F.count(F.lit(1)).alias("n"), F.count_if(F.col("reason").isNotNull()).alias("bad")
-        ).first()
+        report = _load_checked(store, checked.where(F.col("source_file").eqNullSafe(F.lit(name))))
         if name is not None:
-            store.commit_file(name, counts["n"], counts["bad"], report.n_added)
+            store.commit_file(name, n, bad, report.n_added)
         reports.append((name, report))
     return reports
 
@@ -182,6 +183,8 @@ def event_qa(
 
     rate_df = rates.events_per_account(action_log, action_types, start, end)
     save("events_per_account_per_month", rate_df.orderBy(F.desc("events_per_account_per_month"), "event_type_name"))
+    # One row for each type: the other reports start from the saved rates, not from the events.
+    rate_df = read_report_csv(spark, written["events_per_account_per_month"], dict(rate_df.dtypes))
     save("event_rate_summary", rates.event_rate_summary(rate_df, threshold))
     top = rates.most_common_events(rate_df, k)
     save("most_common_events", top.orderBy("rank"))
@@ -269,7 +272,7 @@ def build_metrics(
     register_metric_names(store, common)
     run = _run_metrics(store, common, start, end, window_days, step_days)
     fresh = run.join(
-        store.metrics().select("account_id", "metric_time", "metric_name_id"),
+        store.metrics_on_days(weekly_grid_days(start, end, step_days)).select("account_id", "metric_time", "metric_name_id"),
         ["account_id", "metric_time", "metric_name_id"],
         "left_anti",
     )
@@ -301,17 +304,17 @@ def refresh_metrics(
     run = store.stage(_run_metrics(store, common, start, end, window_days, step_days))
     run_ids = ids_for_names(store, common)
     grid_days = weekly_grid_days(start, end, step_days)
-    # Hide the covered slices of the base first: a run stopped after this point shows the
-    # store's own rows of those slices until it is run again, never two values of one key.
     slices = store.metric_names().where(F.col("metric_name_id").isin(run_ids)).select(
         "metric_name_id", F.explode(weekly_sequence(start, end, step_days)).alias("metric_time")
     )
-    store.append_replaced(slices)
     own = store.own_metrics_on_days(grid_days)
     covered = F.col("metric_name_id").isin(run_ids) & is_grid_time(F.col("metric_time"), start, end, step_days)
     content = store.stage(own.where(~covered).unionByName(run))
     days_before = {str(r[0]) for r in own.select(F.to_date("metric_time")).distinct().collect()}
     days_after = {str(r[0]) for r in content.select(F.to_date("metric_time")).distinct().collect()}
+    # All new rows are computed and staged by now. Hiding the covered slices of the base comes
+    # right before they are put in place, so no reader ever sees two values of one key.
+    store.append_replaced(slices)
     store.overwrite_metric_days(content)
     for day in sorted(days_before - days_after):
         store.clear_metric_day(day)
@@ -351,6 +354,7 @@ def metric_qa(
     path = f"{out_dir.rstrip('/')}/metric_coverage"
     write_csv(coverage.orderBy("metric_name"), path, single_file=True)
     written["metric_coverage"] = path
+    coverage = read_report_csv(spark, path, dict(coverage.dtypes))
     ranges = None
     if not coverage_only:
         if metric_name is None:
@@ -371,6 +375,18 @@ def metric_qa(
     return MetricQAResult(coverage, metric_name, written, ranges)
 
 
+def metric_reports(
+    store: ChurnStore, start, end, out_dir: str, metric_name: str | None = None, coverage_only: bool = False
+) -> MetricQAResult:
+    """Reports on a store's metrics: stored rows of each, then coverage and one weekly trend."""
+    path = f"{out_dir.rstrip('/')}/metric_row_counts"
+    named = store.named_metrics(keep_unknown=False)
+    write_csv(named.groupBy("metric_name").count().orderBy("metric_name"), path, single_file=True)
+    result = metric_qa(store.spark, named, store.events(), start, end, out_dir, metric_name, coverage_only)
+    result.reports["metric_row_counts"] = path
+    return result
+
+
 # Customer dataset --------------------------------------------------------------------
 
 

@@ -92,10 +92,7 @@ def metric_build_job(spark: SparkSession, tables_dir: str, start=START, end=END,
     if not skip_calculation:
         n = jobs.build_metrics(store, start, end, threshold)
         print(f"metric rows added: {n}")
-    counts = store.metrics().join(store.metric_names(), "metric_name_id").groupBy("metric_name").count()
-    write_csv(counts.orderBy("metric_name"), f"{out}/metric_row_counts", single_file=True)
-    jobs.metric_qa(spark, store.named_metrics(keep_unknown=False), store.events(), start, end, out,
-                   metric_name=metric_name, coverage_only=coverage_only)
+    jobs.metric_reports(store, start, end, out, metric_name, coverage_only)
     return store.named_metrics()
 
 

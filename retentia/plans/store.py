@@ -217,6 +217,14 @@ class ChurnStore:
         wanted = [F.lit(d).cast("date") for d in days]
         return self._read("metric", METRIC_SCHEMA).where(F.col("metric_date").isin(wanted)).drop("metric_date")
 
+    def metrics_on_days(self, days: list[str]) -> DataFrame:
+        """Metric rows measured on the given days; the filters reach partitions and row groups."""
+        own = self.own_metrics_on_days(days)
+        time = F.col("metric_time")
+        first, last = (F.lit(d).cast("timestamp_ntz") for d in (min(days), max(days)))
+        base = self._visible_base_metrics((time >= first) & (time < last + F.expr("interval 1 day")))
+        return own if base is None else base.unionByName(own)
+
     def metrics(self) -> DataFrame:
         base = self._visible_base_metrics()
         own = self.own_metrics()

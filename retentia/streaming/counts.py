@@ -7,7 +7,7 @@ distinct events, which suits a RocksDB state store on a cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,8 +19,10 @@ from ..schemas import EVENT_KEY
 from .changelog import changelog_writer
 
 
-def distinct_events(raw_stream: DataFrame) -> DataFrame:
-    return normalize_actions(raw_stream).select(*EVENT_KEY).dropDuplicates(list(EVENT_KEY))
+def distinct_events(raw_stream: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Valid events, each key once; ``wanted`` limits them to those it holds for."""
+    typed = normalize_actions(raw_stream).select(*EVENT_KEY)
+    return (typed if wanted is None else typed.where(wanted)).dropDuplicates(list(EVENT_KEY))
 
 
 def daily_counts_stream(raw_stream: DataFrame) -> DataFrame:
@@ -39,12 +41,13 @@ def weekly_counts_stream(
     step_days: int = defaults.METRIC_STEP_DAYS,
 ) -> DataFrame:
     """Streaming weekly trailing-window counts of distinct events of fixed types."""
-    events = distinct_events(raw_stream).where(F.col("event_type_name").isin(list(event_types)))
     lo, hi = trailing_window_grid_range(F.col("event_time"), start, end, window_days, step_days)
+    # Events that no metric counts are dropped before their keys enter the state.
+    counted = F.col("event_type_name").isin(list(event_types)) & (lo <= hi)
+    events = distinct_events(raw_stream, counted)
     assigned = (
         events.select("account_id", count_metric_name(F.col("event_type_name")).alias("metric_name"),
                       lo.alias("_lo"), hi.alias("_hi"))
-        .where(F.col("_lo") <= F.col("_hi"))
         .select("account_id", "metric_name", F.explode(F.sequence("_lo", "_hi")).alias("_k"))
     )
     return assigned.groupBy("account_id", "metric_name", "_k").agg(F.count(F.lit(1)).alias("_n")).select(

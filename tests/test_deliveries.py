@@ -7,7 +7,7 @@ import shutil
 
 import pytest
 
-from retentia.functions.times import parse_iso_local
+from retentia.functions.times import US_MONTH_DAY_YEAR, parse_iso_local
 from retentia.plans import jobs, runs
 from retentia.plans.store import ChurnStore
 from retentia.sources.csv import read_action_csv, read_report_csv, write_csv
@@ -40,6 +40,15 @@ def test_first_row_in_file_order_wins(spark, tables, delivery, tmp_path, multi_l
             assert [r["reason"] for r in store.quarantine().collect()] == ["bad_time"]
 
 
+def test_loads_accept_named_time_formats(spark, tables, tmp_path):
+    raw = spark.createDataFrame([("7", "02/01/2024 10:00", "login")], "account_id string, event_time string, event_type string")
+    store = ChurnStore.on_base(spark, str(tmp_path / "store"), tables["sf0.001"])
+    assert jobs.ingest_events(store, raw).n_added == 0
+    assert jobs.ingest_events(store, raw, [US_MONTH_DAY_YEAR]).n_added == 1
+    late = store.named_events().where("event_time >= timestamp_ntz'2024-01-01'").collect()
+    assert [r["event_time"] for r in late] == [dt.datetime(2024, 2, 1, 10)]
+
+
 @pytest.mark.parametrize("end", ["\n", "\r\n"])
 def test_times_before_a_line_break_are_invalid(spark, end):
     rows = spark.createDataFrame([("2024-01-01 10:00:00" + end,), ("2024-01-01 10:00:00",)], "t string")
