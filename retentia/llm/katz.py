@@ -3,7 +3,15 @@
 Good-Turing discounts take a little from every pair seen a few times. What a context has given
 up goes to the words never seen after it, in proportion to their own probability, and a backoff
 weight for each context makes the probabilities add up to exactly one over all known words and
-one unknown word. The pairs, words and contexts are tables; nothing is held in one place.
+one unknown word.
+
+1. Words are counted. Those that make up a good part of the corpus, of which there can't be many,
+   are known to every task from then on.
+2. Pairs are counted in parts: all pairs of a word share one, and those of a frequent word are
+   spread over all. So a part knows its words' counts, whatever the corpus repeats.
+3. What the parts saw of a context adds up to its backoff weight, which goes back to them.
+4. Every token meets its pair's count, its word's count and its context's weight in the pair's
+   part. Frequent pairs are scored where the text is read.
 """
 
 from __future__ import annotations
@@ -17,8 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retentia.llm.packets import deal, filled, groups, sums_of, unpack
 from retentia.llm.staging import stage
-from retentia.llm.words import slices, words_of_texts
+from retentia.llm.words import mix, slices, words_of_texts
 
 #: Counts up to this one are discounted.
 LOW = 5
@@ -26,95 +35,316 @@ LOW = 5
 END, START = -1, -2
 #: Added to every count in the base score.
 ADDED = 0.1
+#: Words and pairs that make up at least one in so many tokens are frequent, so there are no more than these.
+FREQUENT = 10_000
+#: Tokens that one part holds, as a mean.
+PART_TOKENS = 2_000_000
+#: Bytes of text dealt at once, and contexts sent back at once.
+DEALT_BYTES, DEALT_CONTEXTS = 1 << 24, 1 << 20
 
 
-def tokens(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Every token of every text with the one before it: the other columns, ``context`` and ``word``.
+def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The context, the word and the text's number for every token. A null text has the end alone."""
+    words, offsets = words_of_texts([(t or "").encode("utf-8", "replace") for t in texts])
+    word = np.insert(words.view(np.int64), offsets[1:], END)
+    context = np.roll(word, 1)
+    context[offsets[:-1] + np.arange(len(texts))] = START
+    return context, word, np.repeat(np.arange(len(texts)), np.diff(offsets) + 1)
 
-    A null text has the end token alone.
-    """
-    others = [c for c in docs.columns if c != text]
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, len(others)):
-            texts = [(t or "").encode("utf-8", "replace") for t in batch.column(len(others)).to_pylist()]
-            words, offsets = words_of_texts(texts)
-            row = np.repeat(np.arange(len(texts)), np.diff(offsets) + 1)
-            word = np.insert(words.view(np.int64), offsets[1:], END)
-            context = np.roll(word, 1)
-            context[offsets[:-1] + np.arange(len(texts))] = START
-            for at in range(0, len(row), 1 << 18):
-                part = slice(at, at + (1 << 18))
-                columns = [batch.column(i).take(pa.array(row[part])) for i in range(len(others))]
-                yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(context[part]), pa.array(word[part])], names=[*others, "context", "word"]
-                )
-
-    kept = docs.select(*others, F.col(text).cast("string").alias(text))
-    pair = [T.StructField("context", T.LongType()), T.StructField("word", T.LongType())]
-    return kept.mapInArrow(read, T.StructType([*kept.schema.fields[:-1], *pair]))
-
-
-def good_turing(counts: DataFrame) -> list[float]:
-    """Share that a count of 1 to LOW keeps, from how many entries of ``counts`` have each count ``n``.
+def good_turing(times: list[int]) -> np.ndarray:
+    """Share that a count keeps, for counts of 0 to LOW, from how many entries have each count from 1.
 
     Where the counts of counts don't fall as they should, as in small corpora, half a count is
     taken from each instead.
     """
-    found = {r["n"]: r["times"] for r in counts.where(F.col("n") <= LOW + 1).groupBy("n").agg(F.count("*").alias("times")).collect()}
-    half = [(n - 0.5) / n for n in range(1, LOW + 1)]
-    if any(n not in found for n in range(1, LOW + 2)):
+    n, t = np.arange(1, LOW + 1), np.array(times[: LOW + 1], float)
+    half = np.append(0, (n - 0.5) / n)
+    if not t.all():
+        return half
+    tail = (LOW + 1) * t[LOW] / t[0]
+    if tail >= 1:
         return half
-    tail = (LOW + 1) * found[LOW + 1] / found[1]
-    kept = [((n + 1) * found[n + 1] / (n * found[n]) - tail) / (1 - tail) if tail < 1 else 0.0 for n in range(1, LOW + 1)]
-    return kept if all(0 < k < 1 for k in kept) else half
+    kept = ((n + 1) * t[1:] / (n * t[:-1]) - tail) / (1 - tail)
+    return np.append(0, kept) if ((kept > 0) & (kept < 1)).all() else half
 
 
-def _discounted(n: Column, kept: list[float]) -> Column:
-    return n * F.coalesce(F.element_at(F.array(*map(F.lit, kept)), F.least(n, F.lit(LOW)).cast("int")) * F.when(n <= LOW, 1.0), F.lit(1.0))
+def discounted(n: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    return n * np.where(n <= LOW, kept[np.minimum(n, LOW)], 1.0)
+
+
+def _pair(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One number for a pair; two pairs share one with a chance of about 2**-64."""
+    return mix(mix(context.view(np.uint64)) + np.uint64(0x9E3779B97F4A7C15) * word.view(np.uint64))
 
 
 @dataclass(frozen=True)
-class KatzModel:
-    """Tables of pairs (context, word, p, n_word), words (word, n_word, p) and contexts (context, weight)."""
+class Words:
+    """What every task knows of the words: totals, discounts and the frequent ones, sorted.
+
+    ``least`` is how often a word or pair must be seen to be frequent.
+    """
 
-    pairs: DataFrame
-    words: DataFrame
-    contexts: DataFrame
+    n_seen: int
+    least: float
     n_tokens: int
     n_words: int
+    total: int
     unknown: float
+    kept: np.ndarray
+    frequent: np.ndarray
+    counts: np.ndarray
+
+    def find(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each word is frequent, and its place among those that are."""
+        at = np.minimum(np.searchsorted(self.frequent, word), max(0, len(self.frequent) - 1))
+        return (self.frequent[at] == word) if len(self.frequent) else np.zeros(len(word), bool), at
+
+    def part(self, context: np.ndarray, word: np.ndarray, parts: int) -> np.ndarray:
+        spread = np.where(self.find(word)[0], _pair(context, word), mix(word.view(np.uint64)))
+        return (spread % np.uint64(parts)).astype(np.int32)
+
+    def n(self, word: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Count of the word of each entry, from the entries' counts ``n`` in the word's part."""
+        at, first = groups(word)
+        frequent, place = self.find(word[first])
+        own = sums_of(at, n)
+        if len(self.frequent):
+            own = np.where(frequent, self.counts[place], own)
+        return own[at]
+
+    def p(self, n_word: np.ndarray) -> np.ndarray:
+        return np.where(n_word > 0, discounted(n_word, self.kept) / self.total, self.unknown)
+
+    def base(self, n_word: np.ndarray) -> np.ndarray:
+        return np.log10((n_word + ADDED) / (self.n_tokens + ADDED * (self.n_words + 1)))
+
 
+def count_words(texts: DataFrame) -> Words:
+    """Count the words of the rows' ``_text``, and those where ``_learned`` holds for the model."""
 
-def learn(texts: DataFrame, text: str = "text") -> KatzModel:
-    """Count all pairs of the texts and write the model's tables."""
-    pairs = stage(tokens(texts.select(text), text).groupBy("context", "word").agg(F.count("*").alias("n")), "pair-counts")
-    counts = stage(pairs.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    kept = good_turing(counts)
-    seen = counts.agg(F.count("*"), F.sum("n"), F.sum(_discounted(F.col("n"), kept))).first()
-    n_words, n_tokens, held = seen[0], seen[1] or 0, seen[2] or 0.0
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 0, DEALT_BYTES):
+            _, word, row = tokens(batch.column(0).to_pylist())
+            at, first = groups(word)
+            n = sums_of(at, batch.column(1).to_numpy(zero_copy_only=False)[row])
+            yield pa.RecordBatch.from_pydict({"word": word[first], "n": n, "seen": np.bincount(at)})
+
+    counted = texts.select("_text", "_learned").mapInArrow(read, "word long, n long, seen long")
+    words = stage(counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")), "words")
+    times = [F.count_if(F.col("n") == r).alias(f"n{r}") for r in range(1, LOW + 2)]
+    sums = words.agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"), F.count_if(F.col("n") > 0).alias("words"), *times).first()
+    times, n_tokens = [sums[f"n{r}"] for r in range(1, LOW + 2)], sums["n"] or 0
+    kept = good_turing(times)
+    given = sum((1 - kept[r]) * r * times[r - 1] for r in range(1, LOW + 1))
     # If no word gave anything up, the unknown word counts as one more token.
-    total = n_tokens if held < n_tokens else n_tokens + 1
-    words = stage(
-        counts.select("word", F.col("n").alias("n_word"), (_discounted(F.col("n"), kept) / total).alias("p")), "words"
-    )
-    kept = good_turing(pairs)
-    # The same holds for a context.
-    contexts = (
-        pairs.join(words, "word")
-        .groupBy("context")
-        .agg(F.sum("n").alias("n"), F.sum(_discounted(F.col("n"), kept)).alias("held"), F.sum("p").alias("lower"))
-        .withColumn("total", F.col("n") + F.when(F.col("held") < F.col("n"), 0).otherwise(1))
-        .select("context", "total", ((1 - F.col("held") / F.col("total")) / (1 - F.col("lower"))).alias("weight"))
-    )
-    contexts = stage(contexts, "contexts")
-    evaluated = (
-        pairs.join(words.select("word", "n_word"), "word")
-        .join(contexts, "context")
-        .select("context", "word", (_discounted(F.col("n"), kept) / F.col("total")).alias("p"), "n_word")
+    total, given = (n_tokens, given) if given > 0 else (n_tokens + 1, 1)
+    n_seen = sums["seen"] or 0
+    least = n_seen / FREQUENT
+    frequent = sorted(words.where(F.col("seen") >= least).select("word", "n").collect())
+    found = np.array(frequent, np.int64).reshape(-1, 2)
+    return Words(n_seen, least, n_tokens, sums["words"], total, given / total, kept, found[:, 0].copy(), found[:, 1].copy())
+
+
+LOWS = [f"n{r}" for r in range(1, LOW + 2)]
+COUNTED = {"word": np.int64, "context": np.int64, "n": np.int64, "seen": np.int64}
+SUMS = {"context": np.int64, "part": np.int64, "n": np.int64, "lower": np.float64} | dict.fromkeys(LOWS, np.int64)
+
+
+def _types(**types: pa.DataType) -> pa.Schema:
+    return pa.schema(list(types.items()))
+
+
+def _by_part(keys: np.ndarray, parts: int) -> np.ndarray:
+    return (mix(keys.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+
+
+def count_contexts(texts: DataFrame, words: Words, parts: int) -> DataFrame:
+    """Write the sums of every context: ``n`` tokens after it, ``n1`` and so on pairs of each low count,
+    the ``lower`` probability of its words, and the ``parts`` that hold its pairs.
+
+    Rows with a ``word`` are frequent pairs, with their count and their word's, ``n_word``.
+    """
+    packet = _types(part=pa.int32(), packet=pa.binary())
+    pair = _types(context=pa.int64(), word=pa.int64(), n=pa.int64(), n_word=pa.int64())
+    both = pa.schema([*packet, *pair])
+    merged = pa.schema([*pair, ("lower", pa.float64()), *((x, pa.int64()) for x in LOWS), ("parts", pa.list_(pa.int32()))])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 0, DEALT_BYTES):
+            context, word, row = tokens(batch.column(0).to_pylist())
+            at, first = groups(_pair(context, word))
+            n = sums_of(at, batch.column(1).to_numpy(zero_copy_only=False)[row])
+            context, word = context[first], word[first]
+            columns = {"word": word, "context": context, "n": n, "seen": np.bincount(at)}
+            yield filled(packet, deal(words.part(context, word, parts), columns))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, packets = 0, []
+        for batch in batches:
+            for number, held in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                part = number
+                packets.append(held)
+        if not packets:
+            return
+        word, context, n, seen = unpack(packets, COUNTED)
+        at, first = groups(_pair(context, word))
+        n, seen, word, context = sums_of(at, n), sums_of(at, seen), word[first], context[first]
+        n_word = words.n(word, n)
+        often = np.flatnonzero(seen >= words.least)
+        pairs = {"context": context[often], "word": word[often], "n": n[often], "n_word": n_word[often]}
+        yield filled(both, {"part": _by_part(context[often], parts), **pairs})
+        at, first = groups(context)
+        sums = {"context": context[first], "part": np.full(len(first), part), "n": sums_of(at, n)}
+        sums["lower"] = np.bincount(at, np.where(n > 0, words.p(n_word), 0))
+        for r, name in enumerate(LOWS, 1):
+            sums[name] = np.bincount(at[n == r], minlength=len(first))
+        yield filled(both, deal(_by_part(sums["context"], parts), sums))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packets = []
+        for batch in batches:
+            packets += batch.column("packet").drop_null().to_pylist()
+            pairs = batch.filter(batch.column("packet").is_null())
+            yield filled(merged, {name: pairs.column(name) for name in pair.names})
+        if packets:
+            context, part, n, lower, *low = unpack(packets, SUMS)
+            at, first = groups(context)
+            ends = np.append(0, np.cumsum(np.bincount(at)))
+            held = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(part[np.argsort(at, kind="stable")], pa.int32()))
+            sums = {name: sums_of(at, x) for name, x in zip(LOWS, low)}
+            yield filled(merged, {"context": context[first], "n": sums_of(at, n), "lower": np.bincount(at, lower), "parts": held} | sums)
+
+    counted = texts.select("_text", "_learned").mapInArrow(read, "part int, packet binary").repartitionById(parts, "part")
+    sums = counted.mapInArrow(count, "part int, packet binary, context long, word long, n long, n_word long")
+    lows = ", ".join(f"{x} long" for x in LOWS)
+    schema = f"context long, word long, n long, n_word long, lower double, {lows}, parts array<int>"
+    return stage(sums.repartitionById(parts, "part").mapInArrow(merge, schema), "contexts")
+
+
+def backoff_weights(sums: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The ``total`` and ``weight`` of each learned context, and the discounts of pairs."""
+    contexts = sums.where("word is null and n > 0")
+    times = contexts.agg(*(F.sum(f"n{r}") for r in range(1, LOW + 2))).first()
+    kept = good_turing([t or 0 for t in times])
+    given = sum((F.lit(float((1 - kept[r]) * r)) * F.col(f"n{r}") for r in range(1, LOW + 1)), F.lit(0.0))
+    # If no pair of a context gave anything up, the words unseen after it count as one more token.
+    total = F.col("n") + F.when(given > 0, 0).otherwise(1)
+    weight = F.when(given > 0, given).otherwise(1.0) / total / (1 - F.col("lower"))
+    return contexts.select("context", total.alias("total"), weight.alias("weight"), "parts"), kept
+
+
+@dataclass(frozen=True)
+class Pairs:
+    """The discounts of pairs, and the scores of the frequent ones in the order of their keys."""
+
+    kept: np.ndarray
+    keys: np.ndarray
+    scores: np.ndarray
+    n_words: np.ndarray
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each pair is frequent, and its place among those that are."""
+        at = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
+        return (self.keys[at] == keys) if len(self.keys) else np.zeros(len(keys), bool), at
+
+
+def log_p(n: np.ndarray, total: np.ndarray, weight: np.ndarray, lower: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """Log10 probability of pairs: their own if they were learned, else the word's times the weight."""
+    return np.log10(np.where(n > 0, discounted(n, kept) / total, weight * lower))
+
+
+def frequent_pairs(sums: DataFrame, contexts: DataFrame, words: Words, kept: np.ndarray) -> Pairs:
+    """Score the frequent pairs, of which there are no more than FREQUENT."""
+    pairs = sums.where("word is not null").select("context", "word", "n", "n_word")
+    known = pairs.join(contexts.select("context", "total", "weight"), "context", "left").na.fill(1, ["total", "weight"])
+    found = known.select("context", "word", "n", "n_word", "total", "weight").toArrow()
+    context, word, n, n_word, total, weight = (c.to_numpy() for c in found.columns)
+    keys = _pair(context, word)
+    order = np.argsort(keys)
+    return Pairs(kept, keys[order], log_p(n, total, weight, words.p(n_word), kept)[order], n_word[order])
+
+
+TOKENS = {"word": np.int64, "context": np.int64, "row": np.int64, "learned": np.int64}
+WEIGHTS = {"context": np.int64, "total": np.int64, "weight": np.float64}
+SCORES = ["n_tokens", "n_known", "base_score", "score"]
+
+
+def _scores(row: np.ndarray, n_word: np.ndarray, score: np.ndarray, words: Words, rows: int) -> dict[str, np.ndarray]:
+    """Sums over the tokens of each of so many rows."""
+    known, base = np.bincount(row, n_word > 0, rows).astype(np.int64), np.bincount(row, words.base(n_word), rows)
+    return dict(zip(SCORES, (np.bincount(row, minlength=rows), known, base, np.bincount(row, score, rows))))
+
+
+def score_tokens(texts: DataFrame, contexts: DataFrame, words: Words, pairs: Pairs, parts: int) -> DataFrame:
+    """Sums of the scores of each text's tokens, in several rows a text; one of them has its ``_id``."""
+    fields = [("part", pa.int32()), ("tokens", pa.binary()), ("weights", pa.binary()), ("_row", pa.int64()), ("_learned", pa.bool_())]
+    summed = list(zip(SCORES, (pa.int64(), pa.int64(), pa.float64(), pa.float64())))
+
+    def send_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def dealt() -> pa.RecordBatch:
+            table = pa.Table.from_batches(held)
+            lists = table.column("parts").combine_chunks()
+            at = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            columns = {name: table.column(name).to_numpy()[at] for name in WEIGHTS}
+            return filled(pa.schema(fields[:3:2]), deal(lists.flatten().to_numpy(), columns, "weights"))
+
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch)
+            n += batch.num_rows
+            if n >= DEALT_CONTEXTS:
+                yield dealt()
+                held, n = [], 0
+        if n:
+            yield dealt()
+
+    def send_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 0, DEALT_BYTES):
+            types = pa.schema([*fields, *summed, batch.schema.field("_id")])
+            context, word, row = tokens(batch.column("_text").to_pylist())
+            often, place = pairs.find(_pair(context, word))
+            place = place[often]
+            scores = _scores(row[often], pairs.n_words[place], pairs.scores[place], words, batch.num_rows)
+            texts = {name: batch.column(name) for name in ("_row", "_learned", "_id")}
+            numbers = texts["_row"].to_numpy()
+            yield filled(types, {"part": _by_part(numbers, parts), **texts, **scores})
+            context, word, row = context[~often], word[~often], row[~often]
+            learned = texts["_learned"].to_numpy(zero_copy_only=False)[row].astype(np.int64)
+            columns = {"word": word, "context": context, "row": numbers[row], "learned": learned}
+            yield filled(types, deal(words.part(context, word, parts), columns, "tokens"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packets, weights, types = [], [], None
+        for batch in batches:
+            packets += batch.column("tokens").drop_null().to_pylist()
+            weights += batch.column("weights").drop_null().to_pylist()
+            types = pa.schema([batch.schema.field(name) for name in given])
+            yield batch.filter(batch.column("_row").is_valid()).select(given)
+        if not packets:
+            return
+        word, context, row, learned = unpack(packets, TOKENS)
+        at, first = groups(_pair(context, word))
+        n, word, context = sums_of(at, learned), word[first], context[first]
+        n_word = words.n(word, n)
+        known, total, weight = unpack(weights, WEIGHTS)
+        order = np.argsort(known)
+        # A context that was never learned leaves its words their own probability.
+        known, total, weight = np.append(known[order], 0), np.append(total[order], 1), np.append(weight[order], 1.0)
+        place = np.searchsorted(known[:-1], context)
+        place = np.where(known[place] == context, place, len(known) - 1)
+        scores = log_p(n, total[place], weight[place], words.p(n_word), pairs.kept)
+        by_row, first = groups(row)
+        yield filled(types, {"_row": row[first], **_scores(by_row, n_word[at], scores[at], words, len(first))})
+
+    id_field = texts.schema["_id"]
+    sums = "n_tokens long, n_known long, base_score double, score double"
+    schema = T.StructType.fromDDL(f"part int, tokens binary, weights binary, _row long, _learned boolean, {sums}").add(id_field.name, id_field.dataType)
+    given = schema.names[3:]
+    sent = texts.mapInArrow(send_tokens, schema).unionByName(
+        contexts.mapInArrow(send_weights, "part int, weights binary"), allowMissingColumns=True
     )
-    unknown = 1 - held / total
-    return KatzModel(stage(evaluated, "pairs"), words, contexts.select("context", "weight"), n_tokens, n_words, unknown)
+    return sent.repartitionById(parts, "part").mapInArrow(score, T.StructType(schema.fields[3:]))
 
 
 def score_texts(docs: DataFrame, learned: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -126,40 +356,20 @@ def score_texts(docs: DataFrame, learned: Column, doc_id: str = "doc_id", text:
     If nothing was learned, every token is the unknown word with probability 1. An empty table
     gives an empty result. Other columns are left out.
     """
-    rows = docs.select(
-        F.col(doc_id).alias("_id"), F.coalesce(learned, F.lit(False)).alias("_learned"), F.col(text).alias("_text")
-    )
-    model = learn(rows.where("_learned"), "_text")
-    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
-    # A text that was learned holds no unseen pair, so it needs the first table only.
-    own = tokens(numbered.where("_learned"), "_text").join(model.pairs, ["context", "word"])
-    new = (
-        tokens(numbered.where("not _learned"), "_text")
-        .join(model.pairs.select("context", "word", F.col("p").alias("_pair")), ["context", "word"], "left")
-        .join(model.words, "word", "left")
-        .join(model.contexts, "context", "left")
+    texts = docs.select(
+        F.col(text).cast("string").alias("_text"),
+        F.coalesce(learned, F.lit(False)).alias("_learned"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col(doc_id).alias("_id"),
     )
-    backed_off = F.coalesce("weight", F.lit(1.0)) * F.coalesce("p", F.lit(model.unknown))
-    new = new.withColumn("p", F.coalesce("_pair", backed_off))
-    columns = ["_row", "_id", "_learned", "p", "n_word"]
-    base = (F.coalesce("n_word", F.lit(0)) + ADDED) / (model.n_tokens + ADDED * (model.n_words + 1))
+    words = count_words(texts)
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-words.n_seen // PART_TOKENS))
+    sums = count_contexts(texts, words, parts)
+    contexts, kept = backoff_weights(sums)
+    pairs = frequent_pairs(sums, contexts, words, kept)
     return (
-        own.select(columns)
-        .union(new.select(columns))
-        .groupBy("_row", "_id", "_learned")
-        .agg(
-            F.count("*").alias("n_tokens"),
-            F.count("n_word").alias("n_known"),
-            F.sum(F.log10(base)).alias("base_score"),
-            F.sum(F.log10("p")).alias("score"),
-        )
-        .select(
-            F.col("_id").alias(doc_id),
-            F.col("_learned").alias("learned"),
-            "n_tokens",
-            "n_known",
-            F.lit(model.n_tokens).cast("long").alias("train_tokens"),
-            "base_score",
-            "score",
-        )
+        score_tokens(texts, contexts, words, pairs, parts)
+        .groupBy("_row")
+        .agg(F.max("_id").alias(doc_id), F.max("_learned").alias("learned"), *(F.sum(x).alias(x) for x in SCORES))
+        .select(doc_id, "learned", "n_tokens", "n_known", F.lit(words.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
     )

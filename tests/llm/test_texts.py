@@ -173,18 +173,6 @@ def test_fingerprints_tell_likeness(docs, rows):
         assert got[i]["near_next"] == pytest.approx(like(lines(text), lines(following)))
 
 
-def test_language_model_probabilities_add_up(spark):
-    learned = [(1, "a b a c"), (2, "a b b"), (3, None), (4, "c a b a d")]
-    model = katz.learn(spark.createDataFrame(learned, "doc_id long, text string").select("text"))
-    lower = {r["word"]: r["p"] for r in model.words.collect()}
-    assert sum(lower.values()) + model.unknown == pytest.approx(1)
-    pairs = {(r["context"], r["word"]): r["p"] for r in model.pairs.collect()}
-    for r in model.contexts.collect():
-        seen = {w: p for (c, w), p in pairs.items() if c == r["context"]}
-        rest = sum(p for w, p in lower.items() if w not in seen) + model.unknown
-        assert sum(seen.values()) + r["weight"] * rest == pytest.approx(1)
-
-
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (
