@@ -267,7 +267,7 @@ def frequent_pairs(sums: DataFrame, contexts: DataFrame, words: Words, kept: np.
 
 TOKENS = {"word": np.int64, "context": np.int64, "row": np.int64, "learned": np.int64}
 WEIGHTS = {"context": np.int64, "total": np.int64, "weight": np.float64}
-SCORES = ["n_tokens", "n_known", "base_score", "score"]
+SCORES = {"n_tokens": np.int64, "n_known": np.int64, "base_score": np.float64, "score": np.float64}
 
 
 def _scores(row: np.ndarray, n_word: np.ndarray, score: np.ndarray, words: Words, rows: int) -> dict[str, np.ndarray]:
@@ -277,9 +277,12 @@ def _scores(row: np.ndarray, n_word: np.ndarray, score: np.ndarray, words: Words
 
 
 def score_tokens(texts: DataFrame, contexts: DataFrame, words: Words, pairs: Pairs, parts: int) -> DataFrame:
-    """Sums of the scores of each text's tokens, in several rows a text; one of them has its ``_id``."""
-    fields = [("part", pa.int32()), ("tokens", pa.binary()), ("weights", pa.binary()), ("_row", pa.int64()), ("_learned", pa.bool_())]
-    summed = list(zip(SCORES, (pa.int64(), pa.int64(), pa.float64(), pa.float64())))
+    """The scores of every text: ``_row``, ``_learned``, ``_id`` and SCORES.
+
+    What a part knows of a text goes to the text's own part, where it is added up.
+    """
+    fields = [("part", pa.int32()), ("packet", pa.binary()), ("weights", pa.binary()), ("_row", pa.int64()), ("_learned", pa.bool_())]
+    summed = [(name, pa.from_numpy_dtype(kind)) for name, kind in SCORES.items()]
 
     def send_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def dealt() -> pa.RecordBatch:
@@ -312,15 +315,15 @@ def score_tokens(texts: DataFrame, contexts: DataFrame, words: Words, pairs: Pai
             context, word, row = context[~often], word[~often], row[~often]
             learned = texts["_learned"].to_numpy(zero_copy_only=False)[row].astype(np.int64)
             columns = {"word": word, "context": context, "row": numbers[row], "learned": learned}
-            yield filled(types, deal(words.part(context, word, parts), columns, "tokens"))
+            yield filled(types, deal(words.part(context, word, parts), columns))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packets, weights, types = [], [], None
         for batch in batches:
-            packets += batch.column("tokens").drop_null().to_pylist()
+            packets += batch.column("packet").drop_null().to_pylist()
             weights += batch.column("weights").drop_null().to_pylist()
-            types = pa.schema([batch.schema.field(name) for name in given])
-            yield batch.filter(batch.column("_row").is_valid()).select(given)
+            types = pa.schema([batch.schema.field(name) for name in summed_schema.names])
+            yield batch.filter(batch.column("_row").is_valid()).select(types.names)
         if not packets:
             return
         word, context, row, learned = unpack(packets, TOKENS)
@@ -335,16 +338,35 @@ def score_tokens(texts: DataFrame, contexts: DataFrame, words: Words, pairs: Pai
         place = np.where(known[place] == context, place, len(known) - 1)
         scores = log_p(n, total[place], weight[place], words.p(n_word), pairs.kept)
         by_row, first = groups(row)
-        yield filled(types, {"_row": row[first], **_scores(by_row, n_word[at], scores[at], words, len(first))})
+        sums = {"row": row[first], **_scores(by_row, n_word[at], scores[at], words, len(first))}
+        yield filled(types, deal(_by_part(row[first], parts), sums))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packets, texts = [], []
+        for batch in batches:
+            packets += batch.column("packet").drop_null().to_pylist()
+            texts.append(batch.filter(batch.column("_row").is_valid()).select(added_schema.names))
+        if texts:
+            table = pa.Table.from_batches(texts)
+            rows = table.column("_row").to_numpy()
+            order = np.argsort(rows)
+            row, *sums = unpack(packets, {"row": np.int64, **SCORES})
+            at = order[np.searchsorted(rows[order], row)] if len(row) else row
+            for name, amounts in zip(SCORES, sums):
+                total = table.column(name).to_numpy() + np.bincount(at, amounts, len(rows))
+                table = table.set_column(table.schema.get_field_index(name), name, pa.array(total.astype(SCORES[name])))
+            yield from table.to_batches()
 
     id_field = texts.schema["_id"]
     sums = "n_tokens long, n_known long, base_score double, score double"
-    schema = T.StructType.fromDDL(f"part int, tokens binary, weights binary, _row long, _learned boolean, {sums}").add(id_field.name, id_field.dataType)
-    given = schema.names[3:]
+    schema = T.StructType.fromDDL(f"part int, packet binary, weights binary, _row long, _learned boolean, {sums}").add(id_field.name, id_field.dataType)
+    summed_schema = T.StructType([f for f in schema if f.name != "weights"])
+    added_schema = T.StructType(schema.fields[3:])
     sent = texts.mapInArrow(send_tokens, schema).unionByName(
         contexts.mapInArrow(send_weights, "part int, weights binary"), allowMissingColumns=True
     )
-    return sent.repartitionById(parts, "part").mapInArrow(score, T.StructType(schema.fields[3:]))
+    scored = sent.repartitionById(parts, "part").mapInArrow(score, summed_schema)
+    return scored.repartitionById(parts, "part").mapInArrow(add, added_schema)
 
 
 def score_texts(docs: DataFrame, learned: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -367,9 +389,12 @@ def score_texts(docs: DataFrame, learned: Column, doc_id: str = "doc_id", text:
     sums = count_contexts(texts, words, parts)
     contexts, kept = backoff_weights(sums)
     pairs = frequent_pairs(sums, contexts, words, kept)
-    return (
-        score_tokens(texts, contexts, words, pairs, parts)
-        .groupBy("_row")
-        .agg(F.max("_id").alias(doc_id), F.max("_learned").alias("learned"), *(F.sum(x).alias(x) for x in SCORES))
-        .select(doc_id, "learned", "n_tokens", "n_known", F.lit(words.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    return score_tokens(texts, contexts, words, pairs, parts).select(
+        F.col("_id").alias(doc_id),
+        F.col("_learned").alias("learned"),
+        "n_tokens",
+        "n_known",
+        F.lit(words.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
     )
