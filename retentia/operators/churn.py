@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from ..functions.text import is_filled, quote_identifier
 from ..functions.times import as_date
 from ..schemas import DATASET_KEY_COLUMNS
+from .dataset import check_dataset_names
 
 WEEK = 7
 
@@ -48,6 +49,30 @@ def churn_label(action_log: DataFrame, start, end, days: int = 90) -> DataFrame:
     return dates.select("account_id", _grid_time(F.col("date"), start).alias("metric_time"), F.when(known, silent).alias("is_churn"))
 
 
+def labelled_dataset(labels: DataFrame, metric_values: DataFrame, metric_names: DataFrame) -> DataFrame:
+    """One row for each known label whose account has a named metric at exactly that time.
+
+    Every metric name that occurs becomes a double column, in binary name order; a missing cell
+    is 0. ``is_churn`` comes last. ``ValueError`` without any row, or where names clash. The
+    names, bounded by the metric dictionary, are collected before the pivot; with a checkpoint
+    folder the joined rows are written first, so that the join runs once.
+    """
+    cells = metric_values.join(metric_names, "metric_name_id").join(
+        labels.where("is_churn is not null"), ["account_id", "metric_time"]
+    )
+    if cells.sparkSession.sparkContext.getCheckpointDir():
+        cells = cells.checkpoint()
+    names = sorted(r[0] for r in cells.select("metric_name").distinct().collect())
+    if not names:
+        raise ValueError("no labelled account has a metric at the time of its label")
+    check_dataset_names(names, (*DATASET_KEY_COLUMNS, "is_churn"))
+    value = lambda n: F.max(F.when(F.col("metric_name") == F.lit(n), F.col("metric_value").cast("double")))
+    return (
+        cells.groupBy("account_id", F.col("metric_time").alias("last_metric_time"))
+        .agg(*(F.coalesce(value(n), F.lit(0.0)).alias(n) for n in names), F.first("is_churn").alias("is_churn"))
+    )
+
+
 def metric_gaps(metric_values: DataFrame, metric_names: DataFrame, start, end, weeks: int = 4) -> DataFrame:
     """Runs of at least ``weeks`` weekly dates without a value, after a date that has one."""
     last = (as_date(end) - as_date(start)).days // WEEK

@@ -56,10 +56,11 @@ def latest_metrics(metric_values: DataFrame, metric_names: DataFrame, active: Da
     )
 
 
-def _check_dataset_names(names: list[str]) -> None:
+def check_dataset_names(names: list[str], others=DATASET_KEY_COLUMNS) -> None:
+    """``ValueError`` if the names can't all be columns beside the ``others``."""
     if not names:
         raise ValueError("no metric rows of active accounts at the latest metric time")
-    clash = sorted(set(names) & set(DATASET_KEY_COLUMNS))
+    clash = sorted(n for n in names if n.lower() in others)
     if clash:
         raise ValueError(f"metric names clash with key columns: {clash}")
     seen: dict[str, str] = {}
@@ -83,7 +84,7 @@ def current_dataset(latest_long: DataFrame, latest: str, materialize: bool = Tru
     names = sorted(
         r[0] for r in latest_long.select("metric_name").distinct().collect() if r[0] is not None
     )
-    _check_dataset_names(names)
+    check_dataset_names(names)
     cells = [
         F.coalesce(
             F.avg(F.when(F.col("metric_name") == F.lit(n), F.col("metric_value"))), F.lit(0.0)

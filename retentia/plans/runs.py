@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import defaults
+from ..operators.churn import churn_label, labelled_dataset
 from ..operators.dataset import dataset_stats as profile_dataset
 from ..operators.ingest import quarantine_invalid_actions as invalid_actions
 from ..sources.csv import read_dataset_csv, read_report_csv, write_csv
@@ -133,6 +134,15 @@ def customer_dataset_job(spark: SparkSession, tables_dir: str, dataset_path=None
     return result.stats
 
 
+def labelled_churn_dataset(spark: SparkSession, tables_dir: str, start=START, end=END, days=90) -> DataFrame:
+    """Save and profile past customers with their metrics and whether they left; returns the dataset."""
+    t = TableFolder(spark, tables_dir)
+    path = f"{fresh_folder(spark, 'labelled-dataset')}/labelled_churn_dataset"
+    write_csv(labelled_dataset(churn_label(t.action_log, start, end, days), t.metric_values, t.metric_names), path)
+    jobs.customer_dataset(spark, path, dataset_path=path)
+    return read_dataset_csv(spark, path)
+
+
 def dataset_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the stored customer dataset as headed CSV and read it back by header name."""
     out = fresh_folder(spark, "dataset-csv")

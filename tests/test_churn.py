@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from retentia.operators import churn
-from retentia.plans import reports
+from retentia.plans import reports, runs
 
 
 def day(text: str) -> dt.datetime:
@@ -29,6 +29,41 @@ def test_label_looks_back_and_ahead(spark):
     }
 
 
+def test_labelled_dataset_has_metrics_at_the_label_time(spark):
+    labels = [("a", day("2020-01-08"), True), ("a", day("2020-01-15"), None), ("b", day("2020-01-08"), False), ("c", day("2020-01-08"), True)]
+    labels = spark.createDataFrame(labels, "account_id string, metric_time timestamp_ntz, is_churn boolean")
+    values = [("a", 8, 1, 2.0), ("a", 15, 1, 9.0), ("b", 8, 2, 3.0), ("b", 8, 7, 4.0), ("c", 9, 1, 5.0)]
+    values = [(account, day(f"2020-01-{d:02}"), name, value) for account, d, name, value in values]
+    values = spark.createDataFrame(values, "account_id string, metric_time timestamp_ntz, metric_name_id long, metric_value float")
+    names = spark.createDataFrame([(1, "z, \"q\""), (2, "count.b"), (3, "unused")], "metric_name_id long, metric_name string")
+    got = churn.labelled_dataset(labels, values, names)
+    assert got.columns == ["account_id", "last_metric_time", "count.b", "z, \"q\"", "is_churn"]
+    assert sorted(map(tuple, got.collect())) == [
+        ("a", day("2020-01-08"), 0.0, 2.0, True),
+        ("b", day("2020-01-08"), 3.0, 0.0, False),
+    ]
+    for clash in ("is_churn", "COUNT.B"):
+        renamed = spark.createDataFrame([(1, clash), (2, "count.b")], "metric_name_id long, metric_name string")
+        with pytest.raises(ValueError, match="clash|case"):
+            churn.labelled_dataset(labels, values, renamed)
+    with pytest.raises(ValueError, match="no labelled"):
+        churn.labelled_dataset(labels, values.limit(0), names)
+
+
+def test_labelled_dataset_is_saved_and_read_back(spark, tables):
+    got = runs.labelled_churn_dataset(spark, tables["sf0.001"])
+    kinds = dict(got.dtypes)
+    assert (kinds.pop("account_id"), kinds.pop("last_metric_time"), kinds.pop("is_churn")) == ("string", "timestamp_ntz", "boolean")
+    assert set(kinds.values()) == {"double"}
+    path = tables["sf0.001"]
+    values = f"read_parquet('{path}/metric_values.parquet') JOIN read_parquet('{path}/metric_names.parquet') USING (metric_name_id)"
+    want = duckdb.sql(f"SELECT DISTINCT account_id, metric_time FROM {values}").fetchall()
+    known = reports.churn_label(spark, path).where("is_churn is not null").collect()
+    label = {(r["account_id"], r["metric_time"]): r["is_churn"] for r in known}
+    rows = {(r["account_id"], r["last_metric_time"]): r["is_churn"] for r in got.collect()}
+    assert rows == {key: label[key] for key in want if key in label}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_label_agrees_with_a_range_join(spark, tables, folder):
     con = duckdb.connect()
