@@ -1,8 +1,9 @@
 """Chat training examples from every speaker's point of view.
 
 A dialogue of several parties gives one example a speaker: that speaker's turns are written as
-the assistant's and are to be learned, all others become named users. Long dialogues are cut
-into segments of consecutive turns, so no dialogue has to fit into one row.
+the assistant's and are to be learned, all others become named users. Long dialogues are written
+in segments of consecutive messages, so no dialogue has to fit into one row. Every speaker gets
+all segments, and each segment opens with the scene set before it.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Turn numbers in a segment.
+from retentia.llm.staging import running_total
+
+#: Messages in a segment.
 SEGMENT = 64
 #: Roles that set the scene for everybody and never speak themselves.
 SCENE = ("system",)
@@ -37,27 +40,56 @@ class Template:
 def rotate_perspectives(turns: DataFrame, template: Template = Template(), segment: int = SEGMENT) -> DataFrame:
     """Render every dialogue once for each of its speakers.
 
-    ``turns`` has conv_id, turn, role and text. Returns one row a dialogue, segment and speaker
-    of that segment: ``conv_id``, ``segment``, ``speaker``, ``n_turns``, ``text`` and ``mask``,
-    the character spans (start, end exclusive) of ``text`` to learn from. These hold the
+    ``turns`` has conv_id, turn, role and text, and should be a stored table. Returns one row a
+    dialogue, segment and speaker of the dialogue, also where that speaker is silent:
+    ``conv_id``, ``segment``, ``speaker``, ``n_turns``, ``text``, ``mask`` and ``scene_end``.
+    ``mask`` holds the character spans (start, end exclusive) of ``text`` to learn from: the
     speaker's words and the end mark after them, so the model learns to stop.
 
-    Messages follow by turn, then role and text. A turn without a number comes in a segment
-    numbered below zero, chosen by its text. A null role speaks as ``unknown``, a null text is
-    an empty message, and a repeated row is a message of its own. A segment in which only the
-    scene is set gives no row, nor does an empty table. Other columns are left out.
+    Segments count from 0. A later one first repeats the scene messages of those before it, each
+    different one once, up to the character ``scene_end``. The texts from there on, in the order
+    of their segments, join up to the whole dialogue. ``n_turns`` leaves repeated messages out.
+
+    Messages follow by turn, then role and text; those without a turn number come last. A null
+    role speaks as ``unknown``, a null text is an empty message, and a repeated row is a message
+    of its own. A dialogue in which only the scene is set gives no row, nor does an empty table.
+    Other columns are left out.
     """
-    place = F.coalesce(F.floor(F.col("turn") / segment), -1 - F.pmod(F.xxhash64("text"), F.lit(segment)))
-    message = F.struct(
-        F.col("turn"), F.coalesce("role", F.lit(NOBODY)).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    said = turns.select(
+        "conv_id",
+        F.col("turn").isNull().alias("unnumbered"),
+        "turn",
+        F.coalesce("role", F.lit(NOBODY)).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
+        F.lit(1).cast("long").alias("one"),
+    )
+    placed = running_total(said, ["conv_id", "unnumbered", "turn", "role", "text"], "one", "dialogue-turns")
+    message = F.struct(F.col("before").alias("place"), "role", "text")
+
+    # Repeated scene messages are dropped before any are collected.
+    sets_scene = F.col("role").isin(*SCENE)
+    parties = (
+        placed.groupBy("conv_id", "role", F.when(sets_scene, F.col("text")).alias("text"))
+        .agg(F.min("before").alias("before"))
+        .groupBy(F.col("conv_id").alias("_conv_id"))
+        .agg(
+            F.min("before").alias("first"),
+            F.collect_list(F.when(~sets_scene, F.col("role"))).alias("speakers"),
+            F.array_sort(F.collect_list(F.when(sets_scene, message))).alias("scene"),
+        )
+    )
+    same = F.col("conv_id").eqNullSafe(F.col("_conv_id"))
+    segments = (
+        placed.join(parties.select("_conv_id", "first"), same)
+        .groupBy("conv_id", F.floor((F.col("before") - F.col("first")) / segment).alias("segment"))
+        .agg(F.array_sort(F.collect_list(message)).alias("own"))
     )
-    dialogues = (
-        turns.select("conv_id", place.cast("long").alias("segment"), message.alias("message"))
-        .groupBy("conv_id", "segment")
-        .agg(F.array_sort(F.collect_list("message")).alias("messages"))
+    earlier = F.filter("scene", lambda m: m["place"] < F.col("own")[0]["place"])
+    views = (
+        segments.join(parties, same)
+        .select("conv_id", "segment", "own", earlier.alias("earlier"), F.explode("speakers").alias("speaker"))
+        .withColumn("messages", F.concat("earlier", "own"))
     )
-    speakers = F.array_except(F.array_distinct("messages.role"), F.array(*[F.lit(s) for s in SCENE]))
-    views = dialogues.withColumn("speaker", F.explode(speakers))
 
     def write(done: Column, message: Column) -> Column:
         start = done["at"] + F.length(template.head(message["role"], F.col("speaker")))
@@ -68,11 +100,13 @@ def rotate_perspectives(turns: DataFrame, template: Template = Template(), segme
 
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("mask"))
     line = lambda m: F.concat(template.head(m["role"], F.col("speaker")), m["text"], F.lit(template.end))
+    lines = lambda messages: F.array_join(F.transform(messages, line), "")
     return views.select(
         "conv_id",
         "segment",
         "speaker",
-        F.size("messages").alias("n_turns"),
-        F.array_join(F.transform("messages", line), "").alias("text"),
+        F.size("own").alias("n_turns"),
+        lines("messages").alias("text"),
         F.aggregate("messages", nothing, write, lambda x: x["mask"]).alias("mask"),
+        F.length(lines("earlier")).alias("scene_end"),
     )

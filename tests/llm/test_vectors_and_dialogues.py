@@ -45,3 +45,24 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert "user name=bob\n" in ann["text"] and ann["text"].startswith("<|im_start|>system\nBe kind<|im_end|>")
     assert [ann["text"][m["start"] : m["end"]] for m in ann["mask"]] == ["Hi<|im_end|>\n"]
     assert dialogue.rotate_perspectives(df.limit(0)).collect() == []
+
+
+def test_every_speaker_gets_the_whole_of_a_long_dialogue(spark):
+    # A made-up dialogue: cy speaks once only, and the last messages have no number.
+    turns = [(1, 0, "system", "Be kind"), (1, 1, "cy", "Hello")]
+    turns += [(1, i, ("ann", "bob")[i % 2], f"message {i}") for i in range(2, 150)]
+    turns += [(1, None, "bob", f"late {i}") for i in range(3)]
+    df = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    got: dict[str, list] = {}
+    for r in dialogue.rotate_perspectives(df).orderBy("speaker", "segment").collect():
+        got.setdefault(r["speaker"], []).append(r)
+    assert set(got) == {"ann", "bob", "cy"}
+    scene = "<|im_start|>system\nBe kind<|im_end|>\n"
+    for speaker, views in got.items():
+        assert [(v["segment"], v["n_turns"]) for v in views] == [(0, 64), (1, 64), (2, 25)]
+        assert all(v["text"].startswith(scene) and v["text"].count(scene) == 1 for v in views)
+        head = lambda role: "assistant" if role == speaker else role if role == "system" else f"user name={role}"
+        whole = "".join(f"<|im_start|>{head(role)}\n{text}<|im_end|>\n" for _, _, role, text in turns)
+        assert "".join(v["text"][v["scene_end"] :] for v in views) == whole
+        learned = [v["text"][m["start"] : m["end"]] for v in views for m in v["mask"]]
+        assert learned == [f"{text}<|im_end|>\n" for _, _, role, text in turns if role == speaker]
