@@ -3,7 +3,7 @@
 Everything here is built from Spark's own column functions. Positions count code points, end
 exclusive. Known forms are found by pattern. Long strings of key-like characters are then judged
 by the Shannon entropy of a window that slides over them: each step changes the counts of two
-characters only. Strings on an allow-list are passed over.
+characters only. An allowed string is passed over only if a rule matches all of it.
 """
 
 from __future__ import annotations
@@ -46,19 +46,22 @@ class CharacterClass:
     bits: float
 
 
-#: Strings of key-like characters; the first class that holds the whole string judges it.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: Strings of key-like characters, without the slashes that follow the colon of a URL; the first
+#: class that holds the whole string judges it.
+CANDIDATE = r"(?!(?<=:)//|(?<=:/)/)[A-Za-z0-9+/_=-]{20,}"
 CLASSES = (
-    CharacterClass("hex", r"^[0-9a-fA-F]+$", 2.8),
+    # A prefix such as ghp_ names the kind of key.
+    CharacterClass("hex", r"^(?:[a-z]+_)*[0-9a-fA-F]{20,}$", 2.8),
     CharacterClass("key", r"^[A-Za-z0-9+/_=-]+$", 3.7),
 )
 WINDOW = 20
-#: Strings that match any of these are no secrets, however they score.
+#: Strings that any of these matches as a whole are no secrets, however they score.
 ALLOWED = (
     r"^[^0-9]*$",  # no digit: words, paths and rulers
     r"^[0-9_+=/-]*$",  # numbers, dates and telephone numbers
-    r"(?i)example|placeholder|xxxx|^https?/|//",
 )
+#: Parts that stand in for a value. They are left out, and the rest of the string is judged.
+STAND_INS = r"(?i)example|placeholder|x{4,}"
 #: Long strings are judged in pieces of this many characters, each with the window before it.
 PIECE = 512
 
@@ -123,15 +126,20 @@ def highest_entropy(string: Column, window: int = WINDOW) -> Column:
 
 
 def looks_random(string: Column) -> Column:
-    """Whether a candidate string has a window as random as its class demands and is not allowed."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(string), F.lit(1)), F.lit(PIECE))
-    pieces = F.transform(starts, lambda s: F.substr(string, s, F.lit(PIECE + WINDOW - 1)))
-    bits = F.array_max(F.transform(pieces, lambda piece: highest_entropy(piece)))
-    needed = F.coalesce(*[F.when(string.rlike(c.pattern), F.lit(c.bits)) for c in CLASSES])
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | string.rlike(pattern)
-    return ~allowed & (bits >= needed)
+    """Whether a candidate string, without its stand-ins, has a window as random as its class demands."""
+
+    def judge(rest: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(rest), F.lit(1)), F.lit(PIECE))
+        pieces = F.transform(starts, lambda s: F.substr(rest, s, F.lit(PIECE + WINDOW - 1)))
+        bits = F.array_max(F.transform(pieces, lambda piece: highest_entropy(piece)))
+        needed = F.coalesce(*[F.when(rest.rlike(c.pattern), F.lit(c.bits)) for c in CLASSES])
+        allowed = F.lit(False)
+        for pattern in ALLOWED:
+            allowed = allowed | rest.rlike(pattern)
+        return ~allowed & (bits >= needed)
+
+    # An array of one, so that the stand-ins are taken out once and not for every piece.
+    return F.exists(F.array(F.regexp_replace(string, STAND_INS, "")), judge)
 
 
 def _long_enough(form: Form) -> Callable[[Column], Column]:

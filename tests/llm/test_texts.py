@@ -153,6 +153,26 @@ def test_secrets_are_found_where_they_are(spark):
     assert clean[0][0].count("[secret]") == 4 and random_key not in clean[0][0] and clean[1][0] is None
 
 
+def test_allowed_parts_do_not_clear_a_secret(spark):
+    # Made-up credentials and addresses.
+    token, key = "ghp_16C7e42F292c6912E7710c838347Ae178B4a", "q7Zp2LxV9bTn4RkW8sYd1MfG"
+    texts = {
+        f"https://{token}@github.com": [token],
+        f"see https://{key}:x@host": [key],
+        f"{key}//{key}": [f"{key}//{key}"],
+        f"example_{key}": [f"example_{key}"],
+        f"{key[:12]}xxxx{key[12:]}": [f"{key[:12]}xxxx{key[12:]}"],
+        "AKIA1EXAMPLE2_placeholder_xxxxxxxxxxxx": [],
+        "https://localhost/a/page/of/words": [],
+        "https://2024-01-02/2024-01-03/2024": [],
+    }
+    df = spark.createDataFrame([(text, text) for text in texts], "doc_id string, text string")
+    found = {r["doc_id"]: r["random"] for r in secrets.scan(df).collect()}
+    assert {text: [text[s["start"] : s["end"]] for s in spans] for text, spans in found.items()} == texts
+    clean = df.select(secrets.redact(F.col("text"), secrets.all_spans(F.col("text")))).first()[0]
+    assert clean == "https://[secret]@github.com"
+
+
 def test_sliding_entropy_equals_direct_counts(spark):
     string = "abcabcabdddd0129/+xyzABCabcabcaaaaaaaaaaaaaaaaaaaaaaaa"
     entropy = lambda w: -sum(w.count(c) / len(w) * math.log2(w.count(c) / len(w)) for c in set(w))
