@@ -348,10 +348,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 
 def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without near copies: of each component the one with the smallest id stays.
+    """The documents without near copies: of each component one row stays, that with the smallest id.
 
-    All columns stay. Rows that repeat an id count as one document.
+    Rows are told apart by a number of their own, so an id may be null or repeat: a row without an
+    id stays only if no other of its component has one. All columns stay.
     """
-    found = near_duplicates(docs, doc_id, text)
-    gone = found.where("component_id <> doc_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col(doc_id) == F.col("_gone"), "left_anti")
+    numbered = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = near_duplicates(numbered, "_row", text).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), "_row")
+    kept = (
+        numbered.select("_row", order.alias("_order"))
+        .join(found, "_row")
+        .groupBy("component_id")
+        .agg(F.min("_order")["_row"].alias("_row"))
+    )
+    gone = found.join(kept.select("_row"), "_row", "left_anti").select("_row")
+    return numbered.join(gone, "_row", "left_anti").select(docs.columns)

@@ -56,6 +56,15 @@ def test_components_of_near_copies(docs, rows):
     assert got == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_one_row_of_each_component_stays(spark):
+    # Made-up texts under ids that are missing or repeat.
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(5, one), (5, one), (5, two), (3, one + " more"), (None, three), (None, three), (None, two), (7, None), (8, None)]
+    left = jaccard.keep_one_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(3, one + " more"), (5, two), (None, three), (7, None), (8, None)]
+    assert sorted(map(tuple, left), key=str) == sorted(want, key=str)
+
+
 def test_tree_join_finds_the_components_of_brute_force():
     rng = np.random.default_rng(3)
     for _ in range(40):
