@@ -13,6 +13,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from retentia.llm import fingerprints, jaccard, katz, language, mixing, pieces, secrets, sharding
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, _text string"
@@ -148,6 +149,18 @@ def test_character_map_normalises_like_the_library():
         assert length in (0, len(char.encode()))
 
 
+def test_wrong_languages_are_corrected_and_unlabelled_tables_stay(spark):
+    # Made-up texts; the last ones have a wrong label, none, and no letter.
+    english, german = "the cat sat on the mat with the other cats", "der Hund und die Katze schlafen nicht im Haus"
+    rows = [(i, f"{english} {i}", "en") for i in range(20)] + [(20 + i, f"{german} {i}", "de") for i in range(20)]
+    rows += [(40, english, "de"), (41, german, None), (42, "1 2 3", "en")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r["lang"] for r in corpus_pipeline.keep_identified(spark, df, "").collect()}
+    assert got == {i: "en" if i < 20 or i == 40 else "de" for i in range(42)}
+    bare = df.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_identified(spark, bare, "").count() == 42
+
+
 def test_secrets_are_found_where_they_are(spark):
     # Made-up credentials.
     key, random_key = "AKIA" + "ABCDEFGH12345678", "q7Zp2LxV9bTn4RkW8sYd1MfG"
