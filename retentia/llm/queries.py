@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentia.llm import (
+    alignment,
     dialogue,
     fingerprints,
+    infill,
     jaccard,
     katz,
     language,
@@ -18,6 +20,7 @@ from retentia.llm import (
     pieces,
     secrets,
     sharding,
+    toxicity,
 )
 
 
@@ -110,3 +113,34 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = _fold(10) == 0
     scores = katz.score_texts(_read(spark, tables_dir, "documents"), ~held_out)
     return scores.select("doc_id", (~F.col("learned")).alias("held_out"), *scores.columns[2:])
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, learned from four fifths of the labelled ones."""
+    docs, held_out = _read(spark, tables_dir, "documents"), _fold(5) == 0
+    model = toxicity.train(docs, _read(spark, tables_dir, "labels").where(~held_out))
+    scores = toxicity.score(docs, model)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
+    docs = _read(spark, tables_dir, "documents")
+    return alignment.align_documents(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file())
+
+
+def infill_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document rearranged for fill-in-the-middle training, and of the text restored from it."""
+    docs = _read(spark, tables_dir, "documents")
+    made = docs.select("doc_id", infill.rearrange(F.col("text"), F.col("doc_id")).alias("_made")).select("doc_id", "_made.*")
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
