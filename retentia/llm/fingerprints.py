@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retentia.llm.columns import let
 from retentia.llm.staging import stage
 
 #: Cells of the table behind a fingerprint, and of the larger ones for texts that differ more.
@@ -51,26 +52,26 @@ def _entries(digests: Column, sign: Column, cells: int) -> Column:
 
 def _merged(entries: Column) -> Column:
     """One entry a cell, without those that came to nothing."""
-    empty = F.lit(None).cast(CELL)
-
-    def full(cell: Column) -> Column:
-        some = (cell["n"] != 0) | (cell["digest"] != 0) | (cell["check"] != 0)
-        return F.when(some, F.array(cell)).otherwise(F.array().cast(f"array<{CELL}>"))
-
-    def add(done: Column, entry: Column) -> Column:
-        last = done["last"]
-        both = _cell(
-            entry["cell"],
-            last["n"] + entry["n"],
-            last["digest"].bitwiseXOR(entry["digest"]),
-            last["check"].bitwiseXOR(entry["check"]),
+
+    def one(run: Column) -> Column:
+        add = lambda a, b: _cell(
+            b["cell"], a["n"] + b["n"], a["digest"].bitwiseXOR(b["digest"]), a["check"].bitwiseXOR(b["check"])
         )
-        return F.when(
-            last["cell"] == entry["cell"], F.struct(done["cells"].alias("cells"), both.alias("last"))
-        ).otherwise(F.struct(F.concat(done["cells"], full(last)).alias("cells"), entry.alias("last")))
+        nothing = F.lit(0).cast("bigint")
+        return F.aggregate(run, _cell(F.lit(0), F.lit(0), nothing, nothing), add)
+
+    def by_run(sorted_: Column, starts: Column) -> Column:
+        # Entries of one cell lie next to each other, from one start to the next.
+        end = lambda k: F.coalesce(F.get(starts, k + 1), F.size(sorted_))
+        return F.transform(starts, lambda start, k: one(F.slice(sorted_, start + 1, end(k) - start)))
 
-    start = F.struct(F.array().cast(f"array<{CELL}>").alias("cells"), empty.alias("last"))
-    return F.aggregate(F.array_sort(entries), start, add, lambda x: F.concat(x["cells"], full(x["last"])))
+    def runs(sorted_: Column) -> Column:
+        places = F.transform(sorted_, lambda _, i: i)
+        new = lambda i: (i == 0) | (F.get(sorted_, i)["cell"] != F.get(sorted_, i - 1)["cell"])
+        return let(F.filter(places, new), lambda starts: by_run(sorted_, starts))
+
+    some = lambda cell: (cell["n"] != 0) | (cell["digest"] != 0) | (cell["check"] != 0)
+    return F.filter(let(F.array_sort(entries), runs), some)
 
 
 def table(digests: Column, cells: int = CELLS[0]) -> Column:
@@ -87,20 +88,24 @@ def subtract(a: Column, b: Column) -> Column:
 def peel(difference: Column, cells: int = CELLS[0]) -> Column:
     """All digests in a subtracted table, or null if it is too full to give them up."""
 
+    def freed(state: Column, alone: Column) -> Column:
+        signs = (1, -1)
+        once = lambda sign: F.array_distinct(F.transform(F.filter(alone, lambda c: c["n"] == sign), lambda c: c["digest"]))
+        found = F.struct(*[once(sign).alias(f"found{sign}") for sign in signs])
+        out = lambda x: F.concat(*[_entries(x[f"found{sign}"], F.lit(-sign), cells) for sign in signs])
+        return let(
+            found,
+            lambda x: F.struct(
+                _merged(F.concat(state["cells"], out(x))).alias("cells"),
+                F.concat(state["found"], *[x[f"found{sign}"] for sign in signs]).alias("found"),
+            ),
+        )
+
     def pass_(state: Column, _: Column) -> Column:
-        alone = F.filter(
-            state["cells"],
-            lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.xxhash64(c["digest"], F.lit("check"))),
+        single = lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.xxhash64(c["digest"], F.lit("check")))
+        return let(
+            F.filter(state["cells"], single), lambda alone: F.when(F.size(alone) > 0, freed(state, alone)).otherwise(state)
         )
-        freed = F.array_distinct(F.transform(alone, lambda c: F.struct(c["digest"].alias("digest"), c["n"].alias("n"))))
-        out = F.flatten(F.transform(freed, lambda f: _entries(F.array(f["digest"]), -f["n"], cells)))
-        return F.when(
-            F.size(alone) > 0,
-            F.struct(
-                _merged(F.concat(state["cells"], out)).alias("cells"),
-                F.concat(state["found"], freed["digest"]).alias("found"),
-            ),
-        ).otherwise(state)
 
     start = F.struct(difference.alias("cells"), F.array().cast("array<bigint>").alias("found"))
     passes = F.sequence(F.lit(1), F.lit(PASSES))
@@ -162,14 +167,15 @@ def fingerprint_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     beginning, by descending id. Returns the id, ``n_chars``, ``edited_sha256``, ``fingerprint``,
     ``edited_fingerprint``, ``near_edited`` and ``near_next``, the likeness (0 to 1) to the edited
     text and to the next document. A null text counts as empty, and empty texts have no
-    paragraphs. A repeated id counts once in the order, with its longest text. An empty table
+    paragraphs. A repeated id counts once in the order, with its longest text; a null id is one more, after all others. An empty table
     gives an empty result. Other columns are left out.
     """
-    rows = docs.select(F.col(doc_id), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    follows = _following(rows, doc_id)
+    # A null within a struct can be joined like any other id.
+    rows = docs.select(F.struct(F.col(doc_id).alias("id")).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    follows = _following(rows, "_key")
     # What a document hands to the one before it: its beginning and its digests.
     given = (
-        rows.join(follows.select(F.col("next").alias(doc_id), F.col("id").alias("to"), "half"), doc_id)
+        rows.join(follows.select(F.col("next").alias("_key"), F.col("id").alias("to"), "half"), "_key")
         .select("to", F.substring("_text", F.lit(1), F.col("half")).alias("start"), F.col("_text").alias("whole"))
         .select("to", "start", paragraph_digests(F.col("whole")).alias("next_digests"))
         .dropDuplicates(["to"])
@@ -177,9 +183,9 @@ def fingerprint_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     n = F.length("_text")
     edited = F.concat(F.substring("_text", F.lit(1), n - F.floor(n / 2).cast("int")), F.substring("start", F.lit(1), F.floor(n / 2).cast("int")))
     own, new = paragraph_digests(F.col("_text")), paragraph_digests(F.col("_edited"))
-    joined = rows.join(given.withColumnRenamed("to", doc_id), doc_id).withColumn("_edited", edited)
+    joined = rows.join(given.withColumnRenamed("to", "_key"), "_key").withColumn("_edited", edited)
     sets = joined.select(
-        doc_id,
+        F.col("_key.id").alias(doc_id),
         n.cast("long").alias("n_chars"),
         F.sha2("_edited", 256).alias("edited_sha256"),
         own.alias("_own"),

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -215,6 +216,24 @@ def test_fingerprints_tell_likeness(docs, rows):
         assert got[i]["near_next"] == pytest.approx(like(lines(text), lines(following)))
 
 
+def test_documents_without_an_id_stay(spark):
+    df = spark.createDataFrame([(None, "a\nb"), (1, "a\nb"), (2, "c")], "doc_id long, text string")
+    got = {r["doc_id"]: r["near_next"] for r in fingerprints.fingerprint_edits(df).collect()}
+    assert got == {2: 0.0, 1: 1.0, None: 0.0}
+
+
+@pytest.mark.parametrize("n", [0, 3, 400, 20_000])
+def test_peeling_recovers_what_differs(spark, n):
+    # Made-up digests: n on each side, and some that both have.
+    numbers = lambda start: F.sequence(F.lit(start), F.lit(start + n - 1)) if n else F.array()
+    digests = lambda start: F.transform(F.concat(F.sequence(F.lit(1), F.lit(50)), numbers(start)), lambda i: F.xxhash64(i))
+    df = spark.range(1).select(digests(1000).alias("a"), digests(10**6).alias("b"))
+    cells = next(size for size in fingerprints.CELLS if size >= 3 * n)
+    difference = fingerprints.subtract(fingerprints.table(F.col("a"), cells), fingerprints.table(F.col("b"), cells))
+    a, b, found = df.select("a", "b", fingerprints.peel(difference, cells)).first()
+    assert len(found) == 2 * n and set(found) == set(a) ^ set(b)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (
@@ -229,3 +248,42 @@ def test_empty_tables_give_empty_results(spark):
         pieces.encode_documents(none, MODEL),
     ):
         assert result.collect() == []
+
+
+def test_base_secrets_equal_plain_patterns(spark):
+    # Made-up credentials among pieces that look like them.
+    rng = random.Random(6)
+    parts = ["token", "API-KEY", "apikey", " = ", ":", '"', "'", "0123456789abcdef", "AKIA", "ABCDEFGH12345678", "é", "😀", " ", "\n", "ab.c", "_", "/", "F00D", "secret=", "x" * 12]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 40))) for _ in range(300)]
+    plain = (
+        (r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 12),
+        (r"AKIA[A-Z0-9]+", 0, 18),
+        (r"[0-9a-f]+", 0, 16),
+    )
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = dict(df.select("doc_id", secrets.redact(F.col("text"), secrets.all_spans(F.col("text")))).collect())
+    for r in secrets.scan(df).collect():
+        text = texts[r["doc_id"]]
+        want = [(*m.span(), i) for i, (p, g, least) in enumerate(plain) for m in re.finditer(p, text) if len(m[g]) >= least]
+        assert [(s["start"], s["end"], s["rank"]) for s in r["known"]] == sorted(want, key=lambda s: (s[0], s[2]))
+        at, out = 0, []
+        for s in sorted([*r["known"], *r["random"]]):
+            if s["start"] > at or at == s["start"] == 0:
+                out += [text[at : s["start"]], "[secret]"]
+            at = max(at, s["end"])
+        assert clean[r["doc_id"]] == "".join(out) + text[at:]
+
+
+def test_texts_full_of_secrets_take_seconds(spark):
+    # Made-up strings, a megabyte each.
+    hexes = " ".join(f"{i:016x}" for i in range(60_000))
+    texts = ["ab_" * 350_000 + "1", hexes, "ghp_" + "0123456789abcdefABCD" * 2, "two_words_and_" * 5000 + "1"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    started = time.monotonic()
+    found = {r["doc_id"]: r for r in secrets.scan(df).collect()}
+    assert found[0]["known"] == found[0]["random"] == found[1]["random"] == []
+    assert [(s["start"], s["end"]) for s in found[1]["known"]] == [(17 * i, 17 * i + 16) for i in range(60_000)]
+    assert [(s["start"], s["end"]) for s in found[2]["random"]] == [(0, 44)]
+    clean = {i: t for i, t in df.select("doc_id", secrets.redact(F.col("text"), secrets.all_spans(F.col("text")))).collect()}
+    assert clean[0] == texts[0] and clean[1] == " ".join(["[secret]"] * 60_000)
+    assert time.monotonic() - started < 120
