@@ -102,11 +102,20 @@ def invalid_actions(checked: DataFrame) -> DataFrame:
 def dedupe_actions(typed: DataFrame) -> DataFrame:
     """One row per (account, time, type name); the first arrival keeps its payload.
 
+    Arrival order is file name, then line; rows that name no file or line come after the others.
+
     ``min`` over a struct led by the arrival order is a declarative aggregate, so copies of a
     hot key are collapsed by partial aggregation before the shuffle.
     """
     first = F.min(
-        F.struct("source_file", "line_no", "product_id", "additional_data")
+        F.struct(
+            F.isnull("source_file").alias("_no_file"),
+            "source_file",
+            F.isnull("line_no").alias("_no_line"),
+            "line_no",
+            "product_id",
+            "additional_data",
+        )
     ).alias("_first")
     return (
         typed.groupBy("account_id", "event_time", "event_type_name")

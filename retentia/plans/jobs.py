@@ -8,6 +8,7 @@ chosen type or metric, and dictionary-sized name lists.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from ..operators.ingest import (
 )
 from ..operators.joins import ids_for_name
 from ..operators.loads import added_events
+from ..operators.metrics import window_counts
+from ..operators.staleness import affected_metric_keys
 from ..sources.csv import read_dataset_csv, read_report_csv, write_csv
 from .store import ChurnStore
 
@@ -80,14 +83,20 @@ def ingest_events(store: ChurnStore, raw: DataFrame, time_formats=()) -> LoadRep
     return _load_checked(store, store.stage(with_validity(raw, time_formats)))
 
 
-def _load_checked(store: ChurnStore, checked: DataFrame) -> LoadReport:
+def _new_events(store: ChurnStore, checked: DataFrame) -> tuple[DataFrame, int, list[str]]:
+    """Staged events of a delivery that the store lacks, its number of valid rows, and its new types.
+
+    Registers the types and keeps rejected rows apart on the way.
+    """
+    store.recover()
     new_types = register_event_types(store, checked)
     # Rows already quarantined by an earlier run of the same delivery are not added again; the
-    # folder is listed when the plan is made, so appending to it in the same job is safe.
-    quarantined = invalid_actions(checked).join(
-        store.quarantine().select("source_file", "line_no").distinct(), ["source_file", "line_no"], "left_anti"
-    )
-    store.append_quarantine(quarantined)
+    # folder is listed when the plan is made, so appending to it in the same job is safe. Nulls
+    # within a struct equal each other, so rows that name no file or line are known again too.
+    rejected = invalid_actions(checked)
+    row = F.struct(*rejected.columns).alias("_row")
+    known = store.quarantine().select(row).distinct()
+    store.append_quarantine(rejected.select("*", row).join(known, "_row", "left_anti").drop("_row"))
     typed = valid_actions(checked)
     # One pass gives the row count, the time range and the months the delivery touches (a
     # calendar-sized list); only those months of the stored log are read for the anti join.
@@ -108,17 +117,19 @@ def _load_checked(store: ChurnStore, checked: DataFrame) -> LoadReport:
     with_ids = added.join(store.event_types(), "event_type_name").select(
         "account_id", "event_time", "event_type_id", "product_id", "additional_data"
     )
-    staged = store.stage(with_ids)
+    return store.stage(with_ids), int(shape[0]), new_types
+
+
+def _load_report(store: ChurnStore, n_submitted: int, n_added: int, new_types: list[str]) -> LoadReport:
+    return LoadReport(n_submitted, n_added, store.events().count(), store.event_types().count(), new_types)
+
+
+def _load_checked(store: ChurnStore, checked: DataFrame) -> LoadReport:
+    staged, n_submitted, new_types = _new_events(store, checked)
     n_added = staged.count()
     if n_added:
         store.append_events(staged)
-    return LoadReport(
-        n_submitted=int(shape[0]),
-        n_added=n_added,
-        n_stored=store.events().count(),
-        n_types=store.event_types().count(),
-        new_types=new_types,
-    )
+    return _load_report(store, n_submitted, n_added, new_types)
 
 
 def ingest_by_file(store: ChurnStore, raw: DataFrame, time_formats=()) -> list[tuple[str | None, LoadReport]]:
@@ -267,6 +278,7 @@ def build_metrics(
     Stored values never change. Returns the number of rows added.
     """
     check_period(start, end)
+    store.recover()
     common = common_types_by_rate(store.events(), store.event_types(), start, end, threshold)
     common = store.stage(common)
     register_metric_names(store, common)
@@ -299,6 +311,7 @@ def refresh_metrics(
     the covered slices are hidden through the store's ``replaced`` table.
     """
     check_period(start, end)
+    store.recover()
     common = store.stage(common_types_by_rate(store.events(), store.event_types(), start, end, threshold))
     register_metric_names(store, common)
     run = store.stage(_run_metrics(store, common, start, end, window_days, step_days))
@@ -312,15 +325,68 @@ def refresh_metrics(
     content = store.stage(own.where(~covered).unionByName(run))
     days_before = {str(r[0]) for r in own.select(F.to_date("metric_time")).distinct().collect()}
     days_after = {str(r[0]) for r in content.select(F.to_date("metric_time")).distinct().collect()}
-    # All new rows are computed and staged by now. Hiding the covered slices of the base comes
-    # right before they are put in place, so no reader ever sees two values of one key.
-    store.append_replaced(slices)
-    store.overwrite_metric_days(content)
-    for day in sorted(days_before - days_after):
-        store.clear_metric_day(day)
+    # Hiding the covered slices of the base comes right before the new rows are put in place, so no
+    # reader ever sees two values of one key, and a stopped run is completed by the next one.
+    store.publish(metrics=content, slices=slices, emptied=sorted(days_before - days_after))
     return run.count()
 
 
+def load_and_update_metrics(
+    store: ChurnStore,
+    raw: DataFrame,
+    start,
+    end,
+    time_formats=(),
+    window_days: int = defaults.METRIC_WINDOW_DAYS,
+    step_days: int = defaults.METRIC_STEP_DAYS,
+) -> LoadReport:
+    """Load a delivery and recompute the stored count metrics whose windows hold its new events.
+
+    Only values of metrics and dates that the store already has are kept up to date; others stay
+    uncomputed. Events and values are published as one step: a run that is stopped between them is
+    completed by the next job on the store. A second run changes nothing.
+    """
+    check_period(start, end)
+    added, n_submitted, new_types = _new_events(store, store.stage(with_validity(raw, time_formats)))
+    n_added = added.count()
+    if n_added:
+        store.publish(events=added, **_updated_metrics(store, added, start, end, window_days, step_days))
+    return _load_report(store, n_submitted, n_added, new_types)
+
+
+def _updated_metrics(store: ChurnStore, added: DataFrame, start, end, window_days, step_days) -> dict[str, DataFrame]:
+    """What ``added`` events change in the stored metrics: ``keys`` to hide, and the new content of their days."""
+    types = store.event_types()
+    touched = affected_metric_keys(added.join(types, "event_type_id"), start, end, window_days, step_days)
+    touched = store.stage(touched.drop("n_added_events"))
+    days = sorted(str(r[0]) for r in touched.select(F.to_date("metric_time")).distinct().collect())
+    if not days:
+        return {}
+    names = store.metric_names()
+    computed = store.metrics_on_days(days).join(names, "metric_name_id").select("metric_name", "metric_time").distinct()
+    touched = store.stage(touched.join(computed, ["metric_name", "metric_time"], "left_semi"))
+    # Only the months before the changed dates are read, and only the accounts and types that changed.
+    first, last = touched.agg(F.min("metric_time"), F.max("metric_time")).first()
+    if first is None:
+        return {}
+    first -= timedelta(days=window_days)
+    months = sorted({f"{first + timedelta(days=d):%Y-%m}" for d in range((last - first).days + 1)})
+    metric = types.select("event_type_id", count_metric_name(F.col("event_type_name")).alias("metric_name"))
+    near = store.events_in_months(months, str(first), str(last)).unionByName(added).join(metric, "event_type_id")
+    near = near.join(touched.select("account_id", "metric_name").distinct(), ["account_id", "metric_name"], "left_semi")
+    values = window_counts(near, start, end, window_days, step_days).join(
+        touched, ["account_id", "metric_time", "metric_name"], "left_semi"
+    )
+    values = store.stage(values)
+    one_id = names.groupBy("metric_name").agg(F.min("metric_name_id").alias("metric_name_id"))
+    keys = values.join(names, "metric_name").select("account_id", "metric_name_id", "metric_time")
+    own = store.own_metrics_on_days(days)
+    kept = own.join(keys, keys.columns, "left_anti").select(own.columns)
+    changed_days = F.to_date("metric_time")
+    kept = kept.join(values.select(changed_days.alias("_day")).distinct(), changed_days == F.col("_day"), "left_semi")
+    return {"keys": keys, "metrics": kept.unionByName(values.join(one_id, "metric_name").select(own.columns))}
+
+
 def ids_for_names(store: ChurnStore, common: DataFrame) -> list[int]:
     """Metric ids of the ``count_<type>`` names of the given types (dictionary-sized)."""
     names = common.select(count_metric_name(F.col("event_type_name")).alias("metric_name"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from .. import defaults
 from ..operators.churn import churn_label, labelled_dataset
 from ..operators.dataset import dataset_stats as profile_dataset
+from ..operators.forecast import ChurnModel, fit_churn
 from ..operators.ingest import quarantine_invalid_actions as invalid_actions
 from ..sources.csv import read_dataset_csv, read_report_csv, write_csv
 from ..sources.tables import TableFolder, name_metrics
@@ -22,7 +23,7 @@ from ..streaming.counts import daily_counts_stream, start_to_changelog, weekly_c
 from ..streaming.ingest import start_stream_ingest
 from ..streaming.sources import delivery_stream
 from . import jobs
-from .reports import END, START
+from .reports import END, START, current_dataset
 from .store import ChurnStore
 from .workspace import fresh_folder
 
@@ -73,6 +74,14 @@ def incremental_ingest_by_file(spark: SparkSession, tables_dir: str) -> DataFram
     return store.named_events()
 
 
+def delivery_update_job(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    """Load ``raw_actions`` and bring the stored weekly metrics up to date; returns the metrics afterwards."""
+    store, _ = open_store(spark, tables_dir, "delivery-update")
+    report = jobs.load_and_update_metrics(store, TableFolder(spark, tables_dir).raw_actions, start, end)
+    print(f"load: {report}")
+    return store.named_metrics()
+
+
 def register_metric_names(spark: SparkSession, tables_dir: str, start=START, end=END,
                           threshold=defaults.COMMON_EVENT_THRESHOLD) -> DataFrame:
     """Register the count metric names of the common types; returns the stored dictionary."""
@@ -143,6 +152,20 @@ def labelled_churn_dataset(spark: SparkSession, tables_dir: str, start=START, en
     return read_dataset_csv(spark, path)
 
 
+def churn_forecast_job(spark: SparkSession, tables_dir: str, start=START, end=END, days=90,
+                       lookback_days=defaults.ACTIVE_LOOKBACK_DAYS) -> DataFrame:
+    """Learn from past customers who left, store the model, and give current ones a churn probability."""
+    t = TableFolder(spark, tables_dir)
+    out = fresh_folder(spark, "churn-forecast")
+    past = labelled_dataset(churn_label(t.action_log, start, end, days), t.metric_values, t.metric_names)
+    past.write.parquet(f"{out}/past_customers")
+    current = current_dataset(spark, tables_dir, lookback_days)
+    features = [c for c in past.columns[2:-1] if c in current.columns]
+    fit_churn(spark.read.parquet(f"{out}/past_customers"), features).save(spark, f"{out}/model")
+    model = ChurnModel.load(spark, f"{out}/model")
+    return current.select("account_id", model.probability().alias("churn_probability"))
+
+
 def dataset_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the stored customer dataset as headed CSV and read it back by header name."""
     out = fresh_folder(spark, "dataset-csv")

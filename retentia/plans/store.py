@@ -25,6 +25,7 @@ again.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,8 @@ FLOORS_SCHEMA = "kind string, value bigint"
 REPLACED_SCHEMA = T.StructType(
     [T.StructField("metric_name_id", T.LongType()), T.StructField("metric_time", T.TimestampNTZType())]
 )
+REPLACED_KEY_SCHEMA = T.StructType([T.StructField("account_id", T.StringType()), *REPLACED_SCHEMA.fields])
+UPDATES_SCHEMA = "update string, state string"
 QUARANTINE_SCHEMA = (
     "source_file string, line_no bigint, reason string, account_id string, event_time string, event_type string"
 )
@@ -207,7 +210,10 @@ class ChurnStore:
             return None
         if condition is not None:
             base = base.where(condition)
-        return base.join(self.replaced_slices(), ["metric_name_id", "metric_time"], "left_anti")
+        keys = self._read("replaced_key", REPLACED_KEY_SCHEMA)
+        return base.join(self.replaced_slices(), REPLACED_SCHEMA.names, "left_anti").join(
+            keys, REPLACED_KEY_SCHEMA.names, "left_anti"
+        )
 
     def own_metrics(self) -> DataFrame:
         return self._read("metric", METRIC_SCHEMA).drop("metric_date")
@@ -324,6 +330,66 @@ class ChurnStore:
         empty = self.spark.createDataFrame([], schemas.METRIC_VALUES)
         empty.write.mode("overwrite").parquet(f"{self.path('metric')}/metric_date={day}")
 
+    def publish(
+        self,
+        events: DataFrame | None = None,
+        metrics: DataFrame | None = None,
+        slices: DataFrame | None = None,
+        keys: DataFrame | None = None,
+        emptied: Sequence[str] = (),
+    ) -> None:
+        """Change several tables as one step that a stopped run can't leave half done.
+
+        Everything is written down first, and only then put in place: ``events`` to append, the whole
+        content of the own metric days that ``metrics`` holds, base ``slices`` and single ``keys``
+        to hide, and ``emptied`` metric days. ``recover`` completes a step that was written down.
+        """
+        update = uuid.uuid4().hex
+        days = self.spark.createDataFrame([(day,) for day in emptied], "day string") if emptied else None
+        parts = {"events": events, "metrics": metrics, "slices": slices, "keys": keys, "emptied": days}
+        for part, rows in parts.items():
+            if rows is not None:
+                rows.write.parquet(f"{self.path('_updates')}/{update}/{part}")
+        self._mark(update, "recorded")
+        self._put_in_place(update, resumed=False)
+
+    def recover(self) -> int:
+        """Complete what runs stopped midway had written down; returns the number of such steps."""
+        marks = self._read("updates", UPDATES_SCHEMA).collect()
+        made = {m["update"] for m in marks if m["state"] == "made"}
+        left = [m["update"] for m in marks if m["state"] == "recorded" and m["update"] not in made]
+        for update in left:
+            self._put_in_place(update, resumed=True)
+        return len(left)
+
+    def _mark(self, update: str, state: str) -> None:
+        self.spark.createDataFrame([(update, state)], UPDATES_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.path("updates")
+        )
+
+    def _put_in_place(self, update: str, resumed: bool) -> None:
+        """Every part can be put in place again without harm; events that arrived before are left out."""
+        folder = f"{self.path('_updates')}/{update}"
+        parts = {
+            part: self.spark.read.parquet(f"{folder}/{part}")
+            for part in ("events", "keys", "slices", "metrics", "emptied")
+            if self._exists(f"{folder}/{part}")
+        }
+        if "events" in parts:
+            events = parts["events"]
+            if resumed:
+                events = self.stage(events.join(self.events(), ["account_id", "event_time", "event_type_id"], "left_anti"))
+            self.append_events(events)
+        if "keys" in parts:
+            parts["keys"].select(*REPLACED_KEY_SCHEMA.names).write.mode("append").parquet(self.path("replaced_key"))
+        if "slices" in parts:
+            self.append_replaced(parts["slices"])
+        if "metrics" in parts:
+            self.overwrite_metric_days(parts["metrics"])
+        for row in parts["emptied"].collect() if "emptied" in parts else ():
+            self.clear_metric_day(row["day"])
+        self._mark(update, "made")
+
     def append_quarantine(self, rows: DataFrame) -> None:
         """Keep rows that cannot be loaded, with their reason, apart from the event log."""
         rows.write.mode("append").parquet(self.path("quarantine"))

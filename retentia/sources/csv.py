@@ -61,9 +61,10 @@ def read_action_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
     return raw.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, folder_by: tuple[str, ...] = ()) -> None:
     """Write a headed CSV folder; reports go to one sorted file, large tables stay split.
 
+    The columns ``folder_by`` name folders of their own instead of being written to the files.
     Flags are written as True and False.
     """
     flags = {n: F.initcap(F.col(quote_identifier(n)).cast("string")) for n, kind in df.dtypes if kind == "boolean"}
@@ -71,6 +72,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out = out.coalesce(1) if single_file else out
     (
         out.write.mode("overwrite")
+        .partitionBy(*folder_by)
         .options(**_WRITE)
         .option("timestampNTZFormat", TIME_FORMAT)
         .option("timestampFormat", TIME_FORMAT)

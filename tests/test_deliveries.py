@@ -56,8 +56,11 @@ def test_times_before_a_line_break_are_invalid(spark, end):
 
 
 def test_streams_read_all_parts_of_a_table(spark, tables, tmp_path):
+    # The given tables may be read-only, so the files are copied without their permissions.
     folder = tmp_path / "tables"
-    shutil.copytree(tables["sf0.001"], folder, ignore=shutil.ignore_patterns("raw_actions*"))
+    folder.mkdir()
+    for name in ("action_types", "action_log"):
+        shutil.copyfile(f"{tables['sf0.001']}/{name}.parquet", folder / f"{name}.parquet")
     source = spark.read.parquet(f"{tables['sf0.001']}/raw_actions.parquet")
     source.repartition(3).write.parquet(str(folder / "raw_actions.parquet"))
     one, parts = (sorted(map(tuple, runs.stream_events_per_day(spark, d).collect())) for d in (tables["sf0.001"], str(folder)))
