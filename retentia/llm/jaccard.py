@@ -353,7 +353,7 @@ def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     Rows are told apart by a number of their own, so an id may be null or repeat: a row without an
     id stays only if no other of its component has one. All columns stay.
     """
-    numbered = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    numbered = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents", "zstd")
     found = near_duplicates(numbered, "_row", text).select(F.col("doc_id").alias("_row"), "component_id")
     order = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), "_row")
     kept = (

@@ -28,6 +28,8 @@ MATRIX_BYTES = 256 << 20
 #: Characters turned into n-grams at once, which bounds memory whatever the length of a text.
 SLICE = 1 << 18
 UNKNOWN = "und"
+#: Posterior probability from which a predicted language replaces another label.
+CLEAR = 0.999
 
 
 @cache
@@ -75,7 +77,7 @@ class LanguageModel:
     prior: np.ndarray
 
     def score(self, texts: pd.Series) -> pd.DataFrame:
-        """Likeliest language of each text and its posterior probability, averaged per n-gram."""
+        """Likeliest language of each text and its posterior probability."""
         labels, scores = [], np.zeros(len(texts))
         for i, text in enumerate(texts):
             total, n = self.prior.copy(), 0
@@ -146,3 +148,17 @@ def identify(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
 
     # Marked so that a filter on the result doesn't make the optimizer predict twice.
     return predict.asNondeterministic()(text)
+
+
+def keep_identified(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """Drop documents without a letter; fill in missing languages and correct clearly wrong ones.
+
+    If no document has a language, none can be learned: those with letters stay as they are.
+    """
+    model = train(docs, text, lang)
+    if not model.languages:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
+    found = docs.withColumn("_found", identify(docs.sparkSession, model, F.col(text)))
+    named = found.where(F.col("_found.lang") != UNKNOWN)
+    sure = F.col(lang).isNull() | (F.col("_found.score") >= CLEAR)
+    return named.withColumn(lang, F.when(sure, F.col("_found.lang")).otherwise(F.col(lang))).select(docs.columns)

@@ -17,10 +17,13 @@ from pyspark.sql import types as T
 from retentia.plans.workspace import fresh_folder
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
-    """Write a table into the shared folder and return the written copy."""
+def stage(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
+    """Write a table into the shared folder and return the written copy.
+
+    ``zstd`` takes about half the space of ``snappy`` for texts, and more time.
+    """
     spark, path = df.sparkSession, fresh_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
