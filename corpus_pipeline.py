@@ -14,22 +14,9 @@ from retentia.llm import jaccard, language, mixing, pieces, queries, secrets
 from retentia.llm.staging import stage
 
 
-#: Posterior probability from which a predicted language replaces another label.
-CLEAR = 0.999
-
-
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a letter; fill in missing languages and correct clearly wrong ones.
-
-    If no document has a language, none can be learned: those with letters stay as they are.
-    """
-    model = language.train(docs)
-    if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_found", language.identify(spark, model, F.col("text")))
-    named = found.where(F.col("_found.lang") != language.UNKNOWN)
-    sure = F.col("lang").isNull() | (F.col("_found.score") >= CLEAR)
-    return named.withColumn("lang", F.when(sure, F.col("_found.lang")).otherwise(F.col("lang"))).select(docs.columns)
+    """Drop documents without a letter; fill in missing languages and correct clearly wrong ones."""
+    return language.keep_identified(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
