@@ -275,10 +275,13 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
         rest = between(F.array_max(ends), parts["size"])
         return F.concat(F.array_join(F.zip_with(found, running(ends, lambda a, b: F.greatest(a, b)), piece), ""), rest)
 
-    starts = F.sequence(F.lit(0), F.length(text), F.lit(STRETCH))
-    parts = F.struct(
-        F.transform(starts, lambda s: F.substr(text, s + 1, F.lit(STRETCH))).alias("stretches"),
-        F.array_sort(spans).alias("spans"),
-        F.length(text).alias("size"),
-    )
-    return F.when(F.size(spans) > 0, let(parts, cut)).otherwise(text)
+    def marked(found: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.length(text), F.lit(STRETCH))
+        parts = F.struct(
+            F.transform(starts, lambda s: F.substr(text, s + 1, F.lit(STRETCH))).alias("stretches"),
+            F.array_sort(found).alias("spans"),
+            F.length(text).alias("size"),
+        )
+        return F.when(F.size(found) > 0, let(parts, cut)).otherwise(text)
+
+    return let(spans, marked)
