@@ -7,7 +7,7 @@ chosen type or metric, and dictionary-sized name lists.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -41,7 +41,7 @@ class LoadReport:
     n_added: int
     n_stored: int
     n_types: int
-    new_types: list[str] = field(default_factory=list)
+    n_new_types: int = 0
 
 
 def _max_id(df: DataFrame, col: str) -> int:
@@ -52,8 +52,22 @@ def _max_id(df: DataFrame, col: str) -> int:
 # Loading deliveries ------------------------------------------------------------------
 
 
-def register_event_types(store: ChurnStore, raw: DataFrame) -> list[str]:
-    """Store every new non-empty type name of a delivery, invalid rows included.
+def _numbered(store: ChurnStore, names: DataFrame, floor: int) -> DataFrame:
+    """``_name`` values with ids that follow ``floor`` without gaps, in binary name order.
+
+    Names are sorted over all tasks. Only the number of names in each part of that order is added up in one place.
+    """
+    placed = store.stage(names.repartitionByRange("_name").withColumn("_part", F.spark_partition_id()))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("_part").agg(F.count("*").alias("_n"))
+    parts = parts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy("_name"))
+    # One row for each part of the sort.
+    return placed.join(F.broadcast(parts), "_part").select((floor + F.col("_before") + place).cast("bigint").alias("_id"), "_name")
+
+
+def register_event_types(store: ChurnStore, raw: DataFrame) -> DataFrame:
+    """Store every new non-empty type name of a delivery, invalid rows included; returns the new entries.
 
     New ids follow the largest id in the dictionary and the largest id the event log held when
     the store was created (so an id already used by an unregistered event is never reused), in
@@ -62,15 +76,11 @@ def register_event_types(store: ChurnStore, raw: DataFrame) -> list[str]:
     current = store.event_types()
     added = new_names(raw, "event_type", current, "event_type_name")
     floor = max(_max_id(current, "event_type_id"), store.id_floor("event_type_id"))
-    numbered = added.select(
-        (F.lit(floor) + F.row_number().over(Window.orderBy("_name"))).cast("bigint").alias("event_type_id"),
-        F.col("_name").alias("event_type_name"),
-    )
-    staged = store.stage(numbered)
-    names = [r[0] for r in staged.select("event_type_name").collect()]
-    if names:
+    numbered = _numbered(store, added, floor)
+    staged = store.stage(numbered.select(F.col("_id").alias("event_type_id"), F.col("_name").alias("event_type_name")))
+    if not staged.isEmpty():
         store.append_event_types(staged)
-    return names
+    return staged
 
 
 def ingest_events(store: ChurnStore, raw: DataFrame, time_formats=()) -> LoadReport:
@@ -83,13 +93,13 @@ def ingest_events(store: ChurnStore, raw: DataFrame, time_formats=()) -> LoadRep
     return _load_checked(store, store.stage(with_validity(raw, time_formats)))
 
 
-def _new_events(store: ChurnStore, checked: DataFrame) -> tuple[DataFrame, int, list[str]]:
-    """Staged events of a delivery that the store lacks, its number of valid rows, and its new types.
+def _new_events(store: ChurnStore, checked: DataFrame) -> tuple[DataFrame, int, int]:
+    """Staged events of a delivery that the store lacks, its number of valid rows, and that of new types.
 
     Registers the types and keeps rejected rows apart on the way.
     """
     store.recover()
-    new_types = register_event_types(store, checked)
+    n_new_types = register_event_types(store, checked).count()
     # Rows already quarantined by an earlier run of the same delivery are not added again; the
     # folder is listed when the plan is made, so appending to it in the same job is safe. Nulls
     # within a struct equal each other, so rows that name no file or line are known again too.
@@ -117,19 +127,19 @@ def _new_events(store: ChurnStore, checked: DataFrame) -> tuple[DataFrame, int,
     with_ids = added.join(store.event_types(), "event_type_name").select(
         "account_id", "event_time", "event_type_id", "product_id", "additional_data"
     )
-    return store.stage(with_ids), int(shape[0]), new_types
+    return store.stage(with_ids), int(shape[0]), n_new_types
 
 
-def _load_report(store: ChurnStore, n_submitted: int, n_added: int, new_types: list[str]) -> LoadReport:
-    return LoadReport(n_submitted, n_added, store.events().count(), store.event_types().count(), new_types)
+def _load_report(store: ChurnStore, n_submitted: int, n_added: int, n_new_types: int) -> LoadReport:
+    return LoadReport(n_submitted, n_added, store.events().count(), store.event_types().count(), n_new_types)
 
 
 def _load_checked(store: ChurnStore, checked: DataFrame) -> LoadReport:
-    staged, n_submitted, new_types = _new_events(store, checked)
+    staged, n_submitted, n_new_types = _new_events(store, checked)
     n_added = staged.count()
     if n_added:
         store.append_events(staged)
-    return _load_report(store, n_submitted, n_added, new_types)
+    return _load_report(store, n_submitted, n_added, n_new_types)
 
 
 def ingest_by_file(store: ChurnStore, raw: DataFrame, time_formats=()) -> list[tuple[str | None, LoadReport]]:
@@ -347,11 +357,11 @@ def load_and_update_metrics(
     completed by the next job on the store. A second run changes nothing.
     """
     check_period(start, end)
-    added, n_submitted, new_types = _new_events(store, store.stage(with_validity(raw, time_formats)))
+    added, n_submitted, n_new_types = _new_events(store, store.stage(with_validity(raw, time_formats)))
     n_added = added.count()
     if n_added:
         store.publish(events=added, **_updated_metrics(store, added, start, end, window_days, step_days))
-    return _load_report(store, n_submitted, n_added, new_types)
+    return _load_report(store, n_submitted, n_added, n_new_types)
 
 
 def _updated_metrics(store: ChurnStore, added: DataFrame, start, end, window_days, step_days) -> dict[str, DataFrame]:

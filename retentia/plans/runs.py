@@ -38,8 +38,9 @@ def register_action_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the delivery's new type names in a store; returns the stored dictionary."""
     store, _ = open_store(spark, tables_dir, "action-types")
     new = jobs.register_event_types(store, TableFolder(spark, tables_dir).raw_actions)
-    return store.event_types().select(
-        "event_type_id", "event_type_name", F.col("event_type_name").isin(new).alias("is_new")
+    marked = new.select("event_type_name", F.lit(True).alias("is_new"))
+    return store.event_types().join(marked, "event_type_name", "left").select(
+        "event_type_id", "event_type_name", F.coalesce("is_new", F.lit(False)).alias("is_new")
     )
 
 

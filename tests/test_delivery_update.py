@@ -74,3 +74,14 @@ def test_rows_without_a_file_name_load_last_and_once(spark, tables, tmp_path):
             late = store.events().where("event_time >= timestamp_ntz'2024-01-01'").collect()
             assert [r["product_id"] for r in late] == ["named"]
             assert store.quarantine().count() == 1
+
+
+def test_many_new_type_names_are_numbered_in_order(spark, tables, tmp_path):
+    store = ChurnStore.on_base(spark, str(tmp_path / "store"), tables["sf0.001"])
+    last = max(r["event_type_id"] for r in store.events().select("event_type_id").distinct().collect())
+    last = max(last, *(r["event_type_id"] for r in store.event_types().collect()))
+    names = spark.range(100_000).selectExpr("concat('é new ', id % 50000) AS event_type")
+    added = jobs.register_event_types(store, names).orderBy("event_type_id").collect()
+    assert [r["event_type_name"] for r in added] == sorted({f"é new {i}" for i in range(50_000)})
+    assert [r["event_type_id"] for r in added] == list(range(last + 1, last + 50_001))
+    assert jobs.register_event_types(store, names).count() == 0
