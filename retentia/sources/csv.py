@@ -1,9 +1,8 @@
 """Headed CSV files: delivered event files, saved datasets and reports.
 
 Columns are bound by header name, never by position. Quoted fields may hold commas, doubled
-quotes and newlines, so files are read with ``multiLine`` (each file is then one split; a
-delivery of many files still reads in parallel). A large delivery without line breaks inside
-fields can be read with ``multi_line=False``, which splits its files.
+quotes and newlines. Event files may be large, so many tasks read each of them (see
+:mod:`retentia.sources.records`); datasets and reports are read with ``multiLine``, one task a file.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.text import quote_identifier
 from ..operators.ingest import require_columns
 from ..schemas import DATASET_KEY_COLUMNS, RAW_ACTION_COLUMNS
+from .records import read_records
 
 _READ = {
     "header": "true",
@@ -36,6 +36,24 @@ _WRITE = {
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
+def _read_in_parts(spark: SparkSession, path: str) -> DataFrame:
+    """Fields as text under the header's names, with ``_file`` and ``_place``; many tasks read each file.
+
+    Each file's header is passed over, and so are empty lines.
+    """
+    names = spark.read.options(**_READ).csv(path).columns
+    schema = ", ".join(f"_{i} string" for i in range(len(names)))
+    options = {k: v for k, v in _READ.items() if k not in ("header", "inferSchema")}
+    record = F.regexp_replace("text", r"\r\z", "")
+    return (
+        read_records(spark, path)
+        .select(F.col("source_file").alias("_file"), F.col("place").alias("_place"), record.alias("_text"))
+        .where("_place > 0 and _text != ''")
+        .select("_file", "_place", F.from_csv("_text", schema, options).alias("_row"))
+        .select("_file", "_place", *[F.col(f"_row._{i}").alias(n) for i, n in enumerate(names)])
+    )
+
+
 def read_action_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Delivered event rows as text, bound by header name; extra columns are ignored.
 
@@ -44,13 +62,19 @@ def read_action_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
 
     Files that don't carry ``source_file`` and ``line_no`` get the file's own name and a number
     that rises with the place of the row in its file, so the first of repeated rows is known.
+
+    With ``multi_line=False`` the files are scanned once instead of three times; no field may then hold a line break.
     """
-    raw = spark.read.options(**{**_READ, "multiLine": str(multi_line).lower()}).csv(path)
+    if multi_line:
+        raw = _read_in_parts(spark, path)
+        places = {"source_file": F.col("_file"), "line_no": F.col("_place")}
+    else:
+        raw = spark.read.options(**{**_READ, "multiLine": "false"}).csv(path)
+        # Rows before this one in its task, plus the byte at which the task's part of the file begins:
+        # a part has fewer rows than bytes, so numbers rise from each part of a file to the next.
+        row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+        places = {"source_file": F.col("_metadata.file_name"), "line_no": F.col("_metadata.file_block_start") + row}
     require_columns(raw)
-    # Rows before this one in its task, plus the byte at which the task's part of the file begins:
-    # a part has fewer rows than bytes, so numbers rise from each part of a file to the next.
-    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    places = {"source_file": F.col("_metadata.file_name"), "line_no": F.col("_metadata.file_block_start") + row}
     cols = []
     for name in RAW_ACTION_COLUMNS:
         if name in raw.columns:
