@@ -13,6 +13,7 @@ from ..functions.text import is_filled, quote_identifier
 from ..functions.times import as_date
 from ..schemas import DATASET_KEY_COLUMNS
 from .dataset import check_dataset_names
+from .ranks import with_rows_before
 
 WEEK = 7
 
@@ -105,7 +106,7 @@ def churn_rate_by_metric(dataset: DataFrame, groups: int = 10, flag: str = "is_c
     """Churn rate of customer cohorts from lowest to highest value, for every metric of a dataset.
 
     A row's cohort follows from the share of rows with a smaller value, so equal values stay
-    together. Rows are counted by value first; only distinct values are put in order.
+    together. Rows are counted by value first; only distinct values are put in order, over all tasks.
     """
     metrics = [c for c in dataset.columns if c not in (*DATASET_KEY_COLUMNS, flag)]
     cells = F.array(
@@ -121,13 +122,9 @@ def churn_rate_by_metric(dataset: DataFrame, groups: int = 10, flag: str = "is_c
         .groupBy("metric_name", "value")
         .agg(F.count("*").alias("n"), F.count_if("left").alias("n_left"))
     )
-    metric = Window.partitionBy("metric_name")
-    smaller = F.coalesce(
-        F.sum("n").over(metric.orderBy("value").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-    )
-    cohort = (F.floor(smaller * groups / F.sum("n").over(metric)) + 1).cast("int")
+    cohort = (F.floor(F.col("before") * groups / F.col("total")) + 1).cast("int")
     return (
-        values.withColumn("cohort", cohort)
+        with_rows_before(values, "metric_name", "value", "n").withColumn("cohort", cohort)
         .groupBy("metric_name", "cohort")
         .agg(
             F.sum("n").alias("n_customer"),

@@ -10,6 +10,7 @@ from ..functions.stats import adjusted_skewness, nonzero_percent
 from ..functions.text import quote_identifier
 from ..functions.times import ntz_lit
 from ..schemas import DATASET_KEY_COLUMNS
+from .ranks import exact_percentiles
 
 PROFILE_COLUMNS = (
     "metric_name",
@@ -123,19 +124,17 @@ def dataset_stats(
     bias-adjusted skew, min, five percentiles and max, in column order.
 
     Booleans are profiled as 1.0 and 0.0. Exact percentiles interpolate linearly at
-    ``q*(n-1)``; they keep each column's distinct values in the aggregation buffer, which suits
-    count metrics. With ``approximate_rank_error`` set, percentiles come from a fixed-size
-    sketch with that rank error instead.
+    ``q*(n-1)``; the distinct values are sorted over all tasks for them, however many there are.
+    With ``approximate_rank_error`` set, percentiles come from a fixed-size sketch with that rank
+    error instead, in a single pass.
     """
     columns = profiled_columns(dataset, n_keys)
     long = _long_values(dataset, columns)
     v = F.col("value")
-    qs = F.array(*[F.lit(q) for q in defaults.PROFILE_QUANTILES])
-    if approximate_rank_error is None:
-        pct = F.percentile(v, qs)
-    else:
+    sketch = []
+    if approximate_rank_error is not None:
         accuracy = int(max(100, round(4.0 / approximate_rank_error)))
-        pct = F.percentile_approx(v, qs, accuracy)
+        sketch = [F.percentile_approx(v, list(defaults.PROFILE_QUANTILES), accuracy).alias("percentiles")]
     agg = long.groupBy("_ord").agg(
         F.count(v).alias("count"),
         nonzero_percent(v).alias("nonzero"),
@@ -143,9 +142,11 @@ def dataset_stats(
         F.stddev_samp(v).alias("std"),
         adjusted_skewness(v).alias("skew"),
         F.min(v).alias("min"),
-        pct.alias("_pct"),
         F.max(v).alias("max"),
+        *sketch,
     )
+    if not sketch:
+        agg = agg.join(exact_percentiles(long, "_ord", "value", defaults.PROFILE_QUANTILES), "_ord", "left")
     names = F.array(*[F.lit(c) for c in columns])
     return agg.orderBy("_ord").select(
         F.element_at(names, F.col("_ord") + 1).alias("metric_name"),
@@ -156,7 +157,7 @@ def dataset_stats(
         "skew",
         "min",
         *[
-            F.col("_pct")[i].cast("double").alias(name)
+            F.col("percentiles")[i].cast("double").alias(name)
             for i, name in enumerate(defaults.PROFILE_QUANTILE_COLUMNS)
         ],
         "max",
