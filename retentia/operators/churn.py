@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from ..functions.text import is_filled, quote_identifier
 from ..functions.times import as_date
 from ..schemas import DATASET_KEY_COLUMNS
-from .dataset import check_dataset_names
+from .dataset import check_dataset_names, metric_columns
 from .ranks import with_rows_before
 
 WEEK = 7
@@ -67,10 +67,9 @@ def labelled_dataset(labels: DataFrame, metric_values: DataFrame, metric_names:
     if not names:
         raise ValueError("no labelled account has a metric at the time of its label")
     check_dataset_names(names, (*DATASET_KEY_COLUMNS, "is_churn"))
-    value = lambda n: F.max(F.when(F.col("metric_name") == F.lit(n), F.col("metric_value").cast("double")))
-    return (
-        cells.groupBy("account_id", F.col("metric_time").alias("last_metric_time"))
-        .agg(*(F.coalesce(value(n), F.lit(0.0)).alias(n) for n in names), F.first("is_churn").alias("is_churn"))
+    rows = metric_columns(cells, ["account_id", "metric_time", "is_churn"], names)
+    return rows.select(
+        "account_id", F.col("metric_time").alias("last_metric_time"), *[F.col(quote_identifier(n)) for n in names], "is_churn"
     )
 
 

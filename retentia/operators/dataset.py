@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import defaults
 from ..functions.stats import adjusted_skewness, nonzero_percent
@@ -12,6 +18,8 @@ from ..functions.times import ntz_lit
 from ..schemas import DATASET_KEY_COLUMNS
 from .ranks import exact_percentiles
 
+#: Cells of a wide table that are laid out at a time.
+_BATCH_CELLS = 2_000_000
 PROFILE_COLUMNS = (
     "metric_name",
     "count",
@@ -71,12 +79,40 @@ def check_dataset_names(names: list[str], others=DATASET_KEY_COLUMNS) -> None:
             raise ValueError(f"metric names differ only in case: {other!r} and {n!r}")
 
 
+def metric_columns(cells: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """One row per ``keys``, with the average of each metric in ``names`` as a double column; a missing cell is 0.
+
+    ``cells`` holds the keys, ``metric_name`` and ``metric_value``. The cells of a row travel together as two
+    lists and are laid out once, so the work grows with the stored cells and not with rows times metrics.
+    """
+    averages = cells.groupBy(*keys, "metric_name").agg(F.avg(F.col("metric_value").cast("double")).alias("_value"))
+    cell = F.struct(F.coalesce("metric_name", F.lit("")).alias("name"), F.coalesce("_value", F.lit(0.0)).alias("value"))
+    rows = averages.groupBy(*keys).agg(F.collect_list(cell).alias("_cells"))
+    rows = rows.select(*keys, F.col("_cells.name").alias("_names"), F.col("_cells.value").alias("_values"))
+    schema = T.StructType([*rows.select(*keys).schema.fields, *[T.StructField(n, T.DoubleType()) for n in names]])
+
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = pa.array(names)
+        step = max(1, _BATCH_CELLS // len(names))
+        for whole in batches:
+            for start in range(0, whole.num_rows, step):
+                batch = whole.slice(start, step)
+                found = batch.column(len(keys))
+                place = pc.index_in(found.flatten(), columns)
+                known = pc.is_valid(place).to_numpy(zero_copy_only=False)
+                row = pc.list_parent_indices(found).to_numpy(zero_copy_only=False)[known]
+                dense = np.zeros((len(names), batch.num_rows))
+                dense[place.drop_null().to_numpy(), row] = batch.column(len(keys) + 1).flatten().to_numpy()[known]
+                yield pa.RecordBatch.from_arrays([*batch.columns[: len(keys)], *map(pa.array, dense)], names=[*keys, *names])
+
+    return rows.mapInArrow(lay_out, schema)
+
+
 def current_dataset(latest_long: DataFrame, latest: str, materialize: bool = True) -> DataFrame:
     """Pivot long metric rows to one row per account, one double column per metric name.
 
     Columns follow ascending binary name order; a missing cell is 0. The names (bounded by
-    the metric dictionary) are collected first, so the pivot is a single aggregation keyed by
-    account with one conditional average per metric. With ``materialize`` (and a checkpoint
+    the metric dictionary) are collected first. With ``materialize`` (and a checkpoint
     folder configured) the long rows are checkpointed first, so the metric scan and the
     active-account join behind them run once for both steps.
     """
@@ -86,13 +122,7 @@ def current_dataset(latest_long: DataFrame, latest: str, materialize: bool = Tru
         r[0] for r in latest_long.select("metric_name").distinct().collect() if r[0] is not None
     )
     check_dataset_names(names)
-    cells = [
-        F.coalesce(
-            F.avg(F.when(F.col("metric_name") == F.lit(n), F.col("metric_value"))), F.lit(0.0)
-        ).alias(n)
-        for n in names
-    ]
-    return latest_long.groupBy("account_id").agg(*cells).select(
+    return metric_columns(latest_long, ["account_id"], names).select(
         "account_id",
         ntz_lit(latest).alias("last_metric_time"),
         *[F.col(quote_identifier(n)) for n in names],

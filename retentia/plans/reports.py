@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import defaults
-from ..operators import churn, daily, dataset, integrity, loads, metrics, rates, staleness
+from ..operators import churn, daily, dataset, integrity, lifetimes, loads, metrics, rates, shifts, staleness
 from ..operators import ingest as ing
 from ..functions.times import ntz_lit
 from ..operators.joins import ids_for_name
@@ -212,6 +212,11 @@ def list_metrics(spark, tables_dir):
     return metrics.list_metrics(TableFolder(spark, tables_dir).metric_names)
 
 
+def metric_level_shifts(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    """When the usual level of each weekly count metric changed: tracking changes, partial history."""
+    return shifts.metric_level_shifts(count_metrics_all_types(spark, tables_dir, start, end))
+
+
 # Customer dataset --------------------------------------------------------------------
 
 
@@ -318,6 +323,16 @@ def churn_label(spark: SparkSession, tables_dir: str, start=START, end=END, days
     return churn.churn_label(TableFolder(spark, tables_dir).action_log, start, end, days)
 
 
+def active_periods(spark: SparkSession, tables_dir: str, end=END, days=90) -> DataFrame:
+    """Stretches of continuous activity of each account, and whether they ended."""
+    return lifetimes.active_periods(TableFolder(spark, tables_dir).action_log, end, days)
+
+
+def retention_cohorts(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    """Share of the customers of each starting month who are active in each later month."""
+    return lifetimes.retention_cohorts(TableFolder(spark, tables_dir).action_log, start, end)
+
+
 def metric_gaps_per_account(spark: SparkSession, tables_dir: str, start=START, end=END, weeks=4) -> DataFrame:
     """Accounts whose stored weekly metric stops for some weeks, for good or until they return."""
     t = TableFolder(spark, tables_dir)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import defaults
+from ..operators import lifetimes, trend
 from ..operators.churn import churn_label, labelled_dataset
 from ..operators.dataset import dataset_stats as profile_dataset
 from ..operators.forecast import ChurnModel, fit_churn
@@ -167,6 +168,20 @@ def churn_forecast_job(spark: SparkSession, tables_dir: str, start=START, end=EN
     return current.select("account_id", model.probability().alias("churn_probability"))
 
 
+def customer_lifetime_job(spark: SparkSession, tables_dir: str, end=END, days=90) -> DataFrame:
+    """Write the active periods of all accounts; returns the share of customers who stay beyond each month."""
+    path = f"{fresh_folder(spark, 'lifetime')}/active_periods"
+    lifetimes.active_periods(TableFolder(spark, tables_dir).action_log, end, days).write.parquet(path)
+    return lifetimes.customer_lifetime(spark.read.parquet(path))
+
+
+def active_accounts_trend(spark: SparkSession, tables_dir: str, start=START, end=END, relative_error=0.05) -> DataFrame:
+    """Store a summary of each day's accounts; returns how many were active up to each day, approximately."""
+    path = f"{fresh_folder(spark, 'accounts-trend')}/daily_accounts"
+    trend.daily_accounts(TableFolder(spark, tables_dir).action_log, relative_error).write.parquet(path)
+    return trend.active_accounts_trend(spark.read.parquet(path), start, end)
+
+
 def dataset_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the stored customer dataset as headed CSV and read it back by header name."""
     out = fresh_folder(spark, "dataset-csv")
