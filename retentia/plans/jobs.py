@@ -25,10 +25,11 @@ from ..operators.ingest import (
     valid_actions,
     with_validity,
 )
-from ..operators.joins import ids_for_name
+from ..operators.joins import ids_for_name, possible_matches
 from ..operators.loads import added_events
 from ..operators.metrics import window_counts
 from ..operators.staleness import affected_metric_keys
+from ..schemas import EVENT_KEY
 from ..sources.csv import read_dataset_csv, read_report_csv, write_csv
 from .store import ChurnStore
 
@@ -123,6 +124,8 @@ def _new_events(store: ChurnStore, checked: DataFrame) -> tuple[DataFrame, int,
         stored = store.events_in_months(sorted(shape[3]), shape[1], shape[2]).join(
             store.event_types(), "event_type_id"
         )
+        # Most stored events aren't in the delivery; they are dropped before the anti join shuffles them.
+        stored = possible_matches(stored, typed, EVENT_KEY)
     added = added_events(winners, stored, restrict=False)
     with_ids = added.join(store.event_types(), "event_type_name").select(
         "account_id", "event_time", "event_type_id", "product_id", "additional_data"

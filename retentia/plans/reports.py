@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import defaults
-from ..operators import churn, daily, dataset, integrity, lifetimes, loads, metrics, rates, shifts, staleness
+from ..operators import churn, daily, dataset, integrity, lifetimes, loads, metrics, rates, shifts, similarity, staleness
 from ..operators import ingest as ing
 from ..functions.times import ntz_lit
 from ..operators.joins import ids_for_name
@@ -249,6 +249,16 @@ def current_dataset(spark, tables_dir, lookback_days=defaults.ACTIVE_LOOKBACK_DA
     return dataset.current_dataset(long, latest)
 
 
+def metric_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each pair of metrics rises and falls together across current customers."""
+    return similarity.metric_correlations(current_dataset(spark, tables_dir))
+
+
+def dataset_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far current customers differ from the saved dataset, metric by metric."""
+    return similarity.dataset_drift(TableFolder(spark, tables_dir).churn_snapshot, current_dataset(spark, tables_dir))
+
+
 def dataset_stats(spark, tables_dir):
     return dataset.dataset_stats(TableFolder(spark, tables_dir).churn_snapshot)
 

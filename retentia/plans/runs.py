@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import defaults
-from ..operators import lifetimes, trend
+from ..operators import backtest, lifetimes, similarity, trend
 from ..operators.churn import churn_label, labelled_dataset
 from ..operators.dataset import dataset_stats as profile_dataset
 from ..operators.forecast import ChurnModel, fit_churn
@@ -24,7 +24,7 @@ from ..streaming.counts import daily_counts_stream, start_to_changelog, weekly_c
 from ..streaming.ingest import start_stream_ingest
 from ..streaming.sources import delivery_stream
 from . import jobs
-from .reports import END, START, current_dataset
+from .reports import END, START, count_metrics_all_types, current_dataset
 from .store import ChurnStore
 from .workspace import fresh_folder
 
@@ -168,6 +168,33 @@ def churn_forecast_job(spark: SparkSession, tables_dir: str, start=START, end=EN
     return current.select("account_id", model.probability().alias("churn_probability"))
 
 
+BACKTEST_DATES = ("2022-01-05", "2022-07-06", "2023-01-04", "2023-07-05")
+
+
+def churn_backtest_job(spark: SparkSession, tables_dir: str, test_dates=BACKTEST_DATES, start=START, end=END, days=90) -> DataFrame:
+    """Forecast churn on past dates from what was known then, write each forecast, and report how good they were."""
+    out = fresh_folder(spark, "churn-backtest")
+    labels = churn_label(TableFolder(spark, tables_dir).action_log, start, end, days)
+    backtest.labelled_features(labels, count_metrics_all_types(spark, tables_dir, start, end)).write.parquet(f"{out}/past_customers")
+    past = spark.read.parquet(f"{out}/past_customers")
+    for date in test_dates:
+        backtest.forecasts_for(past, date, days).write.mode("append").parquet(f"{out}/forecasts")
+    quality = backtest.forecast_quality(spark.read.parquet(f"{out}/forecasts"))
+    return backtest.training_sizes(past, test_dates, days).join(quality, "test_date")
+
+
+def metric_grouping_job(spark: SparkSession, tables_dir: str, least=0.5) -> DataFrame:
+    """Write how metrics correlate and which belong together; returns a score per current customer and group."""
+    out = fresh_folder(spark, "metric-groups")
+    current_dataset(spark, tables_dir).write.parquet(f"{out}/customers")
+    customers = spark.read.parquet(f"{out}/customers")
+    similarity.metric_correlations(customers).write.parquet(f"{out}/correlations")
+    groups = similarity.metric_groups(spark.read.parquet(f"{out}/correlations"), least)
+    members = [(g[0], name) for g in groups for name in g]
+    spark.createDataFrame(members, "group_name string, metric_name string").coalesce(1).write.parquet(f"{out}/groups")
+    return similarity.group_scores(customers, groups)
+
+
 def customer_lifetime_job(spark: SparkSession, tables_dir: str, end=END, days=90) -> DataFrame:
     """Write the active periods of all accounts; returns the share of customers who stay beyond each month."""
     path = f"{fresh_folder(spark, 'lifetime')}/active_periods"
