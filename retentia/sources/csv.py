@@ -39,18 +39,23 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 def _read_in_parts(spark: SparkSession, path: str) -> DataFrame:
     """Fields as text under the header's names, with ``_file`` and ``_place``; many tasks read each file.
 
-    Each file's header is passed over, and so are empty lines.
+    Columns named by folders follow them. Each file's header is passed over, and so are empty lines.
     """
-    names = spark.read.options(**_READ).csv(path).columns
+    records = read_records(spark, path)
+    folders = records.schema["origin"].dataType.names[1:]
+    names = [n for n in spark.read.options(**_READ).csv(path).columns if n not in folders]
     schema = ", ".join(f"_{i} string" for i in range(len(names)))
     options = {k: v for k, v in _READ.items() if k not in ("header", "inferSchema")}
-    record = F.regexp_replace("text", r"\r\z", "")
     return (
-        read_records(spark, path)
-        .select(F.col("source_file").alias("_file"), F.col("place").alias("_place"), record.alias("_text"))
-        .where("_place > 0 and _text != ''")
-        .select("_file", "_place", F.from_csv("_text", schema, options).alias("_row"))
-        .select("_file", "_place", *[F.col(f"_row._{i}").alias(n) for i, n in enumerate(names)])
+        records.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+        .where("place > 0 and text != ''")
+        .select("origin", "place", F.from_csv("text", schema, options).alias("_row"))
+        .select(
+            F.col("origin.file_name").alias("_file"),
+            F.col("place").alias("_place"),
+            *[F.col(f"_row._{i}").alias(n) for i, n in enumerate(names)],
+            *[F.col("origin")[n].alias(n) for n in folders],
+        )
     )
 
 

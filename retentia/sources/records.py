@@ -15,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import quote_identifier
+
 #: The rest of a quoted field up to the next comma; no match if the field goes on in the next line.
 _REST_OF_QUOTED = re.compile(r'[^"]*+(?:""[^"]*+)*+"[^,]*+')
 _BATCH_CHARS = 4 << 20
-_PIECE = "file_path string, source_file string, place long, text string, begins boolean, ends boolean"
+_PIECE = "file_path string, origin string, place long, text string, begins boolean, ends boolean"
 
 
 def ends_quoted(line: str, quoted: bool) -> bool:
@@ -63,7 +65,7 @@ def _block_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Lines of a block joined to records. One that crosses the block's border is marked as not beginning or ending."""
-    names = ["file_path", "source_file", "place", "text", "begins", "ends"]
+    names = ["file_path", "origin", "place", "text", "begins", "ends"]
     done: list[tuple] = []
     size, current, lines = 0, None, []
     number, begins, quoted = 0, True, False
@@ -119,30 +121,35 @@ def _quoted_starts(lines: DataFrame) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the CSV files at ``path`` as text: ``source_file, place, text``.
+    """Every record of the CSV files at ``path`` as text: ``origin, place, text``.
 
+    ``origin`` is a struct of ``file_name`` and the columns that folders such as ``year=2024`` name, as text.
     ``place`` rises with the place of the record in its file; the header, if any, has place 0. Records that
     lie within a block are never shuffled. A block has at most two pieces of others, which are joined by file.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).select(
+    files = spark.read.option("lineSep", "\n").text(path)
+    folders = [F.col(quote_identifier(c)).cast("string").alias(c) for c in files.columns if c != "value"]
+    origin = F.struct(F.col("_metadata.file_name").alias("file_name"), *folders)
+    origin_type = files.select(origin.alias("origin")).schema["origin"].dataType
+    lines = files.select(
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("source_file"),
+        F.to_json(origin).alias("origin"),
         F.col("_metadata.file_block_start").alias("block"),
         "value",
     )
     # At most one row for each block of a file (128 MB by default). A broadcast keeps the lines in their order.
     crossed = F.broadcast(_quoted_starts(lines).checkpoint() if spark.sparkContext.getCheckpointDir() else _quoted_starts(lines))
-    columns = ["file_path", "source_file", "block", F.coalesce("starts_quoted", F.lit(False)).alias("starts_quoted"), "value"]
+    columns = ["file_path", "origin", "block", F.coalesce("starts_quoted", F.lit(False)).alias("starts_quoted"), "value"]
     pieces = lambda how: lines.join(crossed, ["file_path", "block"], how).select(*columns).mapInArrow(_pieces, _PIECE)
-    whole = pieces("left").where("begins and ends").select("source_file", "place", "text")
+    whole = pieces("left").where("begins and ends").select("origin", "place", "text")
     record = F.sum(F.col("begins").cast("int")).over(Window.partitionBy("file_path").orderBy("place"))
     parts = F.array_sort(F.collect_list(F.struct("place", "text")))
     joined = (
         pieces("inner")
         .where("not (begins and ends)")
         .withColumn("record", record)
-        .groupBy("file_path", "source_file", "record")
+        .groupBy("file_path", "origin", "record")
         .agg(F.min("place").alias("place"), F.array_join(parts["text"], "\n").alias("text"))
-        .select("source_file", "place", "text")
+        .select("origin", "place", "text")
     )
-    return whole.union(joined)
+    return whole.union(joined).select(F.from_json("origin", origin_type).alias("origin"), "place", "text")

@@ -52,3 +52,11 @@ def test_split_files_give_the_rows_of_the_plain_reader(spark, small_blocks, tmp_
 def test_files_with_a_header_only(spark, tmp_path):
     (tmp_path / "a.csv").write_text(",".join(HEAD) + "\n")
     assert read_action_csv(spark, str(tmp_path)).collect() == []
+
+
+def test_folders_name_columns(spark, tmp_path):
+    for name in ("x y", "z"):
+        (tmp_path / f"source_file={name}").mkdir()
+        (tmp_path / f"source_file={name}" / "part.csv").write_text(",".join(HEAD) + '\n1,2024-01-01,like,,"a\nb"\n')
+    got = read_action_csv(spark, str(tmp_path)).select("source_file", "account_id", "additional_data").collect()
+    assert sorted(map(tuple, got)) == [("x y", "1", "a\nb"), ("z", "1", "a\nb")]
