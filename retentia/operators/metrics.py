@@ -42,24 +42,36 @@ def window_counts(
 
     ``events`` has ``account_id``, ``event_time`` and the metric column ``key`` (by default
     ``metric_name``; a numeric id groups faster and is named afterwards). Grid dates are the
-    midnights ``start + step*k`` not after ``end``. Instead of a range join against the grid,
-    each event computes the few grid indexes whose window holds it and is exploded to them;
-    one partial aggregation per (account, metric, index) then runs before the only shuffle.
-    Events before ``start`` count for the early dates. Only non-zero rows are produced.
+    midnights ``start + step*k`` not after ``end``. Events before ``start`` count for the early
+    dates. Only non-zero rows are produced.
+
+    Events whose windows are the same are counted together first. Each such count is added where
+    its dates begin and taken away after they end, so that a running total over an account's few
+    changes gives the value of every date. Events are never repeated for the dates that they count for.
     """
     check_period(start, end, allow_equal=True)
     lo_t, hi_t = trailing_window_time_bounds(start, end, window_days, step_days)
     t = F.col("event_time")
     lo, hi = trailing_window_grid_range(t, start, end, window_days, step_days)
-    assigned = (
+    counted = (
         events.where((t >= lo_t) & (t < hi_t))
         .select("account_id", key, lo.alias("_lo"), hi.alias("_hi"))
         .where(F.col("_lo") <= F.col("_hi"))
-        .select("account_id", key, F.explode(F.sequence("_lo", "_hi")).alias("_k"))
+        .groupBy("account_id", key, "_lo", "_hi")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
+    change = lambda k, n: F.struct(k.alias("_k"), n.alias("_n"))
+    changes = counted.select(
+        "account_id",
+        key,
+        F.inline(F.array(change(F.col("_lo"), F.col("_n")), change(F.col("_hi") + 1, -F.col("_n")))),
+    )
+    by_date = Window.partitionBy("account_id", key).orderBy("_k")
+    # Of several changes at one date, all but the last are followed by the same date and give no row.
     return (
-        assigned.groupBy("account_id", key, "_k")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        changes.select("account_id", key, "_k", F.sum("_n").over(by_date).alias("_n"), F.lead("_k").over(by_date).alias("_next"))
+        .where((F.col("_n") > 0) & (F.col("_k") < F.col("_next")))
+        .select("account_id", key, "_n", F.explode(F.sequence(F.col("_k"), F.col("_next") - 1)).alias("_k"))
         .select(
             "account_id",
             grid_time(start, F.col("_k"), step_days).alias("metric_time"),

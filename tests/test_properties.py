@@ -61,3 +61,10 @@ def test_event_inside_the_grid_adds_four(spark):
     rows = [("a", dt.datetime(2024, 1, 10, 12), "count_x")]
     df = spark.createDataFrame(rows, "account_id string, event_time timestamp_ntz, metric_name string")
     assert sum(r.metric_value for r in window_counts(df, START, END).collect()) == 4
+
+
+def test_events_are_counted_before_they_are_spread_over_dates(spark, capsys):
+    df = spark.createDataFrame([], "account_id string, event_time timestamp_ntz, metric_name string")
+    window_counts(df, START, END).explain()
+    before_the_first_shuffle = capsys.readouterr().out.rsplit("Exchange", 1)[1]
+    assert "partial_count" in before_the_first_shuffle and "Generate" not in before_the_first_shuffle
