@@ -84,9 +84,14 @@ class ChurnStore:
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
     def _read(self, table: str, schema) -> DataFrame:
-        """A table of the store; one that nothing has been written to yet reads as empty."""
+        """A table of the store; one that nothing has been written to yet reads as empty.
+
+        Spark knows the size of an empty range, but not that of rows made in Python. It can thus tell that a
+        dictionary is small, and doesn't gather all events of a type in one task to name them.
+        """
         if not self._exists(self.path(table)):
-            return self.spark.createDataFrame([], schema)
+            fields = self.spark.createDataFrame([], schema).schema
+            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
         return self.spark.read.schema(schema).parquet(self.path(table))
 
     def _recorded_base(self) -> str | None:

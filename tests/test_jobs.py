@@ -66,6 +66,13 @@ def test_per_file_load_resumes_and_matches_one_load(spark, tables, store, tmp_pa
     assert rows(store.named_events()) == rows(once.named_events())
 
 
+def test_naming_events_does_not_gather_them_by_type(spark, tables, tmp_path, capsys):
+    store = ChurnStore.on_base(spark, str(tmp_path / "store"), tables["sf0.001"])
+    store.named_events().explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(event_type_id" not in plan
+
+
 def test_refresh_twice_gives_the_same_store(spark, store):
     jobs.refresh_metrics(store, "2023-07-05", "2023-12-31")
     first = snapshot(store)
