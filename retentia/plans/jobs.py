@@ -7,6 +7,7 @@ chosen type or metric, and dictionary-sized name lists.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -53,32 +54,38 @@ def _max_id(df: DataFrame, col: str) -> int:
 # Loading deliveries ------------------------------------------------------------------
 
 
-def _numbered(store: ChurnStore, names: DataFrame, floor: int) -> DataFrame:
-    """``_name`` values with ids that follow ``floor`` without gaps, in binary name order.
+def _numbered(store: ChurnStore, names: DataFrame, floor: int, order: Sequence[str] = ("_name",)) -> DataFrame:
+    """``names`` with ids (``_id``) that follow ``floor`` without gaps, by default in binary name order.
 
     Names are sorted over all tasks. Only the number of names in each part of that order is added up in one place.
     """
-    placed = store.stage(names.repartitionByRange("_name").withColumn("_part", F.spark_partition_id()))
+    placed = store.stage(names.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = placed.groupBy("_part").agg(F.count("*").alias("_n"))
     parts = parts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    place = F.row_number().over(Window.partitionBy("_part").orderBy("_name"))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     # One row for each part of the sort.
-    return placed.join(F.broadcast(parts), "_part").select((floor + F.col("_before") + place).cast("bigint").alias("_id"), "_name")
+    number = (floor + F.col("_before") + place).cast("bigint")
+    return placed.join(F.broadcast(parts), "_part").select(number.alias("_id"), *names.columns)
 
 
-def register_event_types(store: ChurnStore, raw: DataFrame) -> DataFrame:
+def register_event_types(store: ChurnStore, raw: DataFrame, by_file: bool = False) -> DataFrame:
     """Store every new non-empty type name of a delivery, invalid rows included; returns the new entries.
 
     New ids follow the largest id in the dictionary and the largest id the event log held when
     the store was created (so an id already used by an unregistered event is never reused), in
-    binary name order.
+    binary name order. With ``by_file``, names are numbered in the order of the files that bring them, and the
+    entries say which ``source_file`` that is.
     """
     current = store.event_types()
     added = new_names(raw, "event_type", current, "event_type_name")
+    order, entry = ["_name"], [F.col("_id").alias("event_type_id"), F.col("_name").alias("event_type_name")]
+    if by_file:
+        first = F.min(F.struct(F.isnull("source_file").alias("_no_file"), "source_file")).alias("_first")
+        added = added.join(raw.groupBy(F.col("event_type").alias("_name")).agg(first), "_name")
+        order, entry = ["_first", "_name"], [*entry, F.col("_first.source_file").alias("source_file")]
     floor = max(_max_id(current, "event_type_id"), store.id_floor("event_type_id"))
-    numbered = _numbered(store, added, floor)
-    staged = store.stage(numbered.select(F.col("_id").alias("event_type_id"), F.col("_name").alias("event_type_name")))
+    staged = store.stage(_numbered(store, added, floor, order).select(*entry))
     if not staged.isEmpty():
         store.append_event_types(staged)
     return staged
@@ -91,16 +98,21 @@ def ingest_events(store: ChurnStore, raw: DataFrame, time_formats=()) -> LoadRep
     Times are ISO local times; ``time_formats`` accepts more. The delivery is read and parsed
     once. Idempotent: a second run, or a run restarted after a failure, adds nothing more.
     """
-    return _load_checked(store, store.stage(with_validity(raw, time_formats)))
+    staged, n_submitted, new_types = _new_events(store, store.stage(with_validity(raw, time_formats)))
+    n_added = staged.count()
+    if n_added:
+        store.append_events(staged)
+    return _load_report(store, n_submitted, n_added, new_types)
 
 
-def _new_events(store: ChurnStore, checked: DataFrame) -> tuple[DataFrame, int, int]:
-    """Staged events of a delivery that the store lacks, its number of valid rows, and that of new types.
+def _new_events(store: ChurnStore, checked: DataFrame, by_file: bool = False) -> tuple[DataFrame, int, DataFrame]:
+    """Staged events of a delivery that the store lacks, its number of valid rows, and its new types.
 
-    Registers the types and keeps rejected rows apart on the way.
+    Registers the types and keeps rejected rows apart on the way. With ``by_file``, events and types name the
+    ``source_file`` that brings them first.
     """
     store.recover()
-    n_new_types = register_event_types(store, checked).count()
+    new_types = register_event_types(store, checked, by_file)
     # Rows already quarantined by an earlier run of the same delivery are not added again; the
     # folder is listed when the plan is made, so appending to it in the same job is safe. Nulls
     # within a struct equal each other, so rows that name no file or line are known again too.
@@ -128,21 +140,13 @@ def _new_events(store: ChurnStore, checked: DataFrame) -> tuple[DataFrame, int,
         stored = possible_matches(stored, typed, EVENT_KEY)
     added = added_events(winners, stored, restrict=False)
     with_ids = added.join(store.event_types(), "event_type_name").select(
-        "account_id", "event_time", "event_type_id", "product_id", "additional_data"
+        "account_id", "event_time", "event_type_id", "product_id", "additional_data", *["source_file"] * by_file
     )
-    return store.stage(with_ids), int(shape[0]), n_new_types
+    return store.stage(with_ids), int(shape[0]), new_types
 
 
-def _load_report(store: ChurnStore, n_submitted: int, n_added: int, n_new_types: int) -> LoadReport:
-    return LoadReport(n_submitted, n_added, store.events().count(), store.event_types().count(), n_new_types)
-
-
-def _load_checked(store: ChurnStore, checked: DataFrame) -> LoadReport:
-    staged, n_submitted, n_new_types = _new_events(store, checked)
-    n_added = staged.count()
-    if n_added:
-        store.append_events(staged)
-    return _load_report(store, n_submitted, n_added, n_new_types)
+def _load_report(store: ChurnStore, n_submitted: int, n_added: int, new_types: DataFrame) -> LoadReport:
+    return LoadReport(n_submitted, n_added, store.events().count(), store.event_types().count(), new_types.count())
 
 
 def ingest_by_file(store: ChurnStore, raw: DataFrame, time_formats=()) -> list[tuple[str | None, LoadReport]]:
@@ -151,23 +155,33 @@ def ingest_by_file(store: ChurnStore, raw: DataFrame, time_formats=()) -> list[t
     Files already committed are skipped, so a stopped run resumes at the first uncommitted
     file; re-running a committed file would add nothing anyway. The file list is metadata of
     the delivery, not its rows.
+
+    A file adds the events that neither the store nor an earlier file has. That is found for all files in one
+    pass, and each file is then committed by itself: a delivery of many small files costs little more than a single large one.
     """
-    # Deliveries keep the rows of a file together, so each step's filter skips the row groups of
-    # all other files.
     checked = store.stage(with_validity(raw, time_formats))
     files = checked.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("reason").isNotNull()).alias("bad")
     ).collect()
     done = store.committed_files()
-    reports = []
     # Rows that name no file are loaded last, as one file without a name.
-    for name, n, bad in sorted(files, key=lambda f: (f.source_file is None, f.source_file)):
-        if name is not None and name in done:
-            continue
-        report = _load_checked(store, checked.where(F.col("source_file").eqNullSafe(F.lit(name))))
+    files = sorted((f for f in files if f.source_file not in done), key=lambda f: (f.source_file is None, f.source_file))
+    if not files:
+        return []
+    waiting = checked.join(store.loads().select("source_file"), "source_file", "left_anti")
+    added, _, new_types = _new_events(store, waiting, by_file=True)
+    n_added, n_new_types = (dict(df.groupBy("source_file").count().collect()) for df in (added, new_types))
+    n_stored, n_types = store.events().count(), store.event_types().count() - sum(n_new_types.values())
+    load = store.deliver_events(added.where("source_file is not null"))
+    reports = []
+    for name, n, bad in files:
+        new, fresh = n_added.get(name, 0), n_new_types.get(name, 0)
         if name is not None:
-            store.commit_file(name, n, bad, report.n_added)
-        reports.append((name, report))
+            store.commit_file(name, n, bad, new, load)
+        elif new:
+            store.append_events(added.where("source_file is null"))
+        n_stored, n_types = n_stored + new, n_types + fresh
+        reports.append((name, LoadReport(n - bad, new, n_stored, n_types, fresh)))
     return reports
 
 
@@ -360,11 +374,11 @@ def load_and_update_metrics(
     completed by the next job on the store. A second run changes nothing.
     """
     check_period(start, end)
-    added, n_submitted, n_new_types = _new_events(store, store.stage(with_validity(raw, time_formats)))
+    added, n_submitted, new_types = _new_events(store, store.stage(with_validity(raw, time_formats)))
     n_added = added.count()
     if n_added:
         store.publish(events=added, **_updated_metrics(store, added, start, end, window_days, step_days))
-    return _load_report(store, n_submitted, n_added, n_new_types)
+    return _load_report(store, n_submitted, n_added, new_types)
 
 
 def _updated_metrics(store: ChurnStore, added: DataFrame, start, end, window_days, step_days) -> dict[str, DataFrame]:

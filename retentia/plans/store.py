@@ -3,7 +3,8 @@
 ``event_type`` and ``metric_name`` are the dictionaries, ``event`` the event log (partitioned
 by month of the event) and ``metric`` the weekly metrics (partitioned by measurement day).
 ``loads`` records each committed delivery file and ``quarantine`` the delivered rows that could
-not be loaded. ``_floors`` records, once at creation, the largest type and metric ids used by
+not be loaded. A load by file writes the new events of all its files to ``delivered`` at once; those of a
+file belong to the event log from the moment that the file is committed. ``_floors`` records, once at creation, the largest type and metric ids used by
 the initial events and metrics, so that new ids never reuse an unregistered one without
 scanning the whole log on every load.
 
@@ -28,7 +29,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,8 +43,13 @@ LOADS_SCHEMA = T.StructType(
         T.StructField("n_rows", T.LongType()),
         T.StructField("n_invalid", T.LongType()),
         T.StructField("n_added", T.LongType()),
+        T.StructField("load", T.StringType()),
     ]
 )
+# Events of delivery files; ``load`` and ``source_file`` say which commit they wait for.
+DELIVERED_SCHEMA = T.StructType(
+    [T.StructField("load", T.StringType()), T.StructField("source_file", T.StringType()), *EVENT_SCHEMA.fields]
+)
 FLOORS_SCHEMA = "kind string, value bigint"
 REPLACED_SCHEMA = T.StructType(
     [T.StructField("metric_name_id", T.LongType()), T.StructField("metric_time", T.TimestampNTZType())]
@@ -192,15 +198,28 @@ class ChurnStore:
     def metric_names(self) -> DataFrame:
         return self._with_base("metric_names", self._read("metric_name", schemas.METRIC_NAMES))
 
+    def loads(self) -> DataFrame:
+        """One row for each committed delivery file."""
+        return self._read("loads", LOADS_SCHEMA)
+
+    def _own_events(self) -> DataFrame:
+        """Events added to this store, with their month; delivered ones count once their file is committed."""
+        own = self._read("event", EVENT_SCHEMA)
+        if not self._exists(self.path("delivered")):
+            return own
+        delivered = self._read("delivered", DELIVERED_SCHEMA)
+        committed = delivered.join(self.loads().select("load", "source_file"), ["load", "source_file"], "left_semi")
+        return own.unionByName(committed.select(*EVENT_SCHEMA.names))
+
     def events(self) -> DataFrame:
-        return self._with_base("action_log", self._read("event", EVENT_SCHEMA).drop("event_month"))
+        return self._with_base("action_log", self._own_events().drop("event_month"))
 
     def events_in_months(self, months: list[str], lo: str, hi: str) -> DataFrame:
         """Events of the given ``yyyy-MM`` months within ``[lo, hi]``; other own months are pruned."""
         t = F.col("event_time")
         in_range = (t >= F.lit(lo).cast("timestamp_ntz")) & (t <= F.lit(hi).cast("timestamp_ntz"))
         wanted = [F.lit(m) for m in months]
-        own = self._read("event", EVENT_SCHEMA).where(F.col("event_month").isin(wanted) & in_range).drop("event_month")
+        own = self._own_events().where(F.col("event_month").isin(wanted) & in_range).drop("event_month")
         base = self._base_table("action_log")
         if base is None:
             return own
@@ -255,7 +274,7 @@ class ChurnStore:
 
     def committed_files(self) -> set[str]:
         """Delivery files whose load is committed (a list of file names, not rows)."""
-        return {r[0] for r in self._read("loads", LOADS_SCHEMA).select("source_file").distinct().collect()}
+        return {r[0] for r in self.loads().select("source_file").distinct().collect()}
 
     def quarantine(self) -> DataFrame:
         return self._read("quarantine", QUARANTINE_SCHEMA)
@@ -267,9 +286,10 @@ class ChurnStore:
         """Bring the rows of each partition folder together; large partitions are split by size."""
         return rows.hint("rebalance", partition)
 
-    def _write_events(self, rows: DataFrame, mode: str) -> None:
+    def _write_events(self, rows: DataFrame, mode: str, table: str = "event", marks: Sequence[Column] = ()) -> None:
         (
             self._spread(rows.select(
+                *marks,
                 "account_id",
                 "event_time",
                 F.col("event_type_id").cast("bigint"),
@@ -279,7 +299,7 @@ class ChurnStore:
             ), "event_month")
             .write.mode(mode)
             .partitionBy("event_month")
-            .parquet(self.path("event"))
+            .parquet(self.path(table))
         )
 
     def _write_metrics(self, rows: DataFrame, mode: str, dynamic: bool = False) -> None:
@@ -317,6 +337,12 @@ class ChurnStore:
     def append_events(self, rows: DataFrame) -> None:
         self._write_events(rows, "append")
 
+    def deliver_events(self, rows: DataFrame) -> str:
+        """Write events that ``commit_file`` adds to the log file by file; returns the name of this load."""
+        load = uuid.uuid4().hex
+        self._write_events(rows, "append", "delivered", [F.lit(load).alias("load"), F.col("source_file")])
+        return load
+
     def append_metrics(self, rows: DataFrame) -> None:
         self._write_metrics(rows, "append")
 
@@ -399,7 +425,8 @@ class ChurnStore:
         """Keep rows that cannot be loaded, with their reason, apart from the event log."""
         rows.write.mode("append").parquet(self.path("quarantine"))
 
-    def commit_file(self, source_file: str, n_rows: int, n_invalid: int, n_added: int) -> None:
-        self.spark.createDataFrame(
-            [(source_file, int(n_rows), int(n_invalid), int(n_added))], LOADS_SCHEMA
-        ).write.mode("append").parquet(self.path("loads"))
+    def commit_file(self, source_file: str, n_rows: int, n_invalid: int, n_added: int, load: str | None = None) -> None:
+        """Record a file as loaded; its events in ``load`` belong to the log from now on."""
+        values = zip(LOADS_SCHEMA.fields, (source_file, int(n_rows), int(n_invalid), int(n_added), load))
+        row = self.spark.range(0, 1, 1, 1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for f, v in values])
+        row.write.mode("append").parquet(self.path("loads"))

@@ -66,6 +66,51 @@ def test_per_file_load_resumes_and_matches_one_load(spark, tables, store, tmp_pa
     assert rows(store.named_events()) == rows(once.named_events())
 
 
+def deliveries(spark, n_files: int):
+    """Made-up delivery: each file repeats the event of the file before it and brings one event and type of its own."""
+    rows = [
+        (f"{i:03}.csv", line, f"new-{i - line}", "2024-01-01 10:00:00", f"type {i - line}", f"from {i}", None)
+        for i in range(n_files) for line in (0, 1)
+    ]
+    return spark.createDataFrame(
+        rows, "source_file string, line_no long, account_id string, event_time string, event_type string, product_id string, additional_data string"
+    )
+
+
+def test_a_file_more_costs_one_job_more(spark, tables, tmp_path):
+    n_jobs = []
+    for n_files in (2, 12):
+        store = ChurnStore.on_base(spark, str(tmp_path / f"store{n_files}"), tables["sf0.001"])
+        raw = deliveries(spark, n_files)
+        spark.sparkContext.setJobGroup(f"files-{n_files}", "load by file")
+        reports = jobs.ingest_by_file(store, raw)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        n_jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"files-{n_files}")))
+        assert [(r.n_submitted, r.n_added, r.n_new_types) for _, r in reports] == [(2, 2, 2)] + [(2, 1, 1)] * (n_files - 1)
+        assert (reports[-1][1].n_stored, reports[-1][1].n_types) == (store.events().count(), store.event_types().count())
+    assert n_jobs[1] - n_jobs[0] <= 20
+
+
+def test_a_stopped_load_leaves_whole_files(spark, tables, tmp_path, monkeypatch):
+    store = ChurnStore.on_base(spark, str(tmp_path / "store"), tables["sf0.001"])
+    commit = store.commit_file
+
+    def stop_at_the_third(name, *values):
+        if name == "002.csv":
+            raise RuntimeError("stopped")
+        commit(name, *values)
+
+    monkeypatch.setattr(store, "commit_file", stop_at_the_third)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.ingest_by_file(store, deliveries(spark, 4))
+    new = lambda: sorted((r["account_id"], r["product_id"]) for r in store.events().where("account_id like 'new-%'").collect())
+    first = [("new--1", "from 0"), ("new-0", "from 0"), ("new-1", "from 1")]
+    assert store.committed_files() == {"000.csv", "001.csv"} and new() == first
+    monkeypatch.undo()
+    assert [name for name, _ in jobs.ingest_by_file(store, deliveries(spark, 4))] == ["002.csv", "003.csv"]
+    assert new() == [*first, ("new-2", "from 2"), ("new-3", "from 3")]
+
+
 def test_naming_events_does_not_gather_them_by_type(spark, tables, tmp_path, capsys):
     store = ChurnStore.on_base(spark, str(tmp_path / "store"), tables["sf0.001"])
     store.named_events().explain()
