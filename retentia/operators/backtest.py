@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.times import midnight
 from .dataset import check_dataset_names, metric_columns
-from .forecast import fit_churn
+from .forecast import ChurnModel, fit_churn
 from .ranks import with_rows_before
 
 #: Forecasts closer than this count as equal.
@@ -25,18 +25,19 @@ def labelled_features(labels: DataFrame, metrics: DataFrame) -> DataFrame:
     return metric_columns(known.join(metrics, keys[:2], "left"), keys, names)
 
 
-def forecasts_for(past: DataFrame, test_date: str, days: int = 90) -> DataFrame:
-    """Forecast and outcome of each customer on a date, learnt from outcomes known by then.
+def forecasts_for(past: DataFrame, test_date: str, days: int = 90, near: ChurnModel | None = None) -> tuple[DataFrame, ChurnModel]:
+    """Forecast and outcome of each customer on a date, learnt from outcomes known by then, and the model.
 
     ``past`` comes from :func:`labelled_features` and should be stored. ``ValueError`` if no customer had left, or
-    none had stayed, by that date.
+    none had stayed, by that date. The fit begins at the model ``near``, such as that of an earlier date.
     """
     date = midnight(test_date)
     training = past.where(F.col("metric_time") + F.expr(f"INTERVAL {int(days)} DAYS") <= date)
-    model = fit_churn(training, past.columns[3:])
-    return past.where(F.col("metric_time") == date).select(
+    model = fit_churn(training, past.columns[3:], near=near)
+    forecasts = past.where(F.col("metric_time") == date).select(
         F.col("metric_time").alias("test_date"), "account_id", model.probability().alias("churn_probability"), "is_churn"
     )
+    return forecasts, model
 
 
 def forecast_quality(forecasts: DataFrame) -> DataFrame:

@@ -44,6 +44,12 @@ class ChurnModel:
             total = total + (_activity(name) - float(center)) / float(scale) * float(weight)
         return 1 / (1 + F.exp(-total))
 
+    def weights_for(self, features: list[str], center: np.ndarray, scale: np.ndarray) -> np.ndarray:
+        """Intercept and weights that give the same forecasts from features standardised in another way."""
+        old = {n: (w / s, c) for n, w, s, c in zip(self.features, self.weights, self.scale, self.center)}
+        slopes, centers = np.array([old.get(n, (0.0, 0.0)) for n in features], float).reshape(-1, 2).T
+        return np.concatenate([[self.intercept + slopes @ (center - centers)], slopes * scale])
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a table of one row a feature; the row without one holds the intercept."""
         rows = [(0, None, None, None, float(self.intercept))]
@@ -82,13 +88,16 @@ def _slopes(rows: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np
     return total[0], total[1 : 1 + size], total[1 + size :].reshape(size, size)
 
 
-def fit_churn(dataset: DataFrame, features: list[str], penalty: float = PENALTY, flag: str = "is_churn") -> ChurnModel:
+def fit_churn(
+    dataset: DataFrame, features: list[str], penalty: float = PENALTY, flag: str = "is_churn", near: ChurnModel | None = None
+) -> ChurnModel:
     """Fit the probability of ``flag`` by logistic regression on the given metric columns.
 
     Metrics become ln(1 + x), standardised over the dataset; those that are constant are left out. The mean
     loss plus ``penalty`` times the squared weights has one minimum, which Newton's method finds in a few
     passes over the rows, each sending one small matrix to the driver. ``dataset`` should be a stored table, because
-    every pass reads it. Rows without a flag are passed over. ``ValueError`` if the others don't hold both outcomes.
+    every pass reads it. The search begins at the model ``near``, if given: one of similar rows saves passes and leads to
+    the same minimum. Rows without a flag are passed over. ``ValueError`` if the others don't hold both outcomes.
     """
     known = dataset.where(F.col(flag).isNotNull())
     outcomes = known.agg(F.count("*").alias("n"), F.count_if(flag).alias("left")).first()
@@ -106,7 +115,8 @@ def fit_churn(dataset: DataFrame, features: list[str], penalty: float = PENALTY,
     rows = known.select(x.alias("x"), F.col(flag).cast("double").alias("y"))
     ridge = np.full(len(features) + 1, 2 * penalty)
     ridge[0] = 0  # the intercept is free
-    weights, step, before = np.zeros(len(ridge)), np.zeros(len(ridge)), np.inf
+    weights = near.weights_for(features, center, scale) if near else np.zeros(len(ridge))
+    step, before = np.zeros(len(ridge)), np.inf
     for _ in range(MAX_STEPS):
         loss, slope, curve = (total / outcomes["n"] for total in _slopes(rows, weights))
         loss += ridge @ weights**2 / 2

@@ -177,8 +177,10 @@ def churn_backtest_job(spark: SparkSession, tables_dir: str, test_dates=BACKTEST
     labels = churn_label(TableFolder(spark, tables_dir).action_log, start, end, days)
     backtest.labelled_features(labels, count_metrics_all_types(spark, tables_dir, start, end)).write.parquet(f"{out}/past_customers")
     past = spark.read.parquet(f"{out}/past_customers")
-    for date in test_dates:
-        backtest.forecasts_for(past, date, days).write.mode("append").parquet(f"{out}/forecasts")
+    model = None
+    for date in sorted(test_dates):  # each fit begins where that of the date before ended
+        forecasts, model = backtest.forecasts_for(past, date, days, model)
+        forecasts.write.mode("append").parquet(f"{out}/forecasts")
     quality = backtest.forecast_quality(spark.read.parquet(f"{out}/forecasts"))
     return backtest.training_sizes(past, test_dates, days).join(quality, "test_date")
 

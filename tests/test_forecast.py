@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from retentia.operators import forecast
 from retentia.operators.forecast import ChurnModel, fit_churn
 from retentia.plans import reports, runs
 
@@ -49,6 +50,20 @@ def test_fit_equals_a_plain_newton_solution(spark, rows, tmp_path):
     assert np.allclose([got[r[0]] for r in rows], probabilities, atol=1e-6)
 
 
+def test_a_fit_near_another_model_is_the_same_with_fewer_passes(spark, rows, monkeypatch):
+    columns = "account_id string, `a.b` double, b double, same double, is_churn boolean"
+    names, passes = ["a.b", "b", "same"], []
+    slopes = forecast._slopes
+    monkeypatch.setattr(forecast, "_slopes", lambda *args: passes.append(1) or slopes(*args))
+    earlier = fit_churn(spark.createDataFrame(rows[:450], columns), names)
+    passes.clear()
+    alone = fit_churn(spark.createDataFrame(rows, columns), names)
+    n_alone = len(passes)
+    near = fit_churn(spark.createDataFrame(rows, columns), names, near=earlier)
+    assert len(passes) - n_alone < n_alone
+    assert np.allclose([near.intercept, *near.weights], [alone.intercept, *alone.weights], atol=1e-9)
+
+
 def test_separable_outcomes_and_no_features_have_a_solution(spark):
     data = spark.createDataFrame([(float(i), i > 5) for i in range(12)], "x double, is_churn boolean")
     weights, _ = plain_fit([[i] for i in range(12)], np.array([i > 5 for i in range(12)], float))
