@@ -1,7 +1,7 @@
 """Align the tokens of two tokenizers, and find each token's usual partner in the whole corpus.
 
 Both tokenizers cut the same bytes. Places where tokens of both end at once, found by looking up
-one list's ends among the other's, divide the text into groups; within a group every token is linked to
+both lists' ends in one table of byte offsets, divide the text into groups; within a group every token is linked to
 those that it overlaps. How many documents hold a linked pair is counted over the corpus.
 
 Texts are worked off in slices of bounded size. A slice names each of its pairs once, so pairs
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 import tiktoken
@@ -84,9 +85,10 @@ class Aligner:
     def __init__(self, byte_file: bytes, piece_file: bytes):
         self.kinds = ByteTokens(byte_file), PieceTokens(piece_file)
         self.sizes = [np.array([len(b) for b in kind.bytes]) for kind in self.kinds]
+        width = len(str(max(map(len, self.sizes)))) + 1
         # Every id as text, with what follows it: another token of its kind, or the end of its side of a group.
         self.names = [
-            np.array([[f"{i}{mark}" for i in range(len(kind.bytes))] for mark in f",{end}"], object)
+            np.array([[f"{i}{mark}" for i in range(len(kind.bytes))] for mark in f",{end}"], f"S{width}")
             for kind, end in zip(self.kinds, "|;")
         ]
 
@@ -99,28 +101,29 @@ class Aligner:
                 return self.kinds[0].encode(f" {text}").astype(np.int64), np.array(pieces)
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def align(self, *ids: np.ndarray) -> tuple[int, str, np.ndarray]:
+    def align(self, *ids: np.ndarray) -> tuple[int, bytes, np.ndarray]:
         """Number of groups, the groups as text, and all links: the first token's id times 2**32 plus the other's."""
         if not len(ids[0]):
-            return 0, "", ids[0]
+            return 0, b"", ids[0]
         ends = [np.cumsum(sizes[tokens]) for sizes, tokens in zip(self.sizes, ids)]
-        at_a, at_b = (dict(zip(e.tolist(), range(1, len(e) + 1))) for e in ends)
-        common = sorted(at_a.keys() & at_b.keys())
-        cuts = np.array([[0, *map(at.__getitem__, common)] for at in (at_a, at_b)])
+        is_end = np.zeros((2, ends[0][-1] + 1), bool)
+        for marks, e in zip(is_end, ends):
+            marks[e] = True
+        # Between two ends of either kind lie the bytes that one token of each kind shares.
+        is_end = is_end[:, np.flatnonzero(is_end[0] | is_end[1])]
+        ended = np.cumsum(is_end, axis=1)
+        first, second = ended - is_end
+        cuts = np.pad(ended[:, is_end[0] & is_end[1]], ((0, 0), (1, 0)))
         # A group's tokens of the first kind are written before those of the second.
-        written = np.empty(len(ids[0]) + len(ids[1]), object)
+        written = np.empty(len(ids[0]) + len(ids[1]), self.names[0].dtype)
         for kind, before in ((0, cuts[1, :-1]), (1, cuts[0, 1:])):
             last = np.zeros(len(ids[kind]), np.int8)
             last[cuts[kind, 1:] - 1] = 1
             place = np.arange(len(last)) + np.repeat(before, np.diff(cuts[kind]))
             written[place] = self.names[kind][last, ids[kind]]
-        # Between two ends of either kind lie the bytes that one token of each kind shares.
-        is_end = np.zeros((2, common[-1] + 1), np.int64)
-        for marks, e in zip(is_end, ends):
-            marks[e] = 1
-        at = np.flatnonzero(is_end[0] | is_end[1])
-        first, second = (np.cumsum(marks)[at] - marks[at] for marks in is_end)
-        return len(common), "".join(written.tolist())[:-1], ids[0][first] << 32 | ids[1][second]
+        # Names shorter than the longest are filled up with zero bytes.
+        letters = written.view(np.uint8)
+        return cuts.shape[1] - 1, letters[letters != 0].tobytes()[:-1], ids[0][first] << 32 | ids[1][second]
 
 
 @cache
@@ -142,12 +145,12 @@ def _aligned(docs: DataFrame, doc_id: str, text: str, byte_path: str, piece_path
                 a, b = aligner.tokens(text)
                 n_groups, groups, found = aligner.align(a, b)
                 counts.append((len(a), len(b), n_groups, len(found)))
-                digests.append(hashlib.sha256(groups.encode()).hexdigest() if groups else "")
+                digests.append(hashlib.sha256(groups).hexdigest() if groups else "")
                 links.append(found)
-            pairs, at = np.unique(np.concatenate(links), return_inverse=True)
+            at, pairs = pd.factorize(np.concatenate(links))
             # Each document counts once for a pair, however often it holds it.
             row = np.repeat(np.arange(len(links)), [len(found) for found in links])
-            held = np.bincount(np.unique(row * len(pairs) + at) % max(len(pairs), 1), minlength=len(pairs))
+            held = np.bincount(pd.unique(row * len(pairs) + at) % max(len(pairs), 1), minlength=len(pairs))
             once = np.minimum(np.arange(batch.num_rows + 1), 1) * len(pairs)
             lists = (np.cumsum([0, *(n for *_, n in counts)]), at), (once, pairs), (once, held)
             columns = [*map(list, zip(*counts)), digests, np.full(batch.num_rows, part << 32 | number)]

@@ -6,6 +6,7 @@ import collections
 import hashlib
 import os
 import random
+import time
 
 import pytest
 import sentencepiece
@@ -94,3 +95,19 @@ def test_empty_tables_and_texts_without_tokens(spark):
         (None, 0, 0, 0, 0, "", 0, 0),
         (None, 0, 0, 0, 0, "", 0, 0),
     ]
+
+
+def test_aligning_costs_much_less_than_encoding():
+    aligner = alignment.Aligner(*(open(path, "rb").read() for path in FILES))
+    rng = random.Random(7)
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randrange(2, 9))) for _ in range(5000)]
+    texts = [" ".join(rng.choices(words, k=600)) for _ in range(200)]
+
+    def seconds(work):
+        began = time.process_time()
+        found = [work(x) for x in texts]
+        return time.process_time() - began, found
+
+    encoding, texts = min((seconds(aligner.tokens) for _ in range(3)), key=lambda x: x[0])
+    aligning = min(seconds(lambda ids: aligner.align(*ids))[0] for _ in range(3))
+    assert aligning < encoding / 2
