@@ -12,9 +12,11 @@ import hashlib
 import os
 import re
 import struct
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import cache
+from itertools import chain, count, islice
 
 import numpy as np
 import pandas as pd
@@ -26,8 +28,10 @@ from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2 as schema
 
 MARK = "▁"  # stands for a blank in normalised text
-#: Distinct words whose pieces a worker remembers.
-REMEMBERED = 1 << 17
+#: Pieces of distinct words that a worker remembers before it starts again.
+REMEMBERED = 1 << 19
+#: Characters of text that are segmented together; a longer text is segmented alone.
+TOGETHER = 1 << 18
 #: Documents whose pieces are held at once.
 ROWS = 256
 
@@ -67,7 +71,6 @@ class Codec:
     """Encoder and decoder for one model file, given as bytes."""
 
     model: bytes
-    remembered: dict[str, tuple[int, ...]] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         proto = schema.ModelProto.FromString(self.model)
@@ -88,6 +91,13 @@ class Codec:
         # If no piece has a blank after another character, none reaches over the start of a word.
         self.by_word = proto.trainer_spec.byte_fallback and not any(re.search(f"[^{MARK}]{MARK}", n) for n in names)
         self.words = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+        self.decimals = np.array([f"{i} " for i in range(len(names))], "S")
+        self.forget()
+
+    def forget(self) -> None:
+        """Start again with no words: their numbers, the pieces of all in a row, and where each word's begin."""
+        self.numbers: dict[str, int] = defaultdict(count().__next__)
+        self.pieces, self.begins = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """Normalised text, and for each of its UTF-8 bytes the offset of its source byte, with the end."""
@@ -125,41 +135,69 @@ class Codec:
             return MARK + out, np.concatenate([source[:1].repeat(3), source])
         return out, source
 
-    def segment(self, normalised: str) -> list[int]:
-        """Piece ids of normalised text. Words recur, so each is segmented once and remembered."""
+    def segment(self, texts: list[str]) -> list[np.ndarray]:
+        """Piece ids of normalised texts. Words recur, so each is segmented once and remembered.
+
+        A call of the library takes as long as many words do, so the new words of all texts share one.
+        """
         if not self.by_word:
-            return self.encoder.encode(normalised)
-        words = self.words.findall(normalised)
-        known = self.remembered
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            known.update(zip(new, map(tuple, self.encoder.encode(new, num_threads=1))))
-        return [i for w in words for i in known[w]]
-
-    def encode(self, text: str | None) -> tuple[list[int], np.ndarray, np.ndarray]:
-        """Ids with the end id last, and the first and last (exclusive) source byte of every piece.
+            return [np.array(self.encoder.encode(t), np.int32) for t in texts]
+        if len(self.pieces) > REMEMBERED:
+            self.forget()
+        words, known = [self.words.findall(t) for t in texts], len(self.numbers)
+        numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64)
+        if len(self.numbers) > known:
+            new = self.encoder.encode(list(islice(self.numbers, known, None)), num_threads=1)
+            self.pieces = np.concatenate([self.pieces, np.fromiter(chain.from_iterable(new), np.int32)])
+            self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum([len(ids) for ids in new])])
+        begins = self.begins[numbers]
+        sizes = self.begins[numbers + 1] - begins
+        upto = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.pieces[np.repeat(begins - upto[:-1], sizes) + np.arange(upto[-1])]
+        return np.split(ids, upto[np.cumsum([len(w) for w in words])[:-1]])
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each text its ids with the end id last, and the first and last (exclusive) source byte of every piece.
 
         A null text counts as empty: it gives the end id alone.
         """
-        normalised, source = self.normalise(text or "")
-        ids = self.segment(normalised)
-        lengths = self.lengths[ids]
-        if not self.by_word and self.unknown in ids:
-            # An unknown piece stands for as much text as the others leave.
-            surfaces = self.encoder.encode(normalised, out_type=str)
-            lengths = np.array([self.lengths[i] if i != self.unknown else len(s.encode()) for i, s in zip(ids, surfaces)])
-        upto = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-        starts, ends = source[upto[:-1]], source[upto[1:]]
-        size = source[-1:]
-        return [*ids, self.end], np.concatenate([starts, size]), np.concatenate([ends, size])
-
-    def decode(self, ids: list[int]) -> str:
+        for group in _together(text or "" for text in texts):
+            normalised = [self.normalise(text) for text in group]
+            for (text, source), ids in zip(normalised, self.segment([text for text, _ in normalised])):
+                lengths = self.lengths[ids]
+                if not self.by_word and self.unknown in ids:
+                    # An unknown piece stands for as much text as the others leave.
+                    surfaces = self.encoder.encode(text, out_type=str)
+                    lengths = [self.lengths[i] if i != self.unknown else len(s.encode()) for i, s in zip(ids, surfaces)]
+                places = source[np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])]
+                size = source[-1:]
+                yield (
+                    np.append(ids, np.int32(self.end)),
+                    np.concatenate([places[:-1], size]),
+                    np.concatenate([places[1:], size]),
+                )
+
+    def written(self, ids: np.ndarray) -> bytes:
+        """Decimal ids joined by a blank."""
+        return self.decimals[ids].tobytes().replace(b"\0", b"")[:-1]
+
+    def decode(self, ids: list[int] | np.ndarray) -> str:
         return self.decoder.decode(ids)
 
 
+def _together(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Texts in their order, in lists of up to ``TOGETHER`` characters."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text) > TOGETHER:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
+
+
 @cache
 def _codec(model: bytes) -> Codec:
     return Codec(model)
@@ -190,11 +228,11 @@ def encode_documents(docs: DataFrame, model_path: str, text: str = "text") -> Da
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 rows = batch.slice(at, ROWS)
-                encoded = [codec.encode(t) for t in rows.column(text).to_pylist()]
+                encoded = list(codec.encode(rows.column(text).to_pylist()))
                 offsets = pa.array(np.cumsum([0, *(len(ids) for ids, _, _ in encoded)]).astype(np.int32))
                 columns = [rows.column(f.name) for f in kept]
                 for i, kind in enumerate(new.values()):
-                    values = np.concatenate([np.asarray(e[i]) for e in encoded])
+                    values = np.concatenate([e[i] for e in encoded])
                     columns.append(pa.ListArray.from_arrays(offsets, pa.array(values, kind)))
                 yield pa.RecordBatch.from_arrays(columns, names=[*(f.name for f in kept), *new])
 
@@ -231,11 +269,9 @@ def round_trip(spark: SparkSession, text: Column, model_path: str) -> Column:
         codec = _codec(model.value)
         for texts in batches:
             rows = []
-            for text in texts:
-                ids, starts, ends = codec.encode(text)
+            for ids, starts, ends in codec.encode(texts):
                 spans = np.stack([starts, ends]).astype("<i8").tobytes()
-                joined = " ".join(map(str, ids)).encode()
-                rows.append((len(ids), sha(joined), sha(codec.decode(ids).encode()), sha(spans)))
+                rows.append((len(ids), sha(codec.written(ids)), sha(codec.decode(ids).encode()), sha(spans)))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", "spans_sha256"])
 
     return run.asNondeterministic()(text)  # so that the optimizer keeps one call

@@ -140,6 +140,23 @@ def test_pieces_equal_the_library_and_cover_the_text(docs, rows):
         assert b"".join(data[a:b] for a, b in zip(r["starts"], r["ends"])) == data
 
 
+def test_new_words_of_many_texts_share_a_call_of_the_library(rows, monkeypatch):
+    with open(MODEL, "rb") as file:
+        codec = pieces.Codec(file.read())
+    texts = [text for _, text, *_ in rows] + [f"{i}  word{i} ▁é{i} \n" for i in range(300)]
+    want = [codec.decoder.encode(text or "", add_eos=True) for text in texts]
+    calls, encode = [], codec.encoder.encode
+    monkeypatch.setattr(codec.encoder, "encode", lambda *a, **k: calls.append(1) or encode(*a, **k))
+    assert [ids.tolist() for ids, _, _ in codec.encode(texts)] == want
+    assert len(calls) == 1
+    assert [codec.written(np.array(ids)).decode() for ids in want] == [" ".join(map(str, ids)) for ids in want]
+    # The same with little memory, so that words are forgotten and met again.
+    monkeypatch.setattr(pieces, "REMEMBERED", 50)
+    monkeypatch.setattr(pieces, "TOGETHER", 100)
+    assert [ids.tolist() for ids, _, _ in codec.encode(texts + texts)] == want + want
+    assert len(calls) > 2
+
+
 def test_character_map_normalises_like_the_library():
     rules = sentencepiece.SentencePieceNormalizer(rule_name="nfkc", add_dummy_prefix=False, escape_whitespaces=False)
     proto = pieces.schema.ModelProto.FromString(rules.serialized_model_proto())
