@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .. import defaults
 from ..functions.text import count_metric_name, safe_file_part
-from ..functions.times import check_period, is_grid_time, weekly_grid_days
+from ..functions.times import check_period, is_grid_time, ntz_lit, weekly_grid_days
 from ..operators.periods import weekly_sequence
 from ..operators import daily, dataset, metrics, rates
 from ..operators.ingest import (
@@ -315,11 +315,7 @@ def build_metrics(
         ["account_id", "metric_time", "metric_name_id"],
         "left_anti",
     )
-    staged = store.stage(fresh)
-    n = staged.count()
-    if n:
-        store.append_metrics(staged)
-    return n
+    return store.append_metrics(fresh)
 
 
 def refresh_metrics(
@@ -498,8 +494,13 @@ def build_current_dataset(
     action_log: DataFrame,
     lookback_days: int = defaults.ACTIVE_LOOKBACK_DAYS,
 ) -> DataFrame:
-    """The current one-row-per-customer dataset; ``ValueError`` without metrics or names."""
+    """The current one-row-per-customer dataset; ``ValueError`` without metrics or names.
+
+    If ``metric_values`` tell their ``metric_date``, partitions of days before the latest are passed over.
+    """
     latest = dataset.latest_metric_time(metric_values)
+    if "metric_date" in metric_values.columns:
+        metric_values = metric_values.where(F.col("metric_date") == ntz_lit(latest).cast("date"))
     if metric_names.limit(1).count() == 0:
         raise ValueError("no registered metric names")
     active = dataset.active_accounts(action_log, latest, lookback_days)

@@ -228,7 +228,7 @@ def churn_prep_end_to_end(spark: SparkSession, tables_dir: str, start=START, end
     print(f"load: {load}")
     added = jobs.build_metrics(store, start, end, threshold)
     print(f"metric rows added: {added}")
-    result = jobs.customer_dataset(spark, out, store.metrics(), store.metric_names(), store.events(),
+    result = jobs.customer_dataset(spark, out, store.dated_metrics(), store.metric_names(), store.events(),
                                    lookback_days=lookback_days)
     return result.stats
 

@@ -19,8 +19,8 @@ task covers a contiguous range and writes few files, and a busy month, day or ac
 over several tasks instead of one. Rows are only ever appended after an anti join on their key,
 so repeating a load or a metric run adds nothing; the one exception is the metric refresh,
 which overwrites the day partitions it covers. Every write is a single Spark job whose output
-is committed at once, and new rows are staged first, so a run stopped midway can simply be run
-again.
+is committed at once, and rows that several steps use are staged first, so a run stopped midway can
+simply be run again.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -239,9 +239,6 @@ class ChurnStore:
             keys, REPLACED_KEY_SCHEMA.names, "left_anti"
         )
 
-    def own_metrics(self) -> DataFrame:
-        return self._read("metric", METRIC_SCHEMA).drop("metric_date")
-
     def own_metrics_on_days(self, days: list[str]) -> DataFrame:
         """Own metric rows of the given day partitions only (the filter prunes partitions)."""
         wanted = [F.lit(d).cast("date") for d in days]
@@ -256,9 +253,13 @@ class ChurnStore:
         return own if base is None else base.unionByName(own)
 
     def metrics(self) -> DataFrame:
+        return self.dated_metrics().drop("metric_date")
+
+    def dated_metrics(self) -> DataFrame:
+        """All metric rows with their ``metric_date``; a filter on it prunes the store's own partitions."""
         base = self._visible_base_metrics()
-        own = self.own_metrics()
-        return own if base is None else base.unionByName(own)
+        own = self._read("metric", METRIC_SCHEMA)
+        return own if base is None else base.withColumn("metric_date", F.to_date("metric_time")).unionByName(own)
 
     def named_events(self, keep_unknown: bool = True) -> DataFrame:
         how = "left" if keep_unknown else "inner"
@@ -302,7 +303,9 @@ class ChurnStore:
             .parquet(self.path(table))
         )
 
-    def _write_metrics(self, rows: DataFrame, mode: str, dynamic: bool = False) -> None:
+    def _write_metrics(self, rows: DataFrame, mode: str, dynamic: bool = False) -> int:
+        """Write metric rows; returns their number, which the writing tasks count."""
+        written = Observation()
         writer = (
             self._spread(rows.select(
                 "account_id",
@@ -311,12 +314,14 @@ class ChurnStore:
                 F.col("metric_value").cast("double"),
                 F.to_date("metric_time").alias("metric_date"),
             ), "metric_date")
+            .observe(written, F.count(F.lit(1)).alias("n"))
             .write.mode(mode)
             .partitionBy("metric_date")
         )
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path("metric"))
+        return written.get["n"]
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Write rows to a fresh staging folder of this store and read them back.
@@ -343,8 +348,10 @@ class ChurnStore:
         self._write_events(rows, "append", "delivered", [F.lit(load).alias("load"), F.col("source_file")])
         return load
 
-    def append_metrics(self, rows: DataFrame) -> None:
-        self._write_metrics(rows, "append")
+    def append_metrics(self, rows: DataFrame) -> int:
+        """Add metric rows; returns their number. ``rows`` may be found by reading the stored metrics: the
+        folder is listed when that plan is made, so the job never reads what it adds."""
+        return self._write_metrics(rows, "append")
 
     def append_replaced(self, slices: DataFrame) -> None:
         """Hide the base rows of these (metric id, time) slices from now on."""

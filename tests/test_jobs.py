@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,37 @@ def test_repeated_load_and_build_change_nothing(spark, tables, store):
     assert store.quarantine().count() == store.quarantine().select("source_file", "line_no").distinct().count()
 
 
+def test_new_metrics_are_written_once(spark, store):
+    before = store.metrics().count()
+    added = jobs.build_metrics(store, "2020-01-01", "2023-12-31")
+    assert added > 0 and store.metrics().count() == before + added
+    staged = [spark.read.parquet(str(folder)).columns for folder in Path(store.root, "_staging").iterdir()]
+    assert not [columns for columns in staged if "metric_value" in columns]
+
+
+def test_dataset_reads_the_latest_day_only(spark, tmp_path, monkeypatch):
+    old, early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 8), dt.datetime(2024, 1, 8, 12)
+    values = [
+        ("a", old, 1, 5.0), ("a", early, 1, 6.0), ("a", late, 1, 1.0), ("a", late, 1, 2.0), ("b", late, 2, 3.0),
+        (None, late, 1, 4.0), ("b", None, 1, 9.0), ("c", late, 7, 9.0),
+    ]
+    events = [(name, late, 1, None, None) for name in ("a", "b", "c", None)]
+    store = ChurnStore.create(
+        spark, str(tmp_path / "store"),
+        spark.createDataFrame([(1, "x")], schemas.ACTION_TYPES),
+        spark.createDataFrame(events, schemas.ACTION_LOG),
+        spark.createDataFrame([(1, "count_x"), (2, "count_y")], schemas.METRIC_NAMES),
+        spark.createDataFrame(values, schemas.METRIC_VALUES),
+    )
+    built = jobs.build_current_dataset(store.dated_metrics(), store.metric_names(), store.events())
+    assert rows(built) == [("a", late, 1.5, 0.0), ("b", late, 0.0, 3.0)]
+    assert rows(built) == rows(jobs.build_current_dataset(store.metrics(), store.metric_names(), store.events()))
+    monkeypatch.setattr(jobs.dataset, "current_dataset", lambda long, latest: long)
+    long = jobs.build_current_dataset(store.dated_metrics(), store.metric_names(), store.events())
+    plan = long._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(metric_date" in plan
+
+
 def test_per_file_load_resumes_and_matches_one_load(spark, tables, store, tmp_path):
     raw = TableFolder(spark, tables["sf0.001"]).raw_actions
     files = sorted(r[0] for r in raw.select("source_file").distinct().collect())
