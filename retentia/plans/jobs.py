@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import defaults
@@ -98,18 +98,35 @@ def ingest_events(store: ChurnStore, raw: DataFrame, time_formats=()) -> LoadRep
     Times are ISO local times; ``time_formats`` accepts more. The delivery is read and parsed
     once. Idempotent: a second run, or a run restarted after a failure, adds nothing more.
     """
-    staged, n_submitted, new_types = _new_events(store, store.stage(with_validity(raw, time_formats)))
-    n_added = staged.count()
-    if n_added:
-        store.append_events(staged)
-    return _load_report(store, n_submitted, n_added, new_types)
+    checked, extent = _stage_delivery(store, raw, time_formats)
+    added, new_types = _new_events(store, checked, extent)
+    return _load_report(store, extent["n"], store.append_events(added), new_types)
+
+
+def _extent() -> list[Column]:
+    """Number, time range and months (a calendar-sized list) of the valid rows among checked ones."""
+    time = F.when(F.col("reason").isNull(), F.col("parsed_time"))
+    return [
+        F.count(time).alias("n"),
+        F.min(time).cast("string").alias("first"),
+        F.max(time).cast("string").alias("last"),
+        F.collect_set(F.date_format(time, "yyyy-MM")).alias("months"),
+    ]
+
+
+def _stage_delivery(store: ChurnStore, raw: DataFrame, time_formats) -> tuple[DataFrame, dict]:
+    """The checked rows of a delivery, staged, and their extent, which is found while they are written."""
+    extent = Observation()
+    return store.stage(with_validity(raw, time_formats).observe(extent, *_extent())), extent.get
 
 
-def _new_events(store: ChurnStore, checked: DataFrame, by_file: bool = False) -> tuple[DataFrame, int, DataFrame]:
-    """Staged events of a delivery that the store lacks, its number of valid rows, and its new types.
+def _new_events(
+    store: ChurnStore, checked: DataFrame, extent: dict | Row, by_file: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Events of a delivery that the store lacks, and its new types.
 
     Registers the types and keeps rejected rows apart on the way. With ``by_file``, events and types name the
-    ``source_file`` that brings them first.
+    ``source_file`` that brings them first. The events are not computed yet: stage them to use them more than once.
     """
     store.recover()
     new_types = register_event_types(store, checked, by_file)
@@ -121,19 +138,12 @@ def _new_events(store: ChurnStore, checked: DataFrame, by_file: bool = False) ->
     known = store.quarantine().select(row).distinct()
     store.append_quarantine(rejected.select("*", row).join(known, "_row", "left_anti").drop("_row"))
     typed = valid_actions(checked)
-    # One pass gives the row count, the time range and the months the delivery touches (a
-    # calendar-sized list); only those months of the stored log are read for the anti join.
-    shape = typed.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("event_time").cast("string"),
-        F.max("event_time").cast("string"),
-        F.collect_set(F.date_format("event_time", "yyyy-MM")),
-    ).first()
     winners = dedupe_actions(typed)
-    if shape[1] is None:
+    if extent["first"] is None:
         stored = store.named_events(keep_unknown=False).where(F.lit(False))
     else:
-        stored = store.events_in_months(sorted(shape[3]), shape[1], shape[2]).join(
+        # Only the months that the delivery touches are read for the anti join.
+        stored = store.events_in_months(sorted(extent["months"]), extent["first"], extent["last"]).join(
             store.event_types(), "event_type_id"
         )
         # Most stored events aren't in the delivery; they are dropped before the anti join shuffles them.
@@ -142,11 +152,11 @@ def _new_events(store: ChurnStore, checked: DataFrame, by_file: bool = False) ->
     with_ids = added.join(store.event_types(), "event_type_name").select(
         "account_id", "event_time", "event_type_id", "product_id", "additional_data", *["source_file"] * by_file
     )
-    return store.stage(with_ids), int(shape[0]), new_types
+    return with_ids, new_types
 
 
 def _load_report(store: ChurnStore, n_submitted: int, n_added: int, new_types: DataFrame) -> LoadReport:
-    return LoadReport(n_submitted, n_added, store.events().count(), store.event_types().count(), new_types.count())
+    return LoadReport(n_submitted, n_added, store.event_count(), store.event_types().count(), new_types.count())
 
 
 def ingest_by_file(store: ChurnStore, raw: DataFrame, time_formats=()) -> list[tuple[str | None, LoadReport]]:
@@ -169,9 +179,10 @@ def ingest_by_file(store: ChurnStore, raw: DataFrame, time_formats=()) -> list[t
     if not files:
         return []
     waiting = checked.join(store.loads().select("source_file"), "source_file", "left_anti")
-    added, _, new_types = _new_events(store, waiting, by_file=True)
+    added, new_types = _new_events(store, waiting, waiting.agg(*_extent()).first(), by_file=True)
+    added = store.stage(added)
     n_added, n_new_types = (dict(df.groupBy("source_file").count().collect()) for df in (added, new_types))
-    n_stored, n_types = store.events().count(), store.event_types().count() - sum(n_new_types.values())
+    n_stored, n_types = store.event_count(), store.event_types().count() - sum(n_new_types.values())
     load = store.deliver_events(added.where("source_file is not null"))
     reports = []
     for name, n, bad in files:
@@ -370,11 +381,13 @@ def load_and_update_metrics(
     completed by the next job on the store. A second run changes nothing.
     """
     check_period(start, end)
-    added, n_submitted, new_types = _new_events(store, store.stage(with_validity(raw, time_formats)))
+    checked, extent = _stage_delivery(store, raw, time_formats)
+    added, new_types = _new_events(store, checked, extent)
+    added = store.stage(added)
     n_added = added.count()
     if n_added:
         store.publish(events=added, **_updated_metrics(store, added, start, end, window_days, step_days))
-    return _load_report(store, n_submitted, n_added, new_types)
+    return _load_report(store, extent["n"], n_added, new_types)
 
 
 def _updated_metrics(store: ChurnStore, added: DataFrame, start, end, window_days, step_days) -> dict[str, DataFrame]:

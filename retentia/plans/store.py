@@ -5,8 +5,8 @@ by month of the event) and ``metric`` the weekly metrics (partitioned by measure
 ``loads`` records each committed delivery file and ``quarantine`` the delivered rows that could
 not be loaded. A load by file writes the new events of all its files to ``delivered`` at once; those of a
 file belong to the event log from the moment that the file is committed. ``_floors`` records, once at creation, the largest type and metric ids used by
-the initial events and metrics, so that new ids never reuse an unregistered one without
-scanning the whole log on every load.
+the initial events and metrics and the number of those events, so that new ids never reuse an unregistered one
+and a load reports its totals without scanning the whole log again.
 
 A store may sit on a *base*: a folder of existing Parquet tables (``action_types``,
 ``action_log``, ``metric_names``, ``metric_values``) that it reads in place and never writes.
@@ -173,10 +173,10 @@ class ChurnStore:
         return store
 
     def _record_floors(self, events: DataFrame, metrics: DataFrame) -> None:
-        """Write the largest type id of ``events`` and metric id of ``metrics`` (one scan each)."""
-        e = events.agg(F.max("event_type_id")).first()[0]
+        """Write the largest type id and number of ``events`` and the largest metric id of ``metrics`` (one scan each)."""
+        e, n = events.agg(F.max("event_type_id"), F.count(F.lit(1))).first()
         m = metrics.agg(F.max("metric_name_id")).first()[0]
-        rows = [("event_type_id", int(e or 0)), ("metric_name_id", int(m or 0))]
+        rows = [("event_type_id", int(e or 0)), ("metric_name_id", int(m or 0)), ("n_event", n)]
         self.spark.createDataFrame(rows, FLOORS_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
             self.path("_floors")
         )
@@ -214,6 +214,13 @@ class ChurnStore:
     def events(self) -> DataFrame:
         return self._with_base("action_log", self._own_events().drop("event_month"))
 
+    def event_count(self) -> int:
+        """Number of stored events. Those of the base never change and were counted when the store was created."""
+        initial = self._read("_floors", FLOORS_SCHEMA).where("kind = 'n_event'").first()
+        if self.base is None or initial is None:
+            return self.events().count()
+        return initial["value"] + self._own_events().count()
+
     def events_in_months(self, months: list[str], lo: str, hi: str) -> DataFrame:
         """Events of the given ``yyyy-MM`` months within ``[lo, hi]``; other own months are pruned."""
         t = F.col("event_time")
@@ -287,7 +294,9 @@ class ChurnStore:
         """Bring the rows of each partition folder together; large partitions are split by size."""
         return rows.hint("rebalance", partition)
 
-    def _write_events(self, rows: DataFrame, mode: str, table: str = "event", marks: Sequence[Column] = ()) -> None:
+    def _write_events(self, rows: DataFrame, mode: str, table: str = "event", marks: Sequence[Column] = ()) -> int:
+        """Write events; returns their number, which the writing tasks count."""
+        written = Observation()
         (
             self._spread(rows.select(
                 *marks,
@@ -298,10 +307,12 @@ class ChurnStore:
                 "additional_data",
                 _event_month(F.col("event_time")).alias("event_month"),
             ), "event_month")
+            .observe(written, F.count(F.lit(1)).alias("n"))
             .write.mode(mode)
             .partitionBy("event_month")
             .parquet(self.path(table))
         )
+        return written.get["n"]
 
     def _write_metrics(self, rows: DataFrame, mode: str, dynamic: bool = False) -> int:
         """Write metric rows; returns their number, which the writing tasks count."""
@@ -339,8 +350,9 @@ class ChurnStore:
     def append_metric_names(self, rows: DataFrame) -> None:
         rows.select("metric_name_id", "metric_name").write.mode("append").parquet(self.path("metric_name"))
 
-    def append_events(self, rows: DataFrame) -> None:
-        self._write_events(rows, "append")
+    def append_events(self, rows: DataFrame) -> int:
+        """Add events; returns their number. As for ``append_metrics``, ``rows`` may be found by reading the stored events."""
+        return self._write_events(rows, "append")
 
     def deliver_events(self, rows: DataFrame) -> str:
         """Write events that ``commit_file`` adds to the log file by file; returns the name of this load."""

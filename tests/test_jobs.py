@@ -58,6 +58,26 @@ def test_new_metrics_are_written_once(spark, store):
     assert not [columns for columns in staged if "metric_value" in columns]
 
 
+def test_new_events_are_written_once(spark, store):
+    day = "2024-01-01 10:00:00"
+    # Made-up delivery with repeated, rejected and nameless rows.
+    delivered = [
+        ("b.csv", 1, "new-1", day, "login", "later", None), ("a.csv", 1, "new-1", day, "login", "first", None),
+        ("a.csv", 1, "new-1", day, "login", "first", None), (None, None, "new-2", day, "login", None, None),
+        ("a.csv", 2, None, day, "login", None, None), ("a.csv", 3, "new-3", None, "login", None, None),
+        ("a.csv", 4, "new-3", "2024-02-30", "login", None, None), ("a.csv", 5, "new-3", day, None, None, None),
+    ]
+    before = store.events().count()
+    for raw, n_submitted, n_added in ((delivered, 4, 2), (delivered, 4, 0), ([], 0, 0)):
+        report = jobs.ingest_events(store, spark.createDataFrame(raw, schemas.RAW_ACTIONS))
+        assert (report.n_submitted, report.n_added, report.n_stored) == (n_submitted, n_added, before + 2)
+    assert store.events().count() == before + 2
+    added = store.events().where("account_id like 'new-%'").select("account_id", "product_id")
+    assert rows(added) == [("new-1", "first"), ("new-2", None)]
+    staged = [spark.read.parquet(str(folder)).columns for folder in Path(store.root, "_staging").iterdir()]
+    assert not [columns for columns in staged if {"account_id", "event_type_id"} <= set(columns)]
+
+
 def test_dataset_reads_the_latest_day_only(spark, tmp_path, monkeypatch):
     old, early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 8), dt.datetime(2024, 1, 8, 12)
     values = [
