Load a streamed batch without keeping a copy of it

Symptom: stream_ingest_actions kept every micro-batch in memory or on disk, only to ask whether it was empty before loading it.
Evidence: The plan held two scans of a cached copy of all delivered rows; the load itself computes its delivery only once, when it stages it.
Fix: The batch goes straight to the load. An empty batch adds nothing, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1015 -> 1013 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 1.89 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3664 -> 3651 s, shuffle 7.01 -> 7.01 GB, spill 2.25 -> 0.00 GB, read 19.86 -> 11.62 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 828 -> 975 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 1.89 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -18,12 +18,8 @@ from ..plans.store import ChurnStore
 def start_stream_ingest(raw_stream: DataFrame, store: ChurnStore, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     def load(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if not batch.isEmpty():
-                ingest_events(store, batch)
-        finally:
-            batch.unpersist()
+        # The load computes its delivery only once, so the batch needn't be kept; an empty one adds nothing.
+        ingest_events(store, batch)
 
     writer = raw_stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

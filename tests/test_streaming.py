@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from retentia import schemas
 from retentia.operators import ingest
+from retentia.plans.jobs import ingest_events
 from retentia.plans.store import ChurnStore
 from retentia.streaming.changelog import read_changelog
 from retentia.streaming.counts import daily_counts_stream, start_to_changelog, weekly_counts_stream
@@ -90,3 +91,35 @@ def test_stream_ingest_survives_a_restart(spark, tmp_path):
         ("c", dt.datetime(2024, 1, 5, 9, 30), "search"): None,
         ("d", dt.datetime(2024, 1, 6), "Login"): None,
     }
+
+
+def test_stream_ingest_computes_a_batch_once_and_keeps_no_copy(spark, tmp_path, monkeypatch):
+    day = "2024-01-03 10:00:00"
+    # Made-up delivery: a repeated line and rows without an account or a type, then a batch that a filter empties.
+    batches = [
+        [("a.csv", 2, "a", day, "login", None, None)] * 2
+        + [("a.csv", 3, None, day, "login", None, None), ("a.csv", 4, "a", day, None, None, None)],
+        [("b.csv", 2, "unwanted", day, "login", None, None)],
+    ]
+    for k, batch in enumerate(batches):
+        spark.createDataFrame(batch, schemas.RAW_ACTIONS).coalesce(1).write.parquet(str(tmp_path / f"in/batch_{k}"))
+    store = ChurnStore.create(
+        spark, str(tmp_path / "store"), spark.createDataFrame([(1, "login")], schemas.ACTION_TYPES)
+    )
+    computed, kept = spark.sparkContext.accumulator(0), []
+
+    def note(line: int) -> int:
+        computed.add(1)
+        return line
+
+    def load(to, batch):
+        kept.append(batch.storageLevel.useMemory or batch.storageLevel.useDisk)
+        return ingest_events(to, batch)
+
+    monkeypatch.setattr("retentia.streaming.ingest.ingest_events", load)
+    wanted = stream(spark, str(tmp_path / "in")).where("account_id is null or account_id != 'unwanted'")
+    noted = wanted.withColumn("line_no", F.udf(note, "long")("line_no"))
+    start_stream_ingest(noted, store, str(tmp_path / "ck")).awaitTermination()
+    assert computed.value == 4 and kept == [False, False]
+    assert [(r.account_id, r.event_type_name) for r in store.named_events().collect()] == [("a", "login")]
+    assert store.quarantine().count() == 2
